@@ -21,9 +21,13 @@ def col(c: str | Column) -> Column:
 
 
 def reading_date(fecha: str | Column) -> Column:
-    """Date of a traffic reading time: the first 10 characters as a real ``yyyy-MM-dd`` date, else NULL."""
+    """Date of a traffic reading time: the first 10 characters as a real ``yyyy-MM-dd`` date, else NULL.
+
+    The shape check keeps the format strict (four-digit year, two-digit month
+    and day); the cast then rejects impossible dates such as 2013-02-31.
+    """
     head = F.substring(col(fecha), 1, 10)
-    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), head.try_cast("date"))
 
 
 def reading_hour(fecha: str | Column) -> Column:
@@ -33,7 +37,7 @@ def reading_hour(fecha: str | Column) -> Column:
     """
     text = F.substring(col(fecha), 12, 2)
     hour = text.try_cast("int")
-    return F.when(text.rlike(r"^[0-9]{2}$") & hour.between(0, 23), hour)
+    return F.when(text.rlike(r"^[0-9]{2}$") & (hour <= 23), hour)
 
 
 def reading_start(fecha: str | Column) -> Column:

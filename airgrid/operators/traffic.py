@@ -161,22 +161,35 @@ def district_day(located: DataFrame) -> DataFrame:
 
 
 def reporting_report(readings: DataFrame) -> DataFrame:
-    """Per sensor: readings received, rejected and why, hours covered, first and last valid start."""
+    """Per sensor: readings received, rejected and why, hours covered, first and last valid start.
+
+    Two aggregations instead of a distinct count: the first groups by sensor
+    and valid hour (NULL for rejected rows) and counts per reason, so a hot
+    sensor is reduced to at most one row per hour before the second groups by
+    sensor alone.
+    """
     date, hour = reading_date("fecha"), reading_hour("fecha")
     ok_error = F.coalesce(F.col("error") == VALID_ERROR, F.lit(False))
     ok_time = date.isNotNull() & hour.isNotNull()
     valid = ok_error & ok_time
     start = F.when(valid, reading_start("fecha"))
-    return readings.groupBy("identif").agg(
+    per_hour = readings.groupBy(
+        "identif", F.when(valid, date).alias("valid_date"), F.when(valid, hour).alias("valid_hour")
+    ).agg(
         F.count("*").alias("readings"),
         F.count(F.when(~ok_error, 1)).alias("bad_error"),
         F.count(F.when(ok_error & ~ok_time, 1)).alias("bad_fecha"),
         F.count(F.when(F.isnan("intensidad"), 1)).alias("nan_readings"),
         F.count(F.when(F.col("intensidad").isNull(), 1)).alias("null_readings"),
-        F.count_distinct(F.when(valid, date), F.when(valid, hour)).alias("valid_hours"),
         F.min(start).alias("first_fecha"),
         F.max(start).alias("last_fecha"),
     )
+    return per_hour.groupBy("identif").agg(
+        *[F.sum(c).alias(c) for c in ("readings", "bad_error", "bad_fecha", "nan_readings", "null_readings")],
+        F.count("valid_date").alias("valid_hours"),
+        F.min("first_fecha").alias("first_fecha"),
+        F.max("last_fecha").alias("last_fecha"),
+    )
 
 
 def late_readings(readings: DataFrame, files: DataFrame) -> DataFrame:
