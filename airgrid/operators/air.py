@@ -183,3 +183,24 @@ def no2_exceedances(readings: DataFrame, limit: float = 200.0) -> DataFrame:
             F.max("value").alias("peak"),
         )
     )
+
+
+def pollutant_summary(days: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per pollutant code in the air lines: lines, stations, days, valid share and mean valid value, with its name.
+
+    ``days`` are parsed day rows of all codes; ``codes`` is the pollutant
+    catalogue (``codigo, magnitud, unidad``), joined by code.
+    """
+    hours = days.select("station", "pollutant", "fecha", F.inline("hours"))
+    valid = F.col("flag") == VALID_FLAG
+    per_code = hours.groupBy("pollutant").agg(
+        (F.count("*") / AIR_HOURS).cast("bigint").alias("lines"),
+        F.count_distinct("station").alias("stations"),
+        F.count_distinct("fecha").alias("days"),
+        (F.count(F.when(valid, 1)) / F.count("flag")).alias("valid_share"),
+        F.avg(F.when(valid, F.col("value"))).alias("mean_valid"),
+    )
+    catalogue = codes.select(F.col("codigo").cast("int").alias("pollutant"), "magnitud", "unidad")
+    return per_code.join(catalogue, "pollutant", "left").select(
+        "pollutant", "magnitud", "unidad", "lines", "stations", "days", "valid_share", "mean_valid"
+    )

@@ -99,6 +99,20 @@ def lookup_key_list(sensors: DataFrame) -> DataFrame:
     return keys.join(counts, ["key_kind", "distrito"]).select("key_kind", "key", "distrito", "keys_in_district")
 
 
+def district_conflicts(sensors: DataFrame) -> DataFrame:
+    """Lookup keys listed under more than one district: ``key_kind, key, n_districts, districts``.
+
+    Such a key places its sensor hours in every listed district, so these rows
+    are the ones to review in the lookup.
+    """
+    keys = lookup_key_list(sensors)
+    return (
+        keys.groupBy("key_kind", "key")
+        .agg(F.count("*").alias("n_districts"), F.sort_array(F.collect_list("distrito")).alias("districts"))
+        .where(F.col("n_districts") > 1)
+    )
+
+
 def resolve_districts(hours: DataFrame, sensors: DataFrame) -> DataFrame:
     """Attach every matching district to each measured sensor hour, code first, numeric id second.
 

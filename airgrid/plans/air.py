@@ -128,3 +128,8 @@ def parsed_air_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loading line with its parsed header, for inspection."""
     loading = air_lines.loading_air_lines(read_table(spark, data_dir, "air_lines"), read_table(spark, data_dir, "source_files"))
     return air_lines.parse_air_lines(loading).drop("hours")
+
+
+def air_pollutant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pollutant code delivered in the loading air files: volume, coverage and validity, with its name and unit."""
+    return air.pollutant_summary(stages.air_day_rows(spark, data_dir), read_table(spark, data_dir, "pollutant_codes"))

@@ -174,3 +174,20 @@ s AS (
 SELECT distrito, a, b, CAST(coalesce(n, 0) AS BIGINT) AS n,
        CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS r
 FROM s"""
+
+AIR_POLLUTANT_SUMMARY_SQL = f"""WITH {AIR_DAY_CTES},
+all_hours AS (
+    SELECT station, pollutant, fecha,
+           CASE WHEN is_csv THEN parts[9 + 2 * t.h] ELSE substr(linea, CAST(26 + 6 * (t.h - 1) AS INTEGER), 1) END AS flag,
+           CASE WHEN is_csv THEN parts[8 + 2 * t.h] ELSE substr(linea, CAST(21 + 6 * (t.h - 1) AS INTEGER), 5) END AS raw_value
+    FROM air_days CROSS JOIN range(1, 25) AS t(h)
+),
+per_code AS (
+    SELECT pollutant, CAST(count(*) / 24 AS BIGINT) AS lines, count(DISTINCT station) AS stations,
+           count(DISTINCT fecha) AS days,
+           count(*) FILTER (WHERE flag = 'V') / count(flag) AS valid_share,
+           avg(TRY_CAST(trim(raw_value) AS DOUBLE)) FILTER (WHERE flag = 'V') AS mean_valid
+    FROM all_hours GROUP BY pollutant
+)
+SELECT p.pollutant, c.magnitud, c.unidad, p.lines, p.stations, p.days, p.valid_share, p.mean_valid
+FROM per_code p LEFT JOIN pollutant_codes c ON c.codigo = p.pollutant"""

@@ -79,3 +79,8 @@ def approx_distinct_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_intensity_median_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.median_intensity_by_hour(stages.sensor_hours(spark, data_dir))
+
+
+def sensor_district_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor codes and ids that the location lookup places in more than one district."""
+    return traffic.district_conflicts(read_table(spark, data_dir, "traffic_sensors"))

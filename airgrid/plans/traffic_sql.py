@@ -147,3 +147,11 @@ FROM measured_hours m JOIN usual u ON m.identif = u.identif AND m.hora = u.hora
 WHERE u.sd > 0 AND abs((m.intensidad - u.mean) / u.sd) > 3"""
 
 STREAM_TRAFFIC_HOURLY_SQL = f"WITH {SENSOR_HOURS_CTES} SELECT identif, fecha, hora, intensidad FROM sensor_hours"
+
+SENSOR_DISTRICT_CONFLICTS_SQL = """WITH keys AS (
+    SELECT DISTINCT 'code' AS key_kind, cod_cent AS key, distrito FROM traffic_sensors WHERE distrito IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT 'id' AS key_kind, CAST(id AS VARCHAR) AS key, distrito FROM traffic_sensors WHERE distrito IS NOT NULL
+)
+SELECT key_kind, key, count(*) AS n_districts, list_sort(list(distrito)) AS districts
+FROM keys GROUP BY key_kind, key HAVING count(*) > 1"""

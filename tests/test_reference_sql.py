@@ -23,6 +23,7 @@ CASES = [
     (air.pm25_daily_means, air_sql.PM25_DAILY_MEANS_SQL),
     (air.no2_hourly_exceedances, air_sql.NO2_HOURLY_EXCEEDANCES_SQL),
     (air.pollutant_cross_correlation, air_sql.POLLUTANT_CROSS_CORRELATION_SQL),
+    (air.air_pollutant_summary, air_sql.AIR_POLLUTANT_SUMMARY_SQL),
     (traffic.ingest_traffic_files, traffic_sql.INGEST_TRAFFIC_FILES_SQL),
     (traffic.locate_traffic_hours, traffic_sql.LOCATE_TRAFFIC_HOURS_SQL),
     (traffic.unlocated_traffic_hours, traffic_sql.UNLOCATED_TRAFFIC_HOURS_SQL),
@@ -35,6 +36,7 @@ CASES = [
     (traffic.traffic_sensor_peak_hour, traffic_sql.TRAFFIC_SENSOR_PEAK_HOUR_SQL),
     (traffic.district_traffic_share, traffic_sql.DISTRICT_TRAFFIC_SHARE_SQL),
     (traffic.sensor_intensity_anomalies, traffic_sql.SENSOR_INTENSITY_ANOMALIES_SQL),
+    (traffic.sensor_district_conflicts, traffic_sql.SENSOR_DISTRICT_CONFLICTS_SQL),
     (weather.weather_response_triage, weather_sql.WEATHER_RESPONSE_TRIAGE_SQL),
     (weather.ingest_weather_responses, weather_sql.INGEST_WEATHER_RESPONSES_SQL),
     (weather.append_weather_json_lines, weather_sql.APPEND_WEATHER_JSON_LINES_SQL),
@@ -81,7 +83,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "longest_invalid_run", "locate_traffic_hours", "unlocated_traffic_hours", "ingest_traffic_files",
     "sensor_reporting_report", "late_traffic_readings", "weather_response_triage", "ingest_weather_responses",
     "append_weather_json_lines", "missing_weather_days", "weather_request_backlog", "build_feature_table",
-    "build_training_export", "pair_screen_report",
+    "build_training_export", "pair_screen_report", "air_pollutant_summary", "sensor_district_conflicts",
 }]
 
 
