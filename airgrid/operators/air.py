@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgrid.functions.columns import hour_index, label_date, label_hour, month_start
-from airgrid.sources.air_lines import is_short, loading_air_lines, parse_air_lines
+from airgrid.sources.air_lines import hourly_readings, is_short, loading_air_lines, parse_air_lines
 from airgrid.sources.schemas import AIR_HOURS, POLLUTANTS, VALID_FLAG
 
 NO2, PM25, NOX, O3 = 8, 9, 12, 14
@@ -191,7 +191,7 @@ def pollutant_summary(days: DataFrame, codes: DataFrame) -> DataFrame:
     ``days`` are parsed day rows of all codes; ``codes`` is the pollutant
     catalogue (``codigo, magnitud, unidad``), joined by code.
     """
-    hours = days.select("station", "pollutant", "fecha", F.inline("hours"))
+    hours = hourly_readings(days, pollutants=None)
     valid = F.col("flag") == VALID_FLAG
     per_code = hours.groupBy("pollutant").agg(
         (F.count("*") / AIR_HOURS).cast("bigint").alias("lines"),

@@ -127,7 +127,7 @@ def approx_no2_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def parsed_air_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loading line with its parsed header, for inspection."""
     loading = air_lines.loading_air_lines(read_table(spark, data_dir, "air_lines"), read_table(spark, data_dir, "source_files"))
-    return air_lines.parse_air_lines(loading).drop("hours")
+    return air_lines.parse_air_lines(loading).drop("fields")
 
 
 def air_pollutant_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,64 +49,60 @@ def loading_air_lines(lines: DataFrame, files: DataFrame, first_excluded_year: i
     return lines.join(loading, "archivo", "inner")
 
 
-def _fixed_field(start: int, width: int) -> Column:
-    return F.substring("linea", start, width)
-
-
-def _fixed_header() -> list[Column]:
+def _fixed_fields() -> Column:
+    """The 57 fields of a fixed-width line, cut by the layout into an array of text."""
     fields, pos = [], 1
     for width in AIR_HEADER_WIDTHS:
-        fields.append(_fixed_field(pos, width))
+        fields.append(F.substring("linea", pos, width))
         pos += width
-    return fields
+    for h in range(1, AIR_HOURS + 1):
+        value_pos = AIR_FIRST_VALUE_POSITION + AIR_HOUR_STRIDE * (h - 1)
+        fields.append(F.substring("linea", value_pos, AIR_VALUE_WIDTH))
+        fields.append(F.substring("linea", value_pos + AIR_VALUE_WIDTH, 1))
+    return F.array(*fields)
 
 
 def parse_air_lines(lines: DataFrame) -> DataFrame:
     """Parse loading lines (with ``is_csv``) into one row per line.
 
-    Output columns: ``archivo, num_linea, linea, is_csv, is_header, n_fields,
-    station, pollutant, fecha, hours`` where ``hours`` is an array of 24
-    structs ``(hora, value, flag)``:
+    Both layouts are first cut into the same array of 57 text fields (split at
+    commas, or cut at the fixed positions), so everything after that is one
+    code path.  Output columns: ``archivo, num_linea, linea, is_csv, is_header,
+    n_fields, station, pollutant, fecha, fields``:
 
     - ``station`` joins the first three fields (8 characters);
     - ``pollutant`` is the fourth field as an integer;
     - ``fecha`` is the date of year, month and day (a two-character year gets
       ``20`` in front), NULL when impossible;
-    - ``value`` is the trimmed field as a number (blank is NULL) and is set to
-      0 when the flag is present and not exactly ``V`` (an empty flag, from a
-      short fixed-width line, included); a missing CSV field gives NULL value
-      and flag.
+    - ``fields`` keeps the cut fields for ``hourly_readings``.
     """
-    parts = F.split(F.col("linea"), ",")
     is_csv = F.col("is_csv")
+    cut = lines.select(
+        "archivo",
+        "num_linea",
+        "linea",
+        "is_csv",
+        F.when(is_csv, F.split(F.col("linea"), ",")).otherwise(_fixed_fields()).alias("fields"),
+    )
 
-    def field(index: int, fixed: Column) -> Column:
-        return F.when(is_csv, F.try_element_at(parts, F.lit(index))).otherwise(fixed)
-
-    header = [field(i + 1, fixed) for i, fixed in enumerate(_fixed_header())]
-    province, municipality, station_code, pollutant_code, _tech, _period, year, month, day = header
-
-    hours = []
-    for h in range(1, AIR_HOURS + 1):
-        pos = AIR_FIRST_VALUE_POSITION + AIR_HOUR_STRIDE * (h - 1)
-        raw_value = field(8 + 2 * h, _fixed_field(pos, AIR_VALUE_WIDTH))
-        flag = field(9 + 2 * h, _fixed_field(pos + AIR_VALUE_WIDTH, 1))
-        value = F.trim(raw_value).try_cast("double")
-        masked = F.when(flag.isNotNull() & (flag != F.lit(VALID_FLAG)), F.lit(0.0)).otherwise(value)
-        hours.append(F.struct(F.lit(h).alias("hora"), masked.alias("value"), flag.alias("flag")))
+    def field(index: int) -> Column:
+        return F.try_element_at(F.col("fields"), F.lit(index))
 
+    province, municipality, station_code, pollutant_code, _tech, _period, year, month, day = (
+        field(i) for i in range(1, len(AIR_HEADER_WIDTHS) + 1)
+    )
     first_numeric = F.trim(province).try_cast("int").isNotNull()
-    return lines.select(
+    return cut.select(
         "archivo",
         "num_linea",
         "linea",
         "is_csv",
         (is_csv & ~first_numeric).alias("is_header"),
-        F.when(is_csv, F.size(parts)).otherwise(F.length("linea")).alias("n_fields"),
+        F.when(is_csv, F.size("fields")).otherwise(F.length("linea")).alias("n_fields"),
         F.concat(province, municipality, station_code).alias("station"),
         F.trim(pollutant_code).try_cast("int").alias("pollutant"),
         assemble_date(year, month, day).alias("fecha"),
-        F.array(*hours).alias("hours"),
+        "fields",
     )
 
 
@@ -125,16 +121,26 @@ def day_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
 def hourly_readings(days: DataFrame, pollutants: tuple[int, ...] | None = (8, 9, 12, 14)) -> DataFrame:
     """Day rows to one row per line and hour: ``station, pollutant, fecha, hora, value, flag``.
 
+    Hour ``h`` takes field ``8 + 2h`` as its value and ``9 + 2h`` as its flag.
+    ``value`` is the trimmed field as a number (blank is NULL) and is set to 0
+    when the flag is present and not exactly ``V`` (an empty flag, from a short
+    fixed-width line, included); a missing CSV field gives NULL value and flag.
     Repeated lines repeat rows.  ``pollutants`` keeps only those codes
     (``None`` keeps all).
     """
     if pollutants is not None:
         days = days.where(F.col("pollutant").isin(list(pollutants)))
-    return days.select("station", "pollutant", "fecha", F.inline("hours")).select(
+    hours = days.select(
+        "station", "pollutant", "fecha", "fields", F.explode(F.sequence(F.lit(1), F.lit(AIR_HOURS))).alias("hora")
+    )
+    flag = F.try_element_at(F.col("fields"), F.col("hora") * 2 + 9)
+    value = F.trim(F.try_element_at(F.col("fields"), F.col("hora") * 2 + 8)).try_cast("double")
+    masked = F.when(flag.isNotNull() & (flag != F.lit(VALID_FLAG)), F.lit(0.0)).otherwise(value)
+    return hours.select(
         "station",
         F.col("pollutant").cast("int").alias("pollutant"),
         "fecha",
         F.col("hora").cast("int").alias("hora"),
-        F.col("value").cast("double").alias("value"),
-        "flag",
+        masked.alias("value"),
+        flag.alias("flag"),
     )
