@@ -36,6 +36,31 @@ def station_hours(readings: DataFrame, stations: DataFrame, pollutants: dict[int
     )
 
 
+def align_by_full_joins(per_pollutant: dict[str, DataFrame], stations: DataFrame) -> DataFrame:
+    """Align separate per-pollutant tables by chained full outer joins on station, date and hour.
+
+    Each input holds ``station, fecha, hora, value`` for one pollutant; the
+    output has the same columns as ``station_hours``.  Unlike the aggregation in
+    ``station_hours``, duplicate station hours multiply through the joins, so
+    use this form only where the inputs are already one row per station hour
+    (or where that multiplication is wanted).  Every join shuffles both sides;
+    ``station_hours`` aligns all pollutants in one shuffle.
+    """
+    keys = ["station", "fecha", "hora"]
+    names = list(per_pollutant)
+    aligned = per_pollutant[names[0]].select(*keys, F.col("value").alias(names[0]))
+    for name in names[1:]:
+        other = per_pollutant[name].select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("value").alias(name))
+        cond = [aligned[k] == other[f"_{k}"] for k in keys]
+        joined = aligned.join(other, cond, "full")
+        aligned = joined.select(
+            *[F.coalesce(joined[k], joined[f"_{k}"]).alias(k) for k in keys],
+            *[c for c in joined.columns if c not in keys and not c.startswith("_")],
+        )
+    located = stations.select(F.col("identif").alias("station"), "distrito")
+    return aligned.join(located, "station", "left").select(*keys, *names, "distrito")
+
+
 def daily_max_mean(readings: DataFrame) -> DataFrame:
     """Daily maximum and mean of the 24 hourly values of each station, pollutant and day.
 

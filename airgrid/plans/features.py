@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from airgrid.functions.columns import month_start
 from airgrid.operators import analysis, features
 from airgrid.plans import stages
-from airgrid.session import dynamic_overwrite, new_work_dir
+from airgrid.session import new_work_dir
+from airgrid.sources.sinks import write_partitioned
 
 FEATURE_COLUMNS = list(features.FEATURE_COLUMNS)
 
 
-def store_features(rows: DataFrame, path: str) -> str:
-    """Write feature rows partitioned by month; only the months present in ``rows`` are replaced."""
-    dynamic_overwrite(rows.sparkSession)
-    rows.withColumn("month", month_start("fecha")).write.mode("overwrite").partitionBy("month").parquet(path)
-    return path
+def store_features(rows: DataFrame, path: str, replace_all: bool = False) -> str:
+    """Write feature rows partitioned by month.
+
+    Only the months present in ``rows`` are replaced unless ``replace_all``
+    replaces the whole table.
+    """
+    # Sorting inside each task keeps each file's date and district ranges narrow,
+    # so Parquet statistics can skip row groups for point and range lookups.
+    laid_out = rows.withColumn("month", month_start("fecha")).sortWithinPartitions("month", "fecha", "distrito", "hora")
+    return write_partitioned(laid_out, path, "month", replace_all=replace_all)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -37,7 +43,7 @@ def build_feature_table(spark: SparkSession, data_dir: str, store: str | None =
     Returns the table as stored.
     """
     path = store or new_work_dir(spark, "features")
-    store_features(stages.feature_rows(spark, data_dir, align), path)
+    store_features(stages.feature_rows(spark, data_dir, align), path, replace_all=True)
     return read_features(spark, path)
 
 
@@ -53,7 +59,7 @@ def replace_feature_period(
     path = store
     if path is None:
         path = new_work_dir(spark, "features")
-        store_features(stages.feature_rows(spark, data_dir), path)
+        store_features(stages.feature_rows(spark, data_dir), path, replace_all=True)
     first = F.lit(month).cast("date")
     rows = stages.feature_rows(spark, data_dir).where(month_start("fecha") == first)
     store_features(rows, path)

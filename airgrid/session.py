@@ -60,7 +60,3 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared work root."""
     return f"{work_root(spark)}/airgrid/{job}/{uuid.uuid4().hex}"
 
-
-def dynamic_overwrite(spark: SparkSession) -> None:
-    """Make partitioned overwrites replace only the partitions being written."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airgrid.session import dynamic_overwrite, new_work_dir
+from airgrid.session import new_work_dir
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -19,10 +19,15 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> str:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions present in ``df``."""
-    dynamic_overwrite(df.sparkSession)
-    df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+def write_partitioned(df: DataFrame, path: str, *partition_cols: str, replace_all: bool = False) -> str:
+    """Write ``df`` partitioned by ``partition_cols``.
+
+    By default only the partitions present in ``df`` are replaced and the
+    others stay as stored; ``replace_all`` replaces the whole table.  The mode
+    is a write option, so the session's setting is left alone.
+    """
+    mode = "static" if replace_all else "dynamic"
+    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_cols).parquet(path)
     return path
 
 

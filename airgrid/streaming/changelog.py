@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,16 +36,46 @@ class ChangelogTable:
 
         def write(batch: DataFrame, batch_id: int) -> None:
             rows = transform(batch) if transform else batch
-            rows.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").partitionBy(BATCH).parquet(
+            out = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+            out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(
                 self.log_path
             )
 
         return write
 
+    @property
+    def snapshot_path(self) -> str:
+        return f"{self.path}/snapshot"
+
+    def _last_snapshot(self, spark: SparkSession) -> int | None:
+        try:
+            snapshots = spark.read.parquet(self.snapshot_path)
+        except AnalysisException:
+            return None
+        return snapshots.agg(F.max("upto")).first()[0]
+
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest row of every key."""
         log = spark.read.parquet(self.log_path)
         values = [c for c in log.columns if c not in self.key and c != BATCH]
+        upto = self._last_snapshot(spark)
+        if upto is not None:
+            base = (
+                spark.read.parquet(self.snapshot_path)
+                .where(F.col("upto") == upto)
+                .select(*self.key, *values, F.col("upto").cast("bigint").alias(BATCH))
+            )
+            log = base.unionByName(log.where(F.col(BATCH) > upto).select(*self.key, *values, BATCH))
         latest = log.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
         return latest.select(*self.key, *[F.col(f"v.{c}").alias(c) for c in values])
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Snapshot the current table at the last written batch; returns that batch id."""
+        last = spark.read.parquet(self.log_path).agg(F.max(BATCH)).first()[0]
+        if last is None:
+            return None
+        snapshot = self.current(spark).withColumn("upto", F.lit(last).cast("bigint"))
+        snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(
+            self.snapshot_path
+        )
+        return last

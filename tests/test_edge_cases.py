@@ -261,3 +261,11 @@ def test_ols_constant_columns(spark):
     const_y = spark.createDataFrame([(1.0, 2.0), (2.0, 2.0), (3.0, 2.0)], "x double, y double")
     r = const_y.agg(fit_stats("y", "x").alias("s")).select(*fit_columns("s")).collect()[0]
     assert (r.slope, r.intercept, r.r2, r.abs_r, r.r) == (0.0, 2.0, 1.0, 1.0, None)
+
+
+def test_sql_over_views(spark):
+    from airgrid.plans.views import sql_over_views
+
+    df = spark.createDataFrame([(1, 2.0), (1, 4.0), (2, 5.0)], "distrito bigint, v double")
+    out = sql_over_views(spark, {"t": df}, "SELECT distrito, avg(v) AS m FROM t GROUP BY distrito ORDER BY distrito")
+    assert [tuple(r) for r in out.collect()] == [(1, 3.0), (2, 5.0)]

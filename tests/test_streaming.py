@@ -23,6 +23,8 @@ def test_traffic_stream_restarts_without_loss_or_double_count(spark, medium_dir,
     landing, store = f"{scratch_dir}/landing", f"{scratch_dir}/store"
     _land(slices[0], landing, "traffic_readings", 0)
     jobs.start_traffic_hourly(spark, landing, store, max_files_per_trigger=1).awaitTermination()
+    # Compacting between runs must not change the result.
+    assert jobs.traffic_hourly_table(store).compact(spark) is not None
     _land(slices[1], landing, "traffic_readings", 1)
     _land(slices[2], landing, "traffic_readings", 2)
     jobs.start_traffic_hourly(spark, landing, store, max_files_per_trigger=1).awaitTermination()
