@@ -21,6 +21,7 @@ from airgrid.functions.columns import (
     reading_start,
     round_int,
 )
+from airgrid.operators.joins import broadcast_if_small
 
 VALID_ERROR = "N"
 
@@ -57,11 +58,19 @@ def sensor_hours_by_period(readings: DataFrame, files: DataFrame) -> DataFrame:
 
     A late reading keeps its file's period, so one sensor hour can appear under
     two periods.  Rows of files missing from the manifest are dropped.
+
+    Readings are first summed per file, sensor and hour (partial aggregation
+    absorbs a hot sensor or file), and only those sums meet the manifest, so
+    the raw readings are never shuffled by file name.
     """
-    periods = files.select("archivo", "periodo")
-    return (
+    per_file = (
         valid_readings(readings)
-        .join(periods, "archivo", "inner")
+        .groupBy("archivo", "identif", "fecha", "hora")
+        .agg(F.sum("intensidad").alias("intensidad"))
+    )
+    periods = broadcast_if_small(files.select("archivo", "periodo"))
+    return (
+        per_file.join(periods, "archivo", "inner")
         .groupBy("periodo", "identif", "fecha", "hora")
         .agg(F.sum("intensidad").alias("intensidad"))
         .select("periodo", "identif", "fecha", "hora", hour_label("hora").alias("hora_label"), "intensidad")
@@ -211,13 +220,16 @@ def late_readings(readings: DataFrame, files: DataFrame) -> DataFrame:
 
     Output: one row per file and reading date with ``n`` rows: ``archivo, periodo, fecha, n``.
     """
-    periods = files.select("archivo", "periodo", period_month("periodo").alias("period_month"))
-    dated = readings.select("archivo", reading_date("fecha").alias("fecha")).where(F.col("fecha").isNotNull())
+    periods = broadcast_if_small(files.select("archivo", "periodo", period_month("periodo").alias("period_month")))
+    per_day = (
+        readings.select("archivo", reading_date("fecha").alias("fecha"))
+        .where(F.col("fecha").isNotNull())
+        .groupBy("archivo", "fecha")
+        .agg(F.count("*").alias("n"))
+    )
     return (
-        dated.join(periods, "archivo", "inner")
+        per_day.join(periods, "archivo", "inner")
         .where(F.trunc("fecha", "month") != F.col("period_month"))
-        .groupBy("archivo", "periodo", "fecha")
-        .agg(F.count("*").alias("n"))
         .select("archivo", "periodo", "fecha", "n")
     )
 

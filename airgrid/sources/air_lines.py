@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.functions.columns import assemble_date, period_year
+from airgrid.operators.joins import broadcast_if_small
 from airgrid.sources.schemas import (
     AIR_CSV_FIELDS,
     AIR_FIRST_EXCLUDED_YEAR,
@@ -41,12 +42,13 @@ def loading_air_lines(lines: DataFrame, files: DataFrame, first_excluded_year: i
 
     Adds ``is_csv`` from the file's separator.  Lines of files missing from the
     manifest have no period and do not load.  The manifest holds one row per
-    delivered file, far smaller than the lines, and is filtered before the join.
+    delivered file; it is filtered, then broadcast when its size allows, since a
+    shuffle on the file name would put each (possibly huge) file in one task.
     """
     loading = files.where(period_year("periodo") > first_excluded_year).select(
         "archivo", (F.col("separador") == ",").alias("is_csv")
     )
-    return lines.join(loading, "archivo", "inner")
+    return lines.join(broadcast_if_small(loading), "archivo", "inner")
 
 
 def _fixed_fields() -> Column:
