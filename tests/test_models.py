@@ -72,3 +72,47 @@ def test_profile_clusters_cover_every_district(spark, small_dir):
     districts = {r.distrito for r in stages.feature_rows(spark, small_dir).where("max_no2 is not null").select("distrito").distinct().collect()}
     assert {r.distrito for r in got} == districts
     assert all(r.cluster is not None for r in got)
+
+
+def test_calibrated_imputation_matches_pandas(spark, medium_dir):
+    from airgrid.plans import training as training_plans
+
+    complete = stages.feature_rows(spark, medium_dir).dropna(
+        subset=["avg_no2", "max_no2", "tmed", "prec", "tmax", "tmin", "velmedia"]
+    ).toPandas()
+    lines = {}
+    for y, x in (("avg_no2", "avg_o3"), ("avg_no2", "avg_pm25"), ("avg_no2", "avg_nox"),
+                 ("max_no2", "max_o3"), ("max_no2", "max_pm25"), ("max_no2", "max_nox")):
+        pair = complete[[y, x]].dropna()
+        xs = np.trunc(pair[x].astype(float))
+        slope, intercept = np.polyfit(xs, pair[y].astype(float), 1)
+        lines[x] = (y, intercept, slope)
+    limits = {"avg_pm25": 100, "max_pm25": 125}
+    rows = complete.copy()
+    for target, (source, b, m) in lines.items():
+        estimate = (rows[source] - b) / m
+        if target in limits:
+            estimate = estimate.where(rows[source] <= limits[target], 0.0)
+        rows[target] = np.trunc(rows[target].astype(float).fillna(estimate))
+    cols = ["max_o3", "avg_o3", "max_pm25", "avg_pm25", "max_nox", "avg_nox"]
+    rows = rows[(rows[cols] >= 0).all(axis=1) & (rows["max_pm25"] <= 110)]
+    want = sorted(zip(rows["distrito"], rows["hora"], rows["dia_semana"], *[rows[c].astype(int) for c in cols]))
+    got_df = training_plans.calibrated_imputation(spark, medium_dir).toPandas()
+    got = sorted(zip(got_df["distrito"], got_df["hora"].str[:2].astype(int), got_df["dia_semana"], *[got_df[c] for c in cols]))
+    assert got == want
+
+
+def test_profile_clusters_profiles_match_pandas(spark, small_dir):
+    got = modelling.district_profile_clusters(spark, small_dir, k=2).toPandas().set_index("distrito")
+    feats = stages.feature_rows(spark, small_dir).where("max_no2 is not null").toPandas()
+    for distrito, group in feats.groupby("distrito"):
+        mean = group["max_no2"].mean()
+        for h, hour_rows in group.groupby("hora"):
+            assert got.loc[distrito, f"h{h:02d}"] == pytest.approx(hour_rows["max_no2"].mean() / mean)
+    assert got["cluster"].nunique() <= 2
+
+
+def test_air_layout_counts_match_readings(spark, small_dir):
+    layout = {(r.pollutant, r.hora): r.rows for r in air.air_long_partitioned_layout(spark, small_dir).collect()}
+    readings = stages.air_readings(spark, small_dir).groupBy("pollutant", "hora").count().collect()
+    assert layout == {(r.pollutant, r.hora): r["count"] for r in readings}
