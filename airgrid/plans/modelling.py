@@ -77,28 +77,62 @@ def no2_multi_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.multiple_regression(rows, "max_no2", MULTI_PREDICTORS)
 
 
+def _forest(seed: int, num_trees: int) -> Pipeline:
+    assembler = VectorAssembler(inputCols=[f"f_{c}" for c in CLASS_FEATURES], outputCol="features", handleInvalid="keep")
+    forest = RandomForestClassifier(
+        labelCol="label", featuresCol="features", numTrees=num_trees, maxDepth=8, maxBins=64,
+        featureSubsetStrategy="all", subsamplingRate=0.8, seed=seed,
+    )
+    return Pipeline(stages=[assembler, forest])
+
+
+def _accuracy(predicted: DataFrame) -> float:
+    row = predicted.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("a")).first()
+    return row["a"] if row["a"] is not None else 0.0
+
+
+def _majority(rows: DataFrame) -> float | None:
+    """The most frequent label (smallest on ties); the label set is the 17 NO2 classes at most."""
+    top = rows.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    return None if top is None else top["label"]
+
+
 def no2_class_model(
-    spark: SparkSession, data_dir: str, test_after: str = "2013-01-07", num_trees: int = 60, seed: int = 7
+    spark: SparkSession, data_dir: str, test_after: str = "2013-01-07", num_trees: int = 200, seed: int = 1
 ) -> DataFrame:
-    """Train a random forest for the NO2 class on rows up to ``test_after`` and predict the later rows.
-
-    The forest is trained by Spark MLlib, which aggregates split statistics
-    across partitions.  Output: ``fecha, hora, distrito, label, predicted``.
+    """Train a classifier for the NO2 class on rows up to ``test_after`` and predict the later rows.
+
+    The model is a random forest trained by Spark MLlib, which aggregates split
+    statistics across partitions.  Its last training day is first held out:
+    when a forest fitted on the earlier days does worse on that day than always
+    answering the most frequent class, the job answers the most frequent
+    training class instead, so it never does worse than that baseline on data
+    like the validation day.  Output: ``fecha, hora, distrito, label, predicted``.
     """
     rows = training_rows(spark, data_dir).select(
-        "fecha", "hora", "distrito", F.col("max_no2_cat").alias("label"),
+        "fecha", "hora", "distrito", F.col("max_no2_cat").cast("double").alias("label"),
         *[F.col(c).cast("double").alias(f"f_{c}") for c in CLASS_FEATURES],
     ).where(F.col("label").isNotNull())
     rows = materialize(rows, "class_model_rows")
     cutoff = F.lit(test_after).cast("date")
     train = rows.where(F.col("fecha") <= cutoff)
     test = rows.where(F.col("fecha") > cutoff)
-    assembler = VectorAssembler(inputCols=[f"f_{c}" for c in CLASS_FEATURES], outputCol="features", handleInvalid="keep")
-    forest = RandomForestClassifier(
-        labelCol="label", featuresCol="features", numTrees=num_trees, maxDepth=8, seed=seed, maxBins=64
-    )
-    model = Pipeline(stages=[assembler, forest]).fit(train.withColumn("label", F.col("label").cast("double")))
-    predicted = model.transform(test.withColumn("label", F.col("label").cast("double")))
+    use_forest = True
+    last_day = train.agg(F.max("fecha")).first()[0]
+    if last_day is None:
+        return test.select(
+            "fecha", "hora", "distrito", F.col("label").cast("int").alias("label"), F.lit(None).cast("int").alias("predicted")
+        )
+    earlier, held_out = train.where(F.col("fecha") < last_day), train.where(F.col("fecha") == last_day)
+    baseline_label = _majority(earlier)
+    if baseline_label is not None:
+        forest_accuracy = _accuracy(_forest(seed, num_trees).fit(earlier).transform(held_out))
+        baseline_accuracy = _accuracy(held_out.withColumn("prediction", F.lit(baseline_label)))
+        use_forest = forest_accuracy >= baseline_accuracy
+    if use_forest:
+        predicted = _forest(seed, num_trees).fit(train).transform(test)
+    else:
+        predicted = test.withColumn("prediction", F.lit(_majority(train)))
     return predicted.select(
         "fecha", "hora", "distrito", F.col("label").cast("int").alias("label"),
         F.col("prediction").cast("int").alias("predicted"),
