@@ -20,24 +20,41 @@ def col(c: str | Column) -> Column:
 # ---------------------------------------------------------------- traffic time
 
 
-def reading_date(fecha: str | Column) -> Column:
-    """Date of a traffic reading time: the first 10 characters as a real ``yyyy-MM-dd`` date, else NULL.
+def day_text(fecha: str | Column) -> Column:
+    """The date part of a traffic reading time: its first 10 characters."""
+    return F.substring(col(fecha), 1, 10)
+
+
+def hour_text(fecha: str | Column) -> Column:
+    """The hour part of a traffic reading time: characters 12 and 13 (character 11 may be a space or ``T``)."""
+    return F.substring(col(fecha), 12, 2)
+
+
+def date_of_text(text: str | Column) -> Column:
+    """A real ``yyyy-MM-dd`` date, else NULL.
 
     The shape check keeps the format strict (four-digit year, two-digit month
     and day); the cast then rejects impossible dates such as 2013-02-31.
     """
-    head = F.substring(col(fecha), 1, 10)
-    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), head.try_cast("date"))
+    t = col(text)
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), t.try_cast("date"))
 
 
-def reading_hour(fecha: str | Column) -> Column:
-    """Clock hour of a traffic reading time: characters 12 and 13 as an hour 00-23, else NULL.
+def hour_of_text(text: str | Column) -> Column:
+    """A two-digit clock hour 00-23, else NULL."""
+    t = col(text)
+    hour = t.try_cast("int")
+    return F.when(t.rlike(r"^[0-9]{2}$") & (hour <= 23), hour)
 
-    Character 11 may be any single character (a space or ``T``).
-    """
-    text = F.substring(col(fecha), 12, 2)
-    hour = text.try_cast("int")
-    return F.when(text.rlike(r"^[0-9]{2}$") & (hour <= 23), hour)
+
+def reading_date(fecha: str | Column) -> Column:
+    """Date of a traffic reading time: the first 10 characters as a real ``yyyy-MM-dd`` date, else NULL."""
+    return date_of_text(day_text(fecha))
+
+
+def reading_hour(fecha: str | Column) -> Column:
+    """Clock hour of a traffic reading time: characters 12 and 13 as an hour 00-23, else NULL."""
+    return hour_of_text(hour_text(fecha))
 
 
 def reading_start(fecha: str | Column) -> Column:

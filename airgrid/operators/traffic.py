@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgrid.functions.columns import (
+    date_of_text,
+    day_text,
     hour_label,
+    hour_of_text,
+    hour_text,
     period_month,
     reading_date,
     reading_hour,
@@ -40,19 +44,37 @@ def valid_readings(readings: DataFrame) -> DataFrame:
     ).where(F.col("fecha").isNotNull() & F.col("hora").isNotNull())
 
 
-def sensor_hours(readings: DataFrame) -> DataFrame:
-    """Hourly intensity per sensor: ``identif, fecha, hora, intensidad``.
+def _hour_text_sums(readings: DataFrame, *keys: str) -> DataFrame:
+    """Sums of rows with error ``N`` per ``keys``, sensor and the raw date and hour texts.
 
-    The sum ignores NULL readings, is NaN when any reading is NaN and NULL when
-    all are NULL; repeated rows count again.  Partial hours are not scaled.
+    Grouping by the raw texts (which map one to one to valid dates and hours)
+    lets the date and hour be parsed once per sensor hour after the
+    aggregation instead of once per reading.
     """
     return (
-        valid_readings(readings)
-        .groupBy("identif", "fecha", "hora")
+        readings.where(F.col("error") == VALID_ERROR)
+        .groupBy(*keys, "identif", day_text("fecha").alias("day_text"), hour_text("fecha").alias("hour_text"))
         .agg(F.sum("intensidad").alias("intensidad"))
     )
 
 
+def _parsed_hours(sums: DataFrame, *keys: str) -> DataFrame:
+    return sums.select(
+        *keys, "identif", date_of_text("day_text").alias("fecha"), hour_of_text("hour_text").alias("hora"), "intensidad"
+    ).where(F.col("fecha").isNotNull() & F.col("hora").isNotNull())
+
+
+def sensor_hours(readings: DataFrame) -> DataFrame:
+    """Hourly intensity per sensor: ``identif, fecha, hora, intensidad``.
+
+    Only rows with error exactly ``N`` and a reading time starting with a real
+    date and an hour 00-23 count.  The sum ignores NULL readings, is NaN when
+    any reading is NaN and NULL when all are NULL; repeated rows count again.
+    Partial hours are not scaled.
+    """
+    return _parsed_hours(_hour_text_sums(readings))
+
+
 def sensor_hours_by_period(readings: DataFrame, files: DataFrame) -> DataFrame:
     """Hourly sums per file period: ``periodo, identif, fecha, hora, hora_label, intensidad``.
 
@@ -63,11 +85,7 @@ def sensor_hours_by_period(readings: DataFrame, files: DataFrame) -> DataFrame:
     absorbs a hot sensor or file), and only those sums meet the manifest, so
     the raw readings are never shuffled by file name.
     """
-    per_file = (
-        valid_readings(readings)
-        .groupBy("archivo", "identif", "fecha", "hora")
-        .agg(F.sum("intensidad").alias("intensidad"))
-    )
+    per_file = _parsed_hours(_hour_text_sums(readings, "archivo"), "archivo")
     periods = broadcast_if_small(files.select("archivo", "periodo"))
     return (
         per_file.join(periods, "archivo", "inner")
