@@ -98,7 +98,7 @@ def _majority(rows: DataFrame) -> float | None:
 
 
 def no2_class_model(
-    spark: SparkSession, data_dir: str, test_after: str = "2013-01-07", num_trees: int = 200, seed: int = 1
+    spark: SparkSession, data_dir: str, test_after: str = "2013-01-07", num_trees: int = 100, seed: int = 1
 ) -> DataFrame:
     """Train a classifier for the NO2 class on rows up to ``test_after`` and predict the later rows.
 
