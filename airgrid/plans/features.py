@@ -81,11 +81,17 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_coverage_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.feature_coverage(
-        stages.traffic_district_hours(spark, data_dir),
-        stages.station_hours(spark, data_dir),
-        stages.feature_rows(spark, data_dir),
+    """Per district, hours with traffic, with air readings, with both, and with weather.
+
+    The traffic and air stages are built once and shared with the feature
+    table, so their shuffles are computed once and reused.
+    """
+    traffic_hours = stages.traffic_district_hours(spark, data_dir)
+    station_hours = stages.station_hours(spark, data_dir)
+    rows = features.feature_table(
+        traffic_hours, features.district_hour_air(station_hours), stages.weather_district_days(spark, data_dir)
     )
+    return analysis.feature_coverage(traffic_hours, station_hours, rows)
 
 
 def monthly_district_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,13 +60,14 @@ def lagged_traffic_no2_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs with hour 0 of the same day and hour 0 with hour 23 of the day before.
     """
     traffic = stages.traffic_district_hours(spark, data_dir)
+    feature_rows = features.feature_table(traffic, stages.air_district_hours(spark, data_dir), stages.weather_district_days(spark, data_dir))
     earlier = traffic.select(
         "distrito",
         F.when(F.col("hora") == 23, F.date_add("fecha", 1)).otherwise(F.col("fecha")).alias("fecha"),
         ((F.col("hora") + 1) % 24).alias("hora"),
         F.col("intensidad_mean").alias("lag_intensidad"),
     )
-    rows = stages.feature_rows(spark, data_dir).select("fecha", "hora", "distrito", "avg_no2")
+    rows = feature_rows.select("fecha", "hora", "distrito", "avg_no2")
     paired = rows.join(earlier, ["fecha", "hora", "distrito"], "inner")
     return regression.fit_by_group(paired, "distrito", "avg_no2", "lag_intensidad")
 
