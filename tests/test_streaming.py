@@ -11,7 +11,7 @@ from airgrid.streaming import jobs
 from conftest import assert_same_rows
 
 
-def _land(df, landing: str, name: str, part: int) -> None:
+def _land(df, landing: str, name: str) -> None:
     """Deliver ``df`` as new files in the table's landing folder."""
     df.coalesce(1).write.mode("append").option("compression", "snappy").parquet(f"{landing}/{name}.parquet")
 
@@ -21,12 +21,12 @@ def test_traffic_stream_restarts_without_loss_or_double_count(spark, medium_dir,
     # Rows arrive in three deliveries, in no particular time order.
     slices = [readings.where(F.abs(F.hash("identif", "fecha")) % 3 == k) for k in range(3)]
     landing, store = f"{scratch_dir}/landing", f"{scratch_dir}/store"
-    _land(slices[0], landing, "traffic_readings", 0)
+    _land(slices[0], landing, "traffic_readings")
     jobs.start_traffic_hourly(spark, landing, store, max_files_per_trigger=1).awaitTermination()
     # Compacting between runs must not change the result.
     assert jobs.traffic_hourly_table(store).compact(spark) is not None
-    _land(slices[1], landing, "traffic_readings", 1)
-    _land(slices[2], landing, "traffic_readings", 2)
+    _land(slices[1], landing, "traffic_readings")
+    _land(slices[2], landing, "traffic_readings")
     jobs.start_traffic_hourly(spark, landing, store, max_files_per_trigger=1).awaitTermination()
     # A restart with nothing new changes nothing.
     jobs.start_traffic_hourly(spark, landing, store).awaitTermination()
@@ -39,9 +39,9 @@ def test_weather_stream_keeps_latest_per_station_day(spark, odd_dir, scratch_dir
     responses = read_table(spark, odd_dir, "weather_responses")
     landing, store = f"{scratch_dir}/landing", f"{scratch_dir}/store"
     # Later requests arrive first: the latest request still wins.
-    _land(responses.where(F.col("solicitado") >= "2019-02-02 12:00:00"), landing, "weather_responses", 0)
+    _land(responses.where(F.col("solicitado") >= "2019-02-02 12:00:00"), landing, "weather_responses")
     jobs.start_weather_latest(spark, landing, store).awaitTermination()
-    _land(responses.where(F.col("solicitado") < "2019-02-02 12:00:00"), landing, "weather_responses", 1)
+    _land(responses.where(F.col("solicitado") < "2019-02-02 12:00:00"), landing, "weather_responses")
     jobs.start_weather_latest(spark, landing, store).awaitTermination()
     got = jobs.weather_latest_table(store).current(spark)
     got = got.select("indicativo", "fecha", "outcome", *[F.col(f"v.{c}").alias(c) for c in ("tmax", "tmed", "tmin", "velmedia", "prec")])
