@@ -24,3 +24,19 @@ def test_traffic_scan_reads_only_needed_columns(spark, small_dir):
     assert schema is not None
     assert "ocupacion" not in schema.group(1) and "vmed" not in schema.group(1)
     assert "PushedFilters: [IsNotNull(error), EqualTo(error,N)]" in plan
+
+
+def test_lookup_broadcast_only_within_its_size_bound(spark):
+    from airgrid.operators.joins import broadcast_if_small
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(1000).withColumnRenamed("id", "k")
+        lookup = spark.range(10).withColumnRenamed("id", "k")
+        small = _plan(facts.join(broadcast_if_small(lookup, max_rows=10), "k"))
+        large = _plan(facts.join(broadcast_if_small(lookup, max_rows=9), "k"))
+        assert "BroadcastHashJoin" in small
+        assert "BroadcastHashJoin" not in large
+        assert facts.join(broadcast_if_small(lookup, max_rows=9), "k").count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
