@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from airgrid.llm.fuse_filter import FuseFilter
 from airgrid.llm.texts import read_table, split_class
+from airgrid.operators.joins import broadcast_if_small
 from airgrid.sources.sinks import materialize
 
 DIGESTS_PER_SHARD = 250_000
@@ -123,6 +124,12 @@ def deduplicate(docs: DataFrame, incoming: Column, key: str = "doc_id", text: st
     ).withColumn("kept", F.col(key).eqNullSafe(F.col("keep_id")))
 
 
+def drop_copies(docs: DataFrame, incoming: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of equal texts; rows without a key stay."""
+    copies = materialize(deduplicate(docs, incoming, key, text).filter("not kept").select(key), "exact-copies")
+    return docs.join(broadcast_if_small(copies), key, "left_anti").select(*docs.columns)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact copies among all documents, with every second one arriving as a batch after the others."""
     return deduplicate(read_table(spark, data_dir, "documents"), split_class(F.col("doc_id"), 2) != 0)

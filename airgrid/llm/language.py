@@ -245,6 +245,11 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tu
     return map_texts(docs, [*keep], text, function, "lang_pred string, score double, nats double, n_letters long, rejected boolean")
 
 
+def drop_rejected(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``docs`` without the rows whose text is in none of the languages that their labels teach."""
+    return identify(docs, fit_languages(docs, text, lang), text, keep=tuple(docs.columns)).filter("not rejected").select(*docs.columns)
+
+
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", split_class(F.col("doc_id"), 5) == 0)

@@ -7,6 +7,8 @@ then sampled with probabilities in proportion to their cell's weight.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,9 @@ from airgrid.sources.sinks import materialize
 
 # What a text is about, by the first pattern that it matches.
 TOPICS = {
-    "rights": r"(?i)\b(licen[cs]ed?|copyright|rights reserved)\b",
-    "contact": r"[\w.]+@[\w.]+\.\w|\+\d[\d ()-]{6}",
-    "code": r"\w+ = \"|[{};]\s*\n",
+    "rights": r"[Ll]icen[cs]e|[Cc]opyright|[Rr]ights reserved",
+    "contact": r"\w@\w[\w.-]*\.\w|\+\d[\d ()-]{6}",
+    "code": r"\w = \"|[{};]\s*\n",
     "table": r" \| \S+ \| ",
 }
 OTHER = "other"
@@ -31,7 +33,7 @@ def topic_of(text: Column, topics: dict[str, str] | None = None) -> Column:
     return F.coalesce(found, F.lit("general"))
 
 
-def flattened(shares: np.ndarray, power: float = 0.7) -> np.ndarray:
+def flattened(shares: np.ndarray, power: float = 0.85) -> np.ndarray:
     """Target shares that lift small categories: the given shares to a power below 1, scaled to sum to 1."""
     raised = np.where(shares > 0, shares, 0) ** power
     return raised / raised.sum() if raised.sum() else raised
@@ -64,62 +66,104 @@ def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = 200, tolera
     return weights
 
 
-def mix_documents(
-    docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, margins: dict[str, Column] | None = None,
-    key: str = "doc_id", text: str = "text", budget: float | None = None, categories: int = 100, seed: int = 13,
-) -> DataFrame:
-    """Weight and draw documents so that the drawn tokens meet the target shares.
+@dataclass
+class Mix:
+    """Weights and probabilities per cell, and the categories that each margin tells apart."""
 
-    ``margins`` names the columns to rake to; by default source, language and
-    topic.  ``targets`` gives shares per margin and category; a margin without
-    any gets the flattened shares of the corpus.  Only the ``categories`` largest
-    categories of a margin are told apart, the rest share the category "other",
-    so the table of cells stays small.  ``budget`` is the share of all tokens to
-    draw, by default as many as the weights allow without repeating a document.
+    margins: dict[str, Column]
+    levels: list[list[str]]
+    cells: DataFrame
 
-    Returns key, text_key, the margins, n_tokens, weight, probability and drawn.  Nulls
-    are a category of their own, "none"; a document without words has no tokens
-    but the weight of its cell.  The draw depends on key and text alone, so
-    repeated rows are drawn together and a rerun draws the same documents.
+
+def _categories(margins: dict[str, Column]) -> list[Column]:
+    return [F.coalesce(c.cast("string"), F.lit("none")).alias(f"m{i}") for i, c in enumerate(margins.values())]
+
+
+def _n_tokens(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens")
+
+
+def fit_mix(
+    rows: DataFrame, margins: dict[str, Column], targets: dict[str, dict[str, float]] | None = None, budget: float | None = None,
+    categories: int = 100,
+) -> Mix:
+    """Rake the token counts of ``rows`` (m0, m1, ..., n_tokens) to the targets.
+
+    ``targets`` gives shares per margin and category; a margin without any gets
+    the flattened shares of the corpus.  Only the ``categories`` largest categories
+    of a margin are told apart, the rest share the category "other", so the table
+    of cells stays small.  ``budget`` is the share of all tokens to draw, by
+    default as many as keep every probability at 1 at most.
     """
-    margins = margins or {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(F.col(text))}
-    names = [*margins]
-    rows = materialize(
-        docs.select(
-            F.col(key).alias("__key"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_key"),
-            *[F.coalesce(c.cast("string"), F.lit("none")).alias(f"m{i}") for i, c in enumerate(margins.values())],
-            F.coalesce(F.regexp_count(F.col(text), F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens"),
-        ),
-        "mixing-rows",
-    )
-    levels = []
-    for i in range(len(names)):
-        top = rows.groupBy(f"m{i}").agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), f"m{i}").limit(categories).collect()
+    levels, names = [], [f"m{i}" for i in range(len(margins))]
+    for name in names:
+        top = rows.groupBy(name).agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), name).limit(categories).collect()
         levels.append(sorted({r[0] for r in top} | {OTHER}))
-        rows = rows.withColumn(f"m{i}", F.when(F.col(f"m{i}").isin(levels[-1]), F.col(f"m{i}")).otherwise(OTHER))
-    # At most (categories + 1) to the number of margins rows, and no more than cells that occur.
-    sums = rows.groupBy(*[f"m{i}" for i in range(len(names))]).agg(F.sum("n_tokens").alias("n")).collect()
+        rows = rows.withColumn(name, F.when(F.col(name).isin(levels[-1]), F.col(name)).otherwise(OTHER))
+    # No more rows than cells that occur, and at most (categories + 1) to the number of margins.
+    sums = rows.groupBy(*names).agg(F.sum("n_tokens").alias("n")).collect()
     cells = np.zeros([len(x) for x in levels])
-    places = [tuple(levels[i].index(r[i]) for i in range(len(names))) for r in sums]
+    places = [tuple(level.index(r[name]) for level, name in zip(levels, names)) for r in sums]
     for place, r in zip(places, sums):
         cells[place] = r["n"]
     wanted = []
-    for i, name in enumerate(names):
+    for i, name in enumerate(margins):
         given = (targets or {}).get(name)
         own = cells.sum(axis=tuple(a for a in range(cells.ndim) if a != i))
         wanted.append(np.array([given.get(x, 0.0) for x in levels[i]]) if given else flattened(own / max(own.sum(), 1)))
     weights = rake(cells, wanted)
     scale = calibrate(cells, weights, budget)
-    table = [(*(r[i] for i in range(len(names))), float(weights[p]), float(min(1.0, scale * weights[p]))) for p, r in zip(places, sums)]
-    schema = ", ".join([*(f"m{i} string" for i in range(len(names))), "weight double", "probability double"])
-    weighted = rows.join(F.broadcast(docs.sparkSession.createDataFrame(table, schema)), [f"m{i}" for i in range(len(names))], "left")
-    draw = F.pmod(F.xxhash64("__key", "text_key", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return weighted.select(
-        F.col("__key").alias(key), "text_key", *[F.col(f"m{i}").alias(n) for i, n in enumerate(names)], "n_tokens", "weight", "probability",
-        (draw < F.col("probability")).alias("drawn"),
+    table = [(*(r[name] for name in names), float(weights[p]), float(min(1.0, scale * weights[p]))) for p, r in zip(places, sums)]
+    schema = ", ".join([*(f"{name} string" for name in names), "weight double", "probability double"])
+    return Mix(margins, levels, rows.sparkSession.createDataFrame(table, schema))
+
+
+def _drawn(rows: DataFrame, mix: Mix, seed: int) -> DataFrame:
+    """``rows`` (key, text_key, m0, ...) with weight, probability and whether the row is drawn."""
+    for i, level in enumerate(mix.levels):
+        # A map lookup names the category once, so Spark works it out once.
+        known = F.create_map(*[F.lit(x) for name in level for x in (name, name)])
+        rows = rows.withColumn(f"m{i}", F.coalesce(F.try_element_at(known, F.col(f"m{i}")), F.lit(OTHER)))
+    draw = F.pmod(F.xxhash64("__key", "__text_key", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    joined = rows.join(F.broadcast(mix.cells), [f"m{i}" for i in range(len(mix.levels))], "left")
+    return joined.withColumn("drawn", draw < F.col("probability"))
+
+
+def _keys(key: str, text: str) -> list[Column]:
+    return [F.col(key).alias("__key"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("__text_key")]
+
+
+def default_margins(text: str = "text") -> dict[str, Column]:
+    return {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(F.col(text))}
+
+
+def weigh_documents(
+    docs: DataFrame, margins: dict[str, Column] | None = None, key: str = "doc_id", text: str = "text", seed: int = 13, **fit
+) -> DataFrame:
+    """One row per document: key, the margins, n_tokens, weight, probability and drawn.
+
+    The tokens of the drawn documents meet the target shares on average.  Nulls
+    are a category of their own, "none"; a document without words has no tokens
+    but the weight of its cell.  The draw depends on key and text alone, so
+    repeated rows are drawn together and a rerun draws the same documents.
+    """
+    margins = margins or default_margins(text)
+    rows = materialize(docs.select(*_keys(key, text), *_categories(margins), _n_tokens(F.col(text))), "mixing-rows")
+    return _drawn(rows, fit_mix(rows, margins, **fit), seed).select(
+        F.col("__key").alias(key), *[F.col(f"m{i}").alias(n) for i, n in enumerate(margins)], "n_tokens", "weight", "probability", "drawn"
     )
 
 
+def draw_documents(
+    docs: DataFrame, margins: dict[str, Column] | None = None, key: str = "doc_id", text: str = "text", seed: int = 13, **fit
+) -> DataFrame:
+    """The drawn documents with all their columns; the same ones that ``weigh_documents`` marks."""
+    margins = margins or default_margins(text)
+    rows = materialize(docs.select(*_categories(margins), _n_tokens(F.col(text))), "mixing-rows")
+    mix = fit_mix(rows, margins, **fit)
+    return _drawn(docs.select("*", *_keys(key, text), *_categories(margins)), mix, seed).filter("drawn").select(*docs.columns)
+
+
 def calibrate(cells: np.ndarray, weights: np.ndarray, budget: float | None) -> float:
     """The factor from weights to probabilities that draws ``budget`` of all tokens, or the largest that keeps them at 1 at most."""
     held = weights[cells > 0]
@@ -136,4 +180,4 @@ def calibrate(cells: np.ndarray, weights: np.ndarray, budget: float | None) -> f
 
 def mixing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling weight and draw of every document, for flattened shares of source, language and topic."""
-    return mix_documents(read_table(spark, data_dir, "documents")).drop("text_key")
+    return weigh_documents(read_table(spark, data_dir, "documents"))
