@@ -2,7 +2,7 @@
 
 Two texts with a high Jaccard similarity share one of the rarest shingles of
 either, so documents meet in regions, one per shared rare shingle.  Every document
-also has a point: how many of its shingles fall in each of 64 hash ranges.  The
+also has a point: how many of its shingles fall in each of 64 or more hash ranges.  The
 city-block distance of two points never exceeds the number of shingles that only one of
 the documents has, which the similarity bounds.  A region that is too large for
 one task is cut around pivots: a document goes to its nearest pivot and, by the
@@ -49,6 +49,50 @@ def set_digest(found: np.ndarray) -> int:
     return int((mix(found * np.uint64(0xD6E8FEB86659FD93)).sum(dtype=np.uint64) ^ np.uint64(len(found))).view(np.int64))
 
 
+def point_of(found: np.ndarray) -> bytes:
+    """Shingles per hash range.  Longer sets have four times the ranges again and again, so that none holds many."""
+    size = POINT
+    while len(found) > 16 * size:
+        size *= 4
+    return np.minimum(np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size), 255).astype(np.uint8).tobytes()
+
+
+class Points:
+    """The points of a table's rows, comparable at the finest ranges that two of them share."""
+
+    def __init__(self, column: pa.ChunkedArray | pa.Array) -> None:
+        raw = column.to_pylist()
+        sizes = np.array([len(p) for p in raw])
+        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+        size = POINT
+        while (sizes >= size).any():
+            rows = np.full(len(raw), -1)
+            held = np.flatnonzero(sizes >= size)
+            rows[held] = np.arange(len(held))
+            counts = np.empty((len(held), size), np.int16)
+            for own in np.unique(sizes[held]):
+                same = np.flatnonzero(sizes == own)
+                fine = np.frombuffer(b"".join([raw[i] for i in same]), np.uint8)
+                counts[rows[same]] = fine.reshape(len(same), own // size, size).sum(axis=1)
+            self.levels.append((rows, counts))
+            size *= 4
+
+    @property
+    def coarse(self) -> np.ndarray:
+        return self.levels[0][1]
+
+    def linked(self, n: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+        """Whether rows ``i`` and ``j`` with ``n`` shingles can be as similar as ``percent``."""
+        i, j = np.broadcast_arrays(i, j)
+        good = percent * np.maximum(n[i], n[j]) <= 100 * np.minimum(n[i], n[j])
+        for rows, counts in self.levels:
+            a, b = rows[i], rows[j]
+            test = np.flatnonzero(good & (a >= 0) & (b >= 0))
+            apart = np.abs(counts[a[test]] - counts[b[test]]).sum(axis=1, dtype=np.int64)
+            good[test] = (100 + percent) * apart <= (100 - percent) * (n[i[test]] + n[j[test]])
+        return good
+
+
 def shingle_sketch(docs: DataFrame, text: str, size: int) -> np.ndarray:
     """How many shingles of all documents fall in each of 2^18 hash cells."""
     rows, width = 64, (1 << SKETCH_BITS) // 64
@@ -95,8 +139,7 @@ def profile(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
                 return 0, 0, None, []
             full = cells[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
             keys = found[np.argsort(full, kind="stable")[: n - (percent * n + 99) // 100 + 1]]
-            point = np.minimum(np.bincount((found & np.uint64(POINT - 1)).astype(np.int64), minlength=POINT), 255)
-            return n, set_digest(found), point.astype(np.uint8).tobytes(), keys.view(np.int64)
+            return n, set_digest(found), point_of(found), keys.view(np.int64)
 
         return lambda texts: dict(zip(("n", "digest", "point", "keys"), zip(*map(one, texts)))) if texts else {k: [] for k in ("n", "digest", "point", "keys")}
 
@@ -141,10 +184,6 @@ def _shared(postings: DataFrame) -> DataFrame:
     return _by_region(postings, keep, "region long, node long")
 
 
-def _points(table: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(table["point"].to_pylist()), np.uint8).reshape(-1, POINT).astype(np.int16)
-
-
 def fit_regions(rows: DataFrame, weight: Column, most: int, percent: int) -> DataFrame:
     """Cut regions whose summed ``weight`` exceeds ``most``; partners still share a region afterwards.
 
@@ -182,13 +221,13 @@ def _to_pivots(rows: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points, n = _points(batch), batch.column("n").to_numpy()
+            points, n = Points(batch.column("point")).coarse, batch.column("n").to_numpy()
             regions, pivots = batch.column("region").to_numpy(), batch.column("pivots")
             take, cell = [], []
             for region in np.unique(regions):
                 own = np.flatnonzero(regions == region)
                 found = pivots[int(own[0])].as_py() or [bytes(POINT)]
-                centres = np.frombuffer(b"".join(found), np.uint8).reshape(-1, POINT).astype(np.int16)
+                centres = Points(pa.array(found)).coarse
                 far = np.stack([np.abs(points[own] - c).sum(axis=1, dtype=np.int64) for c in centres], axis=1)
                 near = percent * (far - far.min(axis=1, keepdims=True)) <= 2 * (100 - percent) * n[own][:, None]
                 i, k = np.nonzero(near)
@@ -215,12 +254,8 @@ def _in_blocks(rows: DataFrame, most: int) -> DataFrame:
 def _near_points(percent: int) -> Callable:
     """Links between documents of a region whose points allow the similarity; large regions give trees, not all pairs."""
 
-    def linked(points, n, i, j):
-        apart = np.abs(points[i] - points[j]).sum(axis=-1, dtype=np.int64)
-        return (100 + percent) * apart <= (100 - percent) * (n[i] + n[j])
-
     def find(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
-        points, n, node = _points(table), table["n"].to_numpy(), table["node"].to_numpy()
+        points, n, node = Points(table["point"]), table["n"].to_numpy(), table["node"].to_numpy()
         sizes = np.diff(np.concatenate((starts, [len(n)])))
         left, right = [], []
         for size in np.unique(sizes[(sizes > 1) & (sizes <= 40)]):
@@ -228,7 +263,7 @@ def _near_points(percent: int) -> Callable:
             first = starts[sizes == size]
             for part in np.array_split(first, max(1, len(first) * len(a) // 200_000)):
                 i, j = (part[:, None] + a).ravel(), (part[:, None] + b).ravel()
-                good = linked(points, n, i, j)
+                good = points.linked(n, i, j, percent)
                 left.append(node[i[good]])
                 right.append(node[j[good]])
         for start, size in zip(starts[sizes > 40], sizes[sizes > 40]):
@@ -237,7 +272,7 @@ def _near_points(percent: int) -> Callable:
                 queue, rest = [rest[0]], rest[1:]
                 while queue and len(rest):
                     at = queue.pop()
-                    good = linked(points, n, np.array([at]), rest)
+                    good = points.linked(n, np.array([at]), rest, percent)
                     left.append(np.full(good.sum(), node[at]))
                     right.append(node[rest[good]])
                     queue.extend(rest[good])
