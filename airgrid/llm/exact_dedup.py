@@ -77,7 +77,7 @@ def screen(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
 def _different_bytes(matches: DataFrame, texts: DataFrame) -> DataFrame:
     """Digests whose two representatives don't have the same bytes."""
     ids = matches.select("digest", F.explode(F.array("keep_id", "old_id")).alias("id"))
-    found = texts.join(ids, "id").select("digest", normalised(F.col("text")).alias("line")).filter(F.unhex(F.sha2("line", 256)) == F.col("digest"))
+    found = texts.join(broadcast_if_small(ids), "id").select("digest", normalised(F.col("text")).alias("line")).filter(F.unhex(F.sha2("line", 256)) == F.col("digest"))
     return found.groupBy("digest", "line").count().groupBy("digest").count().filter("count > 1").select("digest")
 
 

@@ -339,10 +339,14 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     # Equal sets are one node, named by its digest.
     nodes = profiles.filter("n > 0").groupBy("digest").agg(F.min("id").alias("id")).withColumnRenamed("digest", "node")
     nodes = materialize(nodes, "shingle-nodes")
-    held = profiles.select("id", F.col("digest").alias("node"), "n", "point", "keys").join(nodes, ["id", "node"]).dropDuplicates(["node"])
-    held = materialize(held, "node-profiles")
-    shared = _shared(held.select(F.explode("keys").alias("region"), "node"))
-    regions = materialize(shared.join(held.select("node", "n", "point"), "node").select("region", "node", "n", "point"), "shingle-regions")
+    firsts = profiles.withColumnRenamed("digest", "node").join(broadcast_if_small(nodes), ["id", "node"])
+    shared = materialize(_shared(firsts.select(F.explode("keys").alias("region"), "node")), "shared-shingles")
+    # Rows that repeat a key and its text are one node as well.
+    held = firsts.join(broadcast_if_small(shared.select("node").distinct()), "node").groupBy("node").agg(
+        F.first("id").alias("id"), F.first("n").alias("n"), F.first("point").alias("point")
+    )
+    held = materialize(held, "node-points")
+    regions = shared.join(broadcast_if_small(held.drop("id")), "node").select("region", "node", "n", "point")
     near = _by_region(fit_regions(regions, F.lit(1), REGION_ROWS, percent), _near_points(percent), "a long, b long")
     groups = materialize(connected_components(near), "candidate-groups")
 
