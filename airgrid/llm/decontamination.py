@@ -87,7 +87,7 @@ def find_contamination(
         hits = rows.select("key", "text_key").limit(0)
     suspects = materialize(hits.distinct(), "contamination-suspects")
 
-    same = lambda a, b: a["key"].eqNullSafe(b["key"]) & (a["text_key"] == b["text_key"])
+    same = lambda a, b: a["key"].eqNullSafe(b["key"]) & (a["text_key"] == b["text_key"])
     checked = rows.join(suspects, same(rows, suspects), "left_semi").select("key", "text_key", _words(F.col("text")).alias("words"))
     places = [
         checked.select("key", "text_key", F.posexplode(_runs(F.col("words"), F.lit(size))).alias("first", "window"))
@@ -152,7 +152,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_i
     if remove != "spans":
         raise ValueError("remove must be 'documents' or 'spans'")
     pieces = F.regexp_extract_all(F.col(text), F.lit(f"{_WORD}+{_OTHER}*"), F.lit(0))
-    hit = lambda i: F.exists("__spans", lambda s: i.between(s["first"], s["last"]))
+    hit = lambda i: F.exists("__spans", lambda s: i.between(s["first"], s["last"]))
     rest = F.concat(F.regexp_extract(F.col(text), f"^{_OTHER}*", 0), F.array_join(F.filter(pieces, lambda _, i: ~hit(i)), ""))
     cut = F.when(F.col("__spans").isNull(), F.col(text)).otherwise(rest)
     joined = docs.join(found, match, "left")

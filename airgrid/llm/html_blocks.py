@@ -144,8 +144,8 @@ def compose_page(texts: list[str], draw: np.random.Generator) -> tuple[list[Bloc
     Layouts differ in elements, names and depth, and every part may also lack a
     telling name, so that length, links and neighbours have to decide.
     """
-    pick = lambda xs: xs[int(draw.integers(len(xs)))]
-    text = lambda: html.escape(pick(texts))
+    pick = lambda xs: xs[int(draw.integers(len(xs)))]
+    text = lambda: html.escape(pick(texts))
 
     def put(label: int, content: str, element: str = "p") -> str:
         return f"<{element}>\x02{label}{content}</{element}>"
@@ -155,7 +155,7 @@ def compose_page(texts: list[str], draw: np.random.Generator) -> tuple[list[Bloc
         named = draw.random() < 0.6
         opened = element if draw.random() < (0.5 if named else 1.0) else pick(["div", "section"])
         label = f' {pick(["class", "class", "id"])}="{pick(names.split())}"' if named or opened in ("div", "section") else ""
-        short = lambda: pick(BOILERPLATE) if draw.random() < 0.4 else " ".join(text().split(" ")[: int(draw.integers(1, 7))])
+        short = lambda: pick(BOILERPLATE) if draw.random() < 0.4 else " ".join(text().split(" ")[: int(draw.integers(1, 7))])
         n = int(draw.integers(1, 7))
         if kind in ("menu", "sidebar", "share") and draw.random() < 0.8:
             inner = "<ul>" + "".join(put(0, f'<a href="/x">{short()}</a>', "li") for _ in range(n)) + "</ul>"
