@@ -156,7 +156,8 @@ def decimal_comma(text: str | Column) -> Column:
 
 
 def decimal_comma_int(text: str | Column) -> Column:
-    return F.regexp_replace(col(text), ",", ".").try_cast("int")
+    """As ``decimal_comma``, with the decimals cut off."""
+    return decimal_comma(text).try_cast("int")
 
 
 def round_half_up(value: str | Column, scale: int = 0) -> Column:

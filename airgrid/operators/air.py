@@ -222,7 +222,7 @@ def pollutant_summary(days: DataFrame, codes: DataFrame) -> DataFrame:
         (F.count("*") / AIR_HOURS).cast("bigint").alias("lines"),
         F.count_distinct("station").alias("stations"),
         F.count_distinct("fecha").alias("days"),
-        (F.count(F.when(valid, 1)) / F.count("flag")).alias("valid_share"),
+        F.try_divide(F.count(F.when(valid, 1)), F.count("flag")).alias("valid_share"),
         F.avg(F.when(valid, F.col("value"))).alias("mean_valid"),
     )
     catalogue = codes.select(F.col("codigo").cast("int").alias("pollutant"), "magnitud", "unidad")

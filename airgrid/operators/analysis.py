@@ -87,10 +87,10 @@ def daily_no2_rank(features: DataFrame) -> DataFrame:
 
 
 def traffic_share(district_hours: DataFrame) -> DataFrame:
-    """Each district's share of its city's daily traffic (sum of hourly means)."""
+    """Each district's share of its city's daily traffic (sum of hourly means); NULL on a day when the city has none."""
     totals = district_hours.groupBy("distrito", "fecha").agg(F.sum("intensidad_mean").alias("total"))
     city = Window.partitionBy(city_of(), "fecha")
-    return totals.select("distrito", "fecha", "total", (F.col("total") / F.sum("total").over(city)).alias("share"))
+    return totals.select("distrito", "fecha", "total", F.try_divide("total", F.sum("total").over(city)).alias("share"))
 
 
 def feature_coverage(traffic_hours: DataFrame, station_hours: DataFrame, features: DataFrame) -> DataFrame:

@@ -23,6 +23,11 @@ FEATURE_COLUMNS = (
     "max_no2", "avg_no2", "max_o3", "avg_o3", "max_pm25", "avg_pm25", "max_nox", "avg_nox",
     "tmax", "tmed", "tmin", "velmedia", "prec", "altitud",
 )
+FEATURE_SCHEMA = (
+    "fecha date, hora int, dia_semana int, distrito bigint, intensidad int, max_no2 double, avg_no2 int, max_o3 double,"
+    " avg_o3 double, max_pm25 double, avg_pm25 double, max_nox double, avg_nox double, tmax double, tmed double,"
+    " tmin double, velmedia double, prec double, altitud int"
+)
 KEY = ["fecha", "hora", "distrito"]
 
 

@@ -30,20 +30,6 @@ from airgrid.operators.joins import broadcast_if_small
 VALID_ERROR = "N"
 
 
-def valid_readings(readings: DataFrame) -> DataFrame:
-    """Rows with error exactly ``N`` and a reading time that starts with a real date and hour.
-
-    Output: ``identif, archivo, fecha (date), hora (0-23), intensidad``.
-    """
-    return readings.where(F.col("error") == VALID_ERROR).select(
-        "identif",
-        "archivo",
-        reading_date("fecha").alias("fecha"),
-        reading_hour("fecha").alias("hora"),
-        "intensidad",
-    ).where(F.col("fecha").isNotNull() & F.col("hora").isNotNull())
-
-
 def _hour_text_sums(readings: DataFrame, *keys: str) -> DataFrame:
     """Sums of rows with error ``N`` per ``keys``, sensor and the raw date and hour texts.
 
@@ -147,12 +133,18 @@ def resolve_districts(hours: DataFrame, sensors: DataFrame) -> DataFrame:
     when there is none does it match the districts listed for its numeric id
     (the identifier read as an integer).  Rows that match neither keep a NULL
     ``distrito``.  Both lookups are joined in one pass over the hours.
+
+    Most sensors report by code, so the numeric reading of their identifier is
+    NULL.  The second join also hashes a number made from the identifier, which
+    keeps those rows spread over all tasks.
     """
     by_code, by_id = lookup_keys(sensors)
+    number = F.col("identif").try_cast("bigint")
+    spread = F.coalesce(number, F.xxhash64("identif"))
     step = measured(hours).join(by_code, F.col("identif") == F.col("code_key"), "left")
     step = step.join(
         by_id,
-        F.col("code_distrito").isNull() & (F.col("identif").try_cast("bigint") == F.col("id_key")),
+        F.col("code_distrito").isNull() & (spread == F.col("id_key")) & number.isNotNull(),
         "left",
     )
     return step.select(
@@ -175,8 +167,10 @@ def unlocated(hours: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def located_count(located: DataFrame) -> DataFrame:
-    """Rows per district plus a total row with a NULL district."""
-    return located.rollup("distrito").agg(F.count("*").alias("n")).select("distrito", "n")
+    """Rows per district plus a total row with a NULL district, which is 0 when nothing is located."""
+    counts = located.groupBy("distrito").agg(F.count("*").alias("n"))
+    total = F.struct(F.lit(None).cast("bigint").alias("distrito"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    return counts.agg(F.concat(F.collect_list(F.struct("distrito", "n")), F.array(total)).alias("rows")).select(F.inline("rows"))
 
 
 def district_hour(located: DataFrame) -> DataFrame:

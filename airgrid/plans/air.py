@@ -15,6 +15,7 @@ from airgrid.sources.sinks import write_partitioned
 from airgrid.sources.tables import read_table
 
 READING_COLUMNS = ["station", "pollutant", "fecha", "hora", "value", "flag"]
+READING_SCHEMA = "station string, pollutant int, fecha date, hora int, value double, flag string"
 
 
 def store_air_long(readings: DataFrame, path: str) -> str:
@@ -23,7 +24,7 @@ def store_air_long(readings: DataFrame, path: str) -> str:
 
 
 def read_air_long(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*READING_COLUMNS)
+    return spark.read.schema(READING_SCHEMA).parquet(path).select(*READING_COLUMNS)
 
 
 def ingest_air_files(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -43,11 +44,7 @@ def air_long_partitioned_layout(spark: SparkSession, data_dir: str, store: str |
     Rerunning the ingest into the same store replaces its partitions, so the
     counts do not grow.
     """
-    path = store or new_work_dir(spark, "air_long")
-    readings = stages.air_readings(spark, data_dir)
-    store_air_long(readings, path)
-    store_air_long(readings, path)
-    stored = spark.read.parquet(path)
+    stored = ingest_air_files(spark, data_dir, store)
     return stored.groupBy("pollutant", "hora").agg(
         F.count("*").alias("rows"),
         F.count_distinct("station").alias("stations"),

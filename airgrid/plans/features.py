@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from airgrid.functions.columns import month_start
 from airgrid.operators import analysis, features
 from airgrid.plans import stages
 from airgrid.session import new_work_dir
-from airgrid.sources.sinks import write_partitioned
+from airgrid.sources.sinks import replace_partitions, write_partitioned
 
 FEATURE_COLUMNS = list(features.FEATURE_COLUMNS)
 
@@ -27,7 +29,7 @@ def store_features(rows: DataFrame, path: str, replace_all: bool = False) -> str
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FEATURE_COLUMNS)
+    return spark.read.schema(f"{features.FEATURE_SCHEMA}, month date").parquet(path).select(*FEATURE_COLUMNS)
 
 
 def district_hour_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,8 @@ def replace_feature_period(
 
     Without ``store`` a fresh table is built first.  Rerunning, or running after
     a stop part way, leaves the same table, since the month's partition is
-    replaced as a whole.  Returns the new rows of the month.
+    replaced as a whole, also when the month has no rows any more.  Returns the
+    new rows of the month.
     """
     path = store
     if path is None:
@@ -62,7 +65,7 @@ def replace_feature_period(
         store_features(stages.feature_rows(spark, data_dir), path, replace_all=True)
     first = F.lit(month).cast("date")
     rows = stages.feature_rows(spark, data_dir).where(month_start("fecha") == first)
-    store_features(rows, path)
+    replace_partitions(rows.withColumn("month", month_start("fecha")), path, "month", [datetime.date.fromisoformat(month)])
     return read_features(spark, path).where(month_start("fecha") == first)
 
 

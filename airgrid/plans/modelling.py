@@ -44,9 +44,11 @@ def ols_fitted_values(
     spark: SparkSession, data_dir: str, y: str = "max_no2", x: str = "intensidad", by_distrito: int | None = None
 ) -> DataFrame:
     """Fitted value and residual beside every observation of the line of ``y`` on ``x``."""
-    rows = materialize(_by_district(stages.feature_rows(spark, data_dir), by_distrito).select("fecha", "hora", "distrito", y, x), "fit_rows")
-    fit = regression.fit_one(rows, y, x)
-    return regression.fitted_values(rows, fit, y, x, ["fecha", "hora", "distrito"])
+    keys = ["fecha", "hora", "distrito"]
+    # Under names of their own, so that a key, or one column twice, can be fitted as well.
+    values = [F.col(y).alias("fit_y"), F.col(x).alias("fit_x")]
+    rows = materialize(_by_district(stages.feature_rows(spark, data_dir), by_distrito).select(*keys, *values), "fit_rows")
+    return regression.fitted_values(rows, regression.fit_one(rows, "fit_y", "fit_x"), "fit_y", "fit_x", keys)
 
 
 def traffic_no2_fit_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,9 +169,11 @@ def district_profile_clusters(spark: SparkSession, data_dir: str, k: int = 3, se
     shaped = materialize(shaped, "district_profiles")
     n = shaped.count()
     if n == 0:
-        return shaped.withColumn("cluster", F.lit(None).cast("int"))
+        return shaped.select("distrito", F.lit(None).cast("int").alias("cluster"), "peak_hour", "mean_no2", "hours", *shape_cols)
+    if n == 1:  # k-means needs two rows
+        return shaped.select("distrito", F.lit(0).alias("cluster"), "peak_hour", "mean_no2", "hours", *shape_cols)
     vec = VectorAssembler(inputCols=shape_cols, outputCol="features").transform(shaped)
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
+    model = KMeans(k=max(2, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     return model.transform(vec).select(
         "distrito", F.col("cluster").cast("int").alias("cluster"), "peak_hour", "mean_no2", "hours", *shape_cols
     )

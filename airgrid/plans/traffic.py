@@ -7,26 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from airgrid.operators import analysis, traffic
 from airgrid.plans import stages
 from airgrid.session import new_work_dir
-from airgrid.sources.sinks import write_partitioned
+from airgrid.sources.sinks import read_stored, replace_partitions, write_partitioned
 from airgrid.sources.tables import read_table
 
 
-def store_sensor_hours(hours: DataFrame, path: str) -> str:
-    """Store per-period sensor hours partitioned by period; a rerun replaces only the periods it writes."""
-    return write_partitioned(hours, path, "periodo")
-
-
 def ingest_traffic_files(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Valid traffic rows to per-sensor hourly sums, stored with one replaceable partition per file period.
 
-    Output: ``periodo, identif, fecha, hora, hora_label, intensidad``, read back from the store.
+    A rerun replaces every period in the manifest, also one that has no valid
+    rows any more.  Output: ``periodo, identif, fecha, hora, hora_label,
+    intensidad``, read back from the store.
     """
     path = store or new_work_dir(spark, "traffic_hours")
-    hours = traffic.sensor_hours_by_period(
-        read_table(spark, data_dir, "traffic_readings"), read_table(spark, data_dir, "source_files")
-    )
-    store_sensor_hours(hours, path)
-    return spark.read.parquet(path).select("periodo", "identif", "fecha", "hora", "hora_label", "intensidad")
+    files = read_table(spark, data_dir, "source_files")
+    hours = traffic.sensor_hours_by_period(read_table(spark, data_dir, "traffic_readings"), files)
+    if store is None:
+        write_partitioned(hours, path, "periodo")
+    else:
+        replace_partitions(hours, path, "periodo", [r[0] for r in files.select("periodo").distinct().collect()])
+    return read_stored(hours, path).select("periodo", "identif", "fecha", "hora", "hora_label", "intensidad")
 
 
 def locate_traffic_hours(spark: SparkSession, data_dir: str) -> DataFrame:

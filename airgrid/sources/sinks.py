@@ -8,7 +8,10 @@ writes and leaves the others as stored.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airgrid.session import new_work_dir
@@ -31,6 +34,27 @@ def write_partitioned(df: DataFrame, path: str, *partition_cols: str, replace_al
     return path
 
 
+def replace_partitions(df: DataFrame, path: str, partition_col: str, values: list) -> str:
+    """Replace the stored partitions in ``values`` by the rows of ``df``; one without rows any more is emptied.
+
+    Partitions outside ``values`` that ``df`` has rows for are replaced as well; all others stay.
+    """
+    rows = materialize(df, "replacement")
+    write_partitioned(rows, path, partition_col)
+    filled = {r[0] for r in rows.select(partition_col).distinct().collect()}
+    gone = [v for v in values if v not in filled]
+    if gone:
+        stored = read_stored(df, path).where(F.col(partition_col).isin(gone))
+        for folder in stored.select(F.regexp_extract(F.input_file_name(), "(.*)/", 1)).distinct().collect():
+            rows.drop(partition_col).limit(0).write.mode("overwrite").parquet(unquote(folder[0]))
+    return path
+
+
+def read_stored(df: DataFrame, path: str) -> DataFrame:
+    """What is stored at ``path``, with the columns and types of ``df``; empty when nothing was written."""
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_json_lines(df: DataFrame, path: str, column: str) -> str:
     """Append the JSON text in ``column`` to a JSON-lines store, one object per line; stored lines stay."""
     df.select(column).write.mode("append").text(path)

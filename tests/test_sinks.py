@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airgrid.plans import air, features, traffic, training, weather
-from airgrid.sources.sinks import append_json_lines, export_csv
+from airgrid.sources.sinks import append_json_lines, export_csv, write_partitioned
 
 
 def test_traffic_rerun_replaces_only_its_periods(spark, small_dir, scratch_dir):
@@ -16,7 +16,7 @@ def test_traffic_rerun_replaces_only_its_periods(spark, small_dir, scratch_dir):
     # Rewrite one period with a subset; the other period must stay as stored.
     subset = spark.read.parquet(store).where(F.col("periodo") == "01-2013").limit(5).collect()
     spark.createDataFrame(subset).write.mode("overwrite").parquet(f"{scratch_dir}/subset")
-    traffic.store_sensor_hours(spark.read.parquet(f"{scratch_dir}/subset"), store)
+    write_partitioned(spark.read.parquet(f"{scratch_dir}/subset"), store, "periodo")
     after = {r.periodo: r["count"] for r in spark.read.parquet(store).groupBy("periodo").count().collect()}
     assert after["12-2012"] == counts["12-2012"] and after["01-2013"] == 5
 
