@@ -232,7 +232,7 @@ def test_page_text_without_its_surroundings(spark):
     body = "<h1>A title</h1><p>The first paragraph &amp; its words are long enough.<p>Another   one\nfollows here, also long.</p>"
     page = f"<html><body><nav><ul><li><a href=x>Home</a></li></ul></nav><script>'</p>'</script><article>{body}</article><footer>&copy; us</footer>"
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
-    model = html_text.train([f"{' '.join(WORDS[i:])}." for i in range(15)], pages=2000)
+    model = html_text.train([f"{t.capitalize()}." for t in made_texts(300)[:300]])
     got = {r["page_id"]: r["text"] for r in html_text.extract_text(pages, model).collect()}
     assert got == {1: "A title\nThe first paragraph & its words are long enough.\nAnother one follows here, also long.", 2: "", 3: ""}
 
