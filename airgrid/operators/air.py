@@ -11,10 +11,10 @@ groups are bounded by the hours of the study period, not by the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airgrid.functions.columns import hour_index, label_date, label_hour, month_start
+from airgrid.functions.columns import day_range_inclusive, hour_index, label_date, label_hour, month_start
 from airgrid.sources.air_lines import hourly_readings, is_short, loading_air_lines, parse_air_lines
 from airgrid.sources.schemas import AIR_HOURS, POLLUTANTS, VALID_FLAG
 
@@ -229,3 +229,66 @@ def pollutant_summary(days: DataFrame, codes: DataFrame) -> DataFrame:
     return per_code.join(catalogue, "pollutant", "left").select(
         "pollutant", "magnitud", "unidad", "lines", "stations", "days", "valid_share", "mean_valid"
     )
+
+
+# Upper limits of air quality classes 1 to 5 (good to very poor); class 6 lies above the last.
+INDEX_LIMITS: dict[str, tuple[float, ...]] = {
+    "no2": (40, 90, 120, 230, 340),
+    "o3": (50, 100, 130, 240, 380),
+    "pm25": (10, 20, 25, 50, 75),
+}
+
+
+def quality_index(
+    readings: DataFrame, stations: DataFrame, limits: dict[str, tuple[float, ...]] = INDEX_LIMITS, min_hours: int = 18
+) -> DataFrame:
+    """Air quality index per station hour, from valid readings only.
+
+    NO2 and ozone are graded by the hour's reading, PM2.5 by the mean of the
+    valid readings of the last 24 hours when there are ``min_hours`` of them.  A
+    value equal to a limit is in the lower class.  ``index`` is the highest
+    class and ``worst`` its pollutant (NO2, ozone, PM2.5 in this order on ties).
+    The window orders one row per hour of a station, whatever the readings.
+    """
+    value = F.when(F.col("flag") == VALID_FLAG, F.col("value"))
+    hours = readings.groupBy("station", "fecha", "hora").agg(
+        *[F.max(F.when(F.col("pollutant") == code, value)).alias(name) for code, name in POLLUTANTS.items() if name in limits]
+    )
+    day = Window.partitionBy("station").orderBy(hour_index("fecha", "hora")).rangeBetween(-23, 0)
+    hours = hours.withColumn("pm25", F.when(F.count("pm25").over(day) >= min_hours, F.avg("pm25").over(day)))
+
+    def grade(name: str) -> Column:
+        above = sum((F.col(name) > limit).cast("int") for limit in limits[name])
+        return (above + 1).alias(f"{name}_class")
+
+    graded = hours.select("station", "fecha", "hora", *[grade(name) for name in limits])
+    index = F.greatest(*[F.col(f"{name}_class") for name in limits])
+    worst = F.coalesce(*[F.when(F.col(f"{name}_class") == F.col("index"), F.lit(name)) for name in limits])
+    located = stations.select(F.col("identif").alias("station"), "distrito")
+    return (
+        graded.withColumn("index", index)
+        .where(F.col("index").isNotNull())
+        .join(located, "station", "left")
+        .select("station", "fecha", "hora", "distrito", *[f"{n}_class" for n in limits], "index", worst.alias("worst"))
+    )
+
+
+def delivery_gaps(days: DataFrame, first: str, last: str) -> DataFrame:
+    """Runs of hours from ``first`` to ``last`` for which a station delivered no line of a pollutant.
+
+    ``days`` are parsed day rows.  A line covers all hours of its day, so runs
+    are made of whole days; each group holds at most the days of the period.
+    Output: ``station, pollutant, start_fecha, start_hora, hours``.
+    """
+    start, end = F.lit(first).cast("date"), F.lit(last).cast("date")
+    delivered = F.collect_set(F.when(F.col("fecha").between(start, end), F.col("fecha")))
+    absent = F.array_sort(F.array_except(day_range_inclusive(start, end), delivered))
+    return (
+        days.where(F.col("pollutant").isin(list(POLLUTANTS)))
+        .groupBy("station", "pollutant")
+        .agg(absent.alias("absent"))
+        .select("station", "pollutant", F.posexplode("absent").alias("n", "fecha"))
+        .groupBy("station", "pollutant", F.date_sub("fecha", F.col("n")).alias("run"))
+        .agg(F.min("fecha").alias("start_fecha"), (F.count("*") * AIR_HOURS).alias("hours"))
+        .select("station", "pollutant", "start_fecha", F.lit(1).alias("start_hora"), "hours")
+    )

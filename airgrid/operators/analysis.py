@@ -8,10 +8,11 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgrid.functions.columns import month_start
+from airgrid.sources.schemas import POLLUTANTS
 
 
 def city_of(distrito: str = "distrito"):
@@ -142,3 +143,56 @@ def median_intensity_by_hour(hours: DataFrame, accuracy: int = 10000) -> DataFra
     return rows.groupBy("hora").agg(
         F.count("*").alias("n"), F.percentile_approx("intensidad", 0.5, accuracy).alias("median_intensidad")
     )
+
+
+def exposure_hours(pollution: DataFrame, limit: float = 200.0) -> DataFrame:
+    """Hours per district day whose peak NO2 exceeds ``limit`` while traffic is above the district's median.
+
+    ``pollution`` holds one row per district hour.  Output: ``distrito, fecha,
+    exposure_hours, peak_no2`` (greatest NO2 among those hours),
+    ``median_intensidad, rank``.  District days with equal counts share a rank.
+    The rank comes from a count of days per number of hours, a day having at
+    most 24, so the days themselves are never sorted in one task.
+    """
+    medians = pollution.groupBy("distrito").agg(F.median("intensidad").alias("median_intensidad"))
+    exposed = (F.col("max_no2") > limit) & (F.col("intensidad") > F.col("median_intensidad"))
+    days = (
+        pollution.join(medians, "distrito")
+        .groupBy("distrito", "fecha", "median_intensidad")
+        .agg(F.count(F.when(exposed, 1)).alias("exposure_hours"), F.max(F.when(exposed, F.col("max_no2"))).alias("peak_no2"))
+    )
+    above = Window.orderBy(F.desc("exposure_hours")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = days.groupBy("exposure_hours").agg(F.count("*").alias("days")).select(
+        "exposure_hours", (F.coalesce(F.sum("days").over(above), F.lit(0)) + 1).alias("rank")
+    )
+    return days.join(ranks, "exposure_hours").select(
+        "distrito", "fecha", "exposure_hours", "peak_no2", "median_intensidad", "rank"
+    )
+
+
+def masking_effect(zero: DataFrame, null: DataFrame) -> DataFrame:
+    """Pollutant means per district with invalid readings as 0 and as NULL.
+
+    Both are feature tables with the same keys.  Output: ``distrito, pollutant,
+    mean_zero, mean_null, shift`` (their difference) and ``hours_lost``, the
+    hours that have a mean only because of the zeros.
+    """
+    names = list(POLLUTANTS.values())
+    keys = ["fecha", "hora", "distrito"]
+    both = zero.select(*keys, *[F.col(f"avg_{n}").alias(f"zero_{n}") for n in names]).join(
+        null.select(*keys, *[F.col(f"avg_{n}").alias(f"null_{n}") for n in names]), keys
+    )
+
+    def effect(name: str) -> Column:
+        as_zero, as_null = F.col(f"zero_{name}"), F.col(f"null_{name}")
+        return F.struct(
+            F.lit(name).alias("pollutant"),
+            F.avg(as_zero).alias("mean_zero"),
+            F.avg(as_null).alias("mean_null"),
+            F.round(F.avg(as_null) - F.avg(as_zero), 6).alias("shift"),
+            F.count(F.when(as_zero.isNotNull() & as_null.isNull(), 1)).alias("hours_lost"),
+        )
+
+    return both.groupBy("distrito").agg(F.array(*[effect(n) for n in names]).alias("effects")).select(
+        "distrito", F.inline("effects")
+    )

@@ -122,3 +122,17 @@ def first_rows(features: DataFrame, n: int = 20) -> DataFrame:
 def complete_cases(features: DataFrame) -> DataFrame:
     """Rows whose NO2 and weather values are all present."""
     return features.dropna(subset=["avg_no2", "max_no2", "tmed", "prec", "tmax", "tmin", "velmedia"])
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Feature rows that differ between two versions of the table, two NULLs being equal.
+
+    Output: ``fecha, hora, distrito, change`` (``added``, ``removed`` or
+    ``changed``) and the new ``intensidad, max_no2, avg_no2``, NULL when removed.
+    """
+    row = F.struct(*[c for c in FEATURE_COLUMNS if c not in KEY])
+    both = before.select(*KEY, row.alias("old")).join(after.select(*KEY, row.alias("new")), KEY, "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *KEY, change.alias("change"), "new.intensidad", "new.max_no2", "new.avg_no2"
+    )

@@ -10,6 +10,8 @@ planner decides from its measured size whether to broadcast it.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +63,16 @@ def sensor_hours(readings: DataFrame) -> DataFrame:
     return _parsed_hours(_hour_text_sums(readings))
 
 
+def readings_between(readings: DataFrame, first: str, last: str) -> DataFrame:
+    """Readings whose time text starts with a day from ``first`` to ``last`` (``yyyy-MM-dd``, inclusive).
+
+    Such texts sort like their dates, so this is a plain range on the stored
+    column, which Parquet statistics can use to skip row groups.
+    """
+    after = (datetime.date.fromisoformat(last) + datetime.timedelta(days=1)).isoformat()
+    return readings.where((F.col("fecha") >= first) & (F.col("fecha") < after))
+
+
 def sensor_hours_by_period(readings: DataFrame, files: DataFrame) -> DataFrame:
     """Hourly sums per file period: ``periodo, identif, fecha, hora, hora_label, intensidad``.
 

@@ -10,7 +10,7 @@ from airgrid.operators import air, analysis, regression
 from airgrid.plans import stages
 from airgrid.session import new_work_dir
 from airgrid.sources import air_lines
-from airgrid.sources.schemas import AIR_FIRST_EXCLUDED_YEAR
+from airgrid.sources.schemas import AIR_LAST_EXCLUDED_YEAR
 from airgrid.sources.sinks import write_partitioned
 from airgrid.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def air_daily_max_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return air.daily_max_mean(stages.air_readings(spark, data_dir))
 
 
-def scan_source_manifest(spark: SparkSession, data_dir: str, first_excluded_year: int = AIR_FIRST_EXCLUDED_YEAR) -> DataFrame:
+def scan_source_manifest(spark: SparkSession, data_dir: str, last_excluded_year: int = AIR_LAST_EXCLUDED_YEAR) -> DataFrame:
     """Which delivered files load, their layout and their line counts."""
     files = read_table(spark, data_dir, "source_files")
     air_counts = read_table(spark, data_dir, "air_lines").groupBy("archivo").agg(F.count("*").alias("air_n"))
@@ -72,7 +72,7 @@ def scan_source_manifest(spark: SparkSession, data_dir: str, first_excluded_year
         .when(is_air & (F.col("separador") == ","), F.lit("csv"))
         .when(is_air, F.lit("fixed"))
     )
-    loads = F.when(is_air, F.coalesce(period_year("periodo") > first_excluded_year, F.lit(False))).otherwise(F.lit(True))
+    loads = F.when(is_air, F.coalesce(period_year("periodo") > last_excluded_year, F.lit(False))).otherwise(F.lit(True))
     lines = F.when(is_air, F.col("air_n")).when(F.col("tipo") == "trafico", F.col("traffic_n"))
     return (
         files.join(air_counts, "archivo", "left")
@@ -121,12 +121,17 @@ def approx_no2_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.no2_percentiles(stages.station_hours(spark, data_dir))
 
 
-def parsed_air_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loading line with its parsed header, for inspection."""
-    loading = air_lines.loading_air_lines(read_table(spark, data_dir, "air_lines"), read_table(spark, data_dir, "source_files"))
-    return air_lines.parse_air_lines(loading).drop("fields")
-
-
 def air_pollutant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pollutant code delivered in the loading air files: volume, coverage and validity, with its name and unit."""
     return air.pollutant_summary(stages.air_day_rows(spark, data_dir), read_table(spark, data_dir, "pollutant_codes"))
+
+
+def air_quality_index_hours(spark: SparkSession, data_dir: str, limits: dict[str, tuple[float, ...]] = air.INDEX_LIMITS) -> DataFrame:
+    """Hourly air quality index per station, with the pollutant that sets it."""
+    return air.quality_index(stages.air_readings(spark, data_dir), read_table(spark, data_dir, "air_stations"), limits)
+
+
+def station_hour_gaps(spark: SparkSession, data_dir: str, start: str = "2012-12-28", end: str = "2013-01-10") -> DataFrame:
+    """Hours without any delivered line per station and pollutant, as runs; files of every year count as delivered."""
+    lines, files = read_table(spark, data_dir, "air_lines"), read_table(spark, data_dir, "source_files")
+    return air.delivery_gaps(air_lines.day_rows(lines, files, last_excluded_year=None), start, end)

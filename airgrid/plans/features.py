@@ -7,11 +7,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.functions.columns import month_start
+from airgrid.functions.columns import month_start, reading_date
 from airgrid.operators import analysis, features
 from airgrid.plans import stages
 from airgrid.session import new_work_dir
-from airgrid.sources.sinks import replace_partitions, write_partitioned
+from airgrid.sources.sinks import materialize, replace_partitions, write_partitioned
+from airgrid.sources.tables import read_table
 
 FEATURE_COLUMNS = list(features.FEATURE_COLUMNS)
 
@@ -39,16 +40,30 @@ def district_hour_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_feature_table(spark: SparkSession, data_dir: str, store: str | None = None, align: str = "label") -> DataFrame:
+def build_feature_table(
+    spark: SparkSession, data_dir: str, store: str | None = None, align: str = "label", invalid: str = "zero"
+) -> DataFrame:
     """Run the whole chain from the raw tables and write the feature table as Parquet, overwriting.
 
-    Returns the table as stored.
+    ``invalid`` says whether air readings flagged invalid count as ``zero`` or
+    ``null``.  Returns the table as stored.
     """
     path = store or new_work_dir(spark, "features")
-    store_features(stages.feature_rows(spark, data_dir, align), path, replace_all=True)
+    store_features(stages.feature_rows(spark, data_dir, align, invalid), path, replace_all=True)
     return read_features(spark, path)
 
 
+def _in_months(rows: DataFrame, months: list[datetime.date]) -> DataFrame:
+    return rows.where(month_start("fecha").isin(months))
+
+
+def _months_from_inputs(spark: SparkSession, data_dir: str, months: list[datetime.date]) -> DataFrame:
+    """Feature rows of some months, computed from all inputs; other months' traffic is not read."""
+    after = (max(months) + datetime.timedelta(days=31)).replace(day=1)
+    days = (min(months).isoformat(), (after - datetime.timedelta(days=1)).isoformat())
+    return _in_months(stages.feature_rows(spark, data_dir, days=days), months)
+
+
 def replace_feature_period(
     spark: SparkSession, data_dir: str, month: str = "2013-01-01", store: str | None = None
 ) -> DataFrame:
@@ -63,24 +78,56 @@ def replace_feature_period(
     if path is None:
         path = new_work_dir(spark, "features")
         store_features(stages.feature_rows(spark, data_dir), path, replace_all=True)
-    first = F.lit(month).cast("date")
-    rows = stages.feature_rows(spark, data_dir).where(month_start("fecha") == first)
-    replace_partitions(rows.withColumn("month", month_start("fecha")), path, "month", [datetime.date.fromisoformat(month)])
-    return read_features(spark, path).where(month_start("fecha") == first)
+    months = [datetime.date.fromisoformat(month)]
+    rows = _months_from_inputs(spark, data_dir, months)
+    replace_partitions(rows.withColumn("month", month_start("fecha")), path, "month", months)
+    return _in_months(read_features(spark, path), months)
+
+
+def update_features_for_new_files(spark: SparkSession, data_dir: str, store: str, new_files: list[str]) -> DataFrame:
+    """Bring the stored feature table up to date after ``new_files`` arrived in the input tables.
+
+    The months that these files hold readings of, late readings of earlier
+    months included, are recomputed from all inputs and replaced.  Nothing is
+    added to stored values, so applying the same files again changes nothing,
+    and a rerun completes an update that stopped part way.  Returns the rows
+    that differ: ``fecha, hora, distrito, change`` (``added``, ``removed`` or
+    ``changed``) with the new ``intensidad, max_no2, avg_no2``.
+    """
+    delivered = F.col("archivo").isin(new_files)
+    readings = read_table(spark, data_dir, "traffic_readings").where(delivered)
+    days = stages.air_day_rows(spark, data_dir).where(delivered)
+    touched = readings.select(month_start(reading_date("fecha")).alias("month")).union(days.select(month_start("fecha")))
+    months = [r.month for r in touched.where("month IS NOT NULL").distinct().collect()]
+    stored = read_features(spark, store)
+    if not months:
+        return features.changed_rows(stored.limit(0), stored.limit(0))
+    after = materialize(_months_from_inputs(spark, data_dir, months), "updated_features")
+    changes = materialize(features.changed_rows(_in_months(stored, months), after), "feature_changes")
+    replace_partitions(after.withColumn("month", month_start("fecha")), store, "month", months)
+    return changes
+
+
+# Reports take ``table``, the path of a stored feature table; without one they compute the rows from the raw tables.
+
+
+def _feature_rows(spark: SparkSession, data_dir: str, table: str | None) -> DataFrame:
+    return read_features(spark, table) if table else stages.feature_rows(spark, data_dir)
 
 
 def feature_point_lookup(
-    spark: SparkSession, data_dir: str, fecha: str = "2013-01-07", distrito: int = 1, hora: int = 1
+    spark: SparkSession, data_dir: str, fecha: str = "2013-01-07", distrito: int = 1, hora: int = 1, table: str | None = None
 ) -> DataFrame:
-    return features.point_lookup(stages.feature_rows(spark, data_dir), fecha, distrito, hora)
+    rows = read_features(spark, table) if table else stages.feature_rows(spark, data_dir, days=(fecha, fecha))
+    return features.point_lookup(rows, fecha, distrito, hora)
 
 
-def first_district_hours(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    return features.first_rows(stages.feature_rows(spark, data_dir), n)
+def first_district_hours(spark: SparkSession, data_dir: str, n: int = 20, table: str | None = None) -> DataFrame:
+    return features.first_rows(_feature_rows(spark, data_dir, table), n)
 
 
-def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.complete_cases(stages.feature_rows(spark, data_dir))
+def complete_cases(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    return features.complete_cases(_feature_rows(spark, data_dir, table))
 
 
 def feature_coverage_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,29 +144,45 @@ def feature_coverage_by_district(spark: SparkSession, data_dir: str) -> DataFram
     return analysis.feature_coverage(traffic_hours, station_hours, rows)
 
 
-def monthly_district_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.monthly_district_report(stages.feature_rows(spark, data_dir))
+def monthly_district_report(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    return analysis.monthly_district_report(_feature_rows(spark, data_dir, table))
+
+
+def district_diurnal_no2_profile(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    return analysis.diurnal_profile(_feature_rows(spark, data_dir, table))
 
 
-def district_diurnal_no2_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.diurnal_profile(stages.feature_rows(spark, data_dir))
+def weekday_hour_no2_profile(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    return analysis.weekday_hour_profile(_feature_rows(spark, data_dir, table))
 
 
-def weekday_hour_no2_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.weekday_hour_profile(stages.feature_rows(spark, data_dir))
+def top_no2_district_hours(spark: SparkSession, data_dir: str, k: int = 10, table: str | None = None) -> DataFrame:
+    return analysis.top_no2_hours(_feature_rows(spark, data_dir, table), k)
 
 
-def top_no2_district_hours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return analysis.top_no2_hours(stages.feature_rows(spark, data_dir), k)
+def rainy_vs_dry_no2(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    return analysis.rainy_vs_dry(_feature_rows(spark, data_dir, table))
 
 
-def rainy_vs_dry_no2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.rainy_vs_dry(stages.feature_rows(spark, data_dir))
+def wind_class_no2(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    return analysis.wind_class_no2(_feature_rows(spark, data_dir, table))
 
 
-def wind_class_no2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.wind_class_no2(stages.feature_rows(spark, data_dir))
+def district_daily_no2_rank(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    return analysis.daily_no2_rank(_feature_rows(spark, data_dir, table))
 
 
-def district_daily_no2_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.daily_no2_rank(stages.feature_rows(spark, data_dir))
+def district_exposure_hours(spark: SparkSession, data_dir: str, limit: float = 200.0) -> DataFrame:
+    """District days ranked by the hours with NO2 above ``limit`` and more traffic than the district's median."""
+    return analysis.exposure_hours(district_hour_pollution(spark, data_dir), limit)
+
+
+def invalid_masking_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far invalid readings counted as zero pull down each district's pollutant means."""
+    traffic_hours = stages.traffic_district_hours(spark, data_dir)
+    weather_days = stages.weather_district_days(spark, data_dir)
+    zero, null = (
+        features.feature_table(traffic_hours, stages.air_district_hours(spark, data_dir, invalid), weather_days)
+        for invalid in ("zero", "null")
+    )
+    return analysis.masking_effect(zero, null)

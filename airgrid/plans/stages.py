@@ -8,38 +8,43 @@ and Catalyst prunes the columns each job does not use down to the scans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airgrid.operators import air, features, traffic, weather
 from airgrid.sources import air_lines
 from airgrid.sources.tables import read_table
 
+# First and last day of a date range, both included, as yyyy-MM-dd; None for all days.
+Days = tuple[str, str] | None
 
-def sensor_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.sensor_hours(read_table(spark, data_dir, "traffic_readings"))
 
+def sensor_hours(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
+    readings = read_table(spark, data_dir, "traffic_readings")
+    return traffic.sensor_hours(readings if days is None else traffic.readings_between(readings, *days))
 
-def located_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.locate(sensor_hours(spark, data_dir), read_table(spark, data_dir, "traffic_sensors"))
 
+def located_hours(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
+    return traffic.locate(sensor_hours(spark, data_dir, days), read_table(spark, data_dir, "traffic_sensors"))
 
-def traffic_district_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.district_hour(located_hours(spark, data_dir))
+
+def traffic_district_hours(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:
+    return traffic.district_hour(located_hours(spark, data_dir, days))
 
 
 def air_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return air_lines.day_rows(read_table(spark, data_dir, "air_lines"), read_table(spark, data_dir, "source_files"))
 
 
-def air_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return air_lines.hourly_readings(air_day_rows(spark, data_dir))
+def air_readings(spark: SparkSession, data_dir: str, invalid: str = "zero") -> DataFrame:
+    return air_lines.hourly_readings(air_day_rows(spark, data_dir), invalid=invalid)
 
 
-def station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return air.station_hours(air_readings(spark, data_dir), read_table(spark, data_dir, "air_stations"))
+def station_hours(spark: SparkSession, data_dir: str, invalid: str = "zero") -> DataFrame:
+    return air.station_hours(air_readings(spark, data_dir, invalid), read_table(spark, data_dir, "air_stations"))
 
 
-def air_district_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.district_hour_air(station_hours(spark, data_dir))
+def air_district_hours(spark: SparkSession, data_dir: str, invalid: str = "zero") -> DataFrame:
+    return features.district_hour_air(station_hours(spark, data_dir, invalid))
 
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +55,18 @@ def weather_district_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.district_days(daily_weather(spark, data_dir), read_table(spark, data_dir, "district_weather_station"))
 
 
-def feature_rows(spark: SparkSession, data_dir: str, align: str = "label") -> DataFrame:
-    """The feature table, computed from the raw tables (not stored)."""
-    return features.feature_table(
-        traffic_district_hours(spark, data_dir),
-        air_district_hours(spark, data_dir),
+def feature_rows(
+    spark: SparkSession, data_dir: str, align: str = "label", invalid: str = "zero", days: Days = None
+) -> DataFrame:
+    """The feature table, computed from the raw tables (not stored).
+
+    ``days`` (first and last day, inclusive) limits the table to those days; the
+    limit reaches the scan of the traffic readings, the largest feed.
+    """
+    rows = features.feature_table(
+        traffic_district_hours(spark, data_dir, days),
+        air_district_hours(spark, data_dir, invalid),
         weather_district_days(spark, data_dir),
         align=align,
     )
+    return rows if days is None else rows.where(F.col("fecha").between(*[F.lit(d).cast("date") for d in days]))

@@ -24,30 +24,31 @@ from airgrid.functions.columns import assemble_date, period_year
 from airgrid.operators.joins import broadcast_if_small
 from airgrid.sources.schemas import (
     AIR_CSV_FIELDS,
-    AIR_FIRST_EXCLUDED_YEAR,
     AIR_FIRST_VALUE_POSITION,
     AIR_FIXED_LINE_LENGTH,
     AIR_HEADER_WIDTHS,
     AIR_HOUR_STRIDE,
     AIR_HOURS,
+    AIR_LAST_EXCLUDED_YEAR,
     AIR_VALUE_WIDTH,
+    POLLUTANTS,
     VALID_FLAG,
 )
 
 HEADER_FIELDS = ("province", "municipality", "station_code", "pollutant_code", "technique", "period", "year", "month", "day")
 
 
-def loading_air_lines(lines: DataFrame, files: DataFrame, first_excluded_year: int = AIR_FIRST_EXCLUDED_YEAR) -> DataFrame:
-    """Lines of files whose period label ends in a year after ``first_excluded_year``.
+def loading_air_lines(lines: DataFrame, files: DataFrame, last_excluded_year: int | None = AIR_LAST_EXCLUDED_YEAR) -> DataFrame:
+    """Lines of files whose period label ends in a year after ``last_excluded_year`` (``None``: of all files).
 
     Adds ``is_csv`` from the file's separator.  Lines of files missing from the
     manifest have no period and do not load.  The manifest holds one row per
     delivered file; it is filtered, then broadcast when its size allows, since a
     shuffle on the file name would put each (possibly huge) file in one task.
     """
-    loading = files.where(period_year("periodo") > first_excluded_year).select(
-        "archivo", (F.col("separador") == ",").alias("is_csv")
-    )
+    if last_excluded_year is not None:
+        files = files.where(period_year("periodo") > last_excluded_year)
+    loading = files.select("archivo", (F.col("separador") == ",").alias("is_csv"))
     return lines.join(broadcast_if_small(loading), "archivo", "inner")
 
 
@@ -114,22 +115,27 @@ def is_short() -> Column:
     return F.col("n_fields") < limit
 
 
-def day_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
+def day_rows(lines: DataFrame, files: DataFrame, last_excluded_year: int | None = AIR_LAST_EXCLUDED_YEAR) -> DataFrame:
     """Parsed day rows of loading files, header lines and impossible dates dropped, all pollutants."""
-    parsed = parse_air_lines(loading_air_lines(lines, files))
+    parsed = parse_air_lines(loading_air_lines(lines, files, last_excluded_year))
     return parsed.where(~F.col("is_header") & F.col("fecha").isNotNull())
 
 
-def hourly_readings(days: DataFrame, pollutants: tuple[int, ...] | None = (8, 9, 12, 14)) -> DataFrame:
+def hourly_readings(
+    days: DataFrame, pollutants: tuple[int, ...] | None = tuple(POLLUTANTS), invalid: str = "zero"
+) -> DataFrame:
     """Day rows to one row per line and hour: ``station, pollutant, fecha, hora, value, flag``.
 
     Hour ``h`` takes field ``8 + 2h`` as its value and ``9 + 2h`` as its flag.
-    ``value`` is the trimmed field as a number (blank is NULL) and is set to 0
-    when the flag is present and not exactly ``V`` (an empty flag, from a short
-    fixed-width line, included); a missing CSV field gives NULL value and flag.
+    ``value`` is the trimmed field as a number (blank is NULL).  A reading is
+    invalid when its flag is present and not exactly ``V`` (an empty flag, from
+    a short fixed-width line, included): it counts as 0, or as NULL with
+    ``invalid="null"``.  A missing CSV field gives NULL value and flag.
     Repeated lines repeat rows.  ``pollutants`` keeps only those codes
     (``None`` keeps all).
     """
+    if invalid not in ("zero", "null"):
+        raise ValueError(f"invalid must be 'zero' or 'null', not {invalid!r}")
     if pollutants is not None:
         days = days.where(F.col("pollutant").isin(list(pollutants)))
     hours = days.select(
@@ -137,7 +143,7 @@ def hourly_readings(days: DataFrame, pollutants: tuple[int, ...] | None = (8, 9,
     )
     flag = F.try_element_at(F.col("fields"), F.col("hora") * 2 + 9)
     value = F.trim(F.try_element_at(F.col("fields"), F.col("hora") * 2 + 8)).try_cast("double")
-    masked = F.when(flag.isNotNull() & (flag != F.lit(VALID_FLAG)), F.lit(0.0)).otherwise(value)
+    masked = F.when(flag.isNotNull() & (flag != F.lit(VALID_FLAG)), F.lit(0.0 if invalid == "zero" else None)).otherwise(value)
     return hours.select(
         "station",
         F.col("pollutant").cast("int").alias("pollutant"),

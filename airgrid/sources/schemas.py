@@ -130,7 +130,7 @@ AIR_HOURS = 24
 # Flag of a valid air reading.
 VALID_FLAG = "V"
 # Air files of periods up to this year are not loaded.
-AIR_FIRST_EXCLUDED_YEAR = 2012
+AIR_LAST_EXCLUDED_YEAR = 2012
 
 # Spanish month abbreviations used in file period labels such as ``dic_2012``,
 # January to December.
