@@ -12,11 +12,12 @@ station's record through an equi-join with the district mapping.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from airgrid.functions.columns import (
+    date_of_text,
     day_range,
     day_range_inclusive,
     decimal_comma,
@@ -213,3 +214,20 @@ def missing_district_days(
         .join(latest_outcomes(responses), ["indicativo", "fecha"], "left")
         .select("distrito", "fecha", reason.alias("reason"))
     )
+
+
+def stored_days(records: DataFrame) -> DataFrame:
+    """Typed daily rows from stored weather records, without the repeats that appending left.
+
+    ``records`` holds the record fields as text.  Records without a station or
+    a real date are left out.  Output: ``indicativo, fecha``, the typed values,
+    ``copies`` and ``conflict``, true where a station day has several versions.
+    """
+    days = records.select("indicativo", date_of_text("fecha").alias("fecha"), *record_values(F.struct("*")))
+    versions = (
+        days.where(F.col("indicativo").isNotNull() & F.col("fecha").isNotNull())
+        .groupBy(*days.columns)
+        .agg(F.count("*").alias("copies"))
+    )
+    station_day = Window.partitionBy("indicativo", "fecha")
+    return versions.withColumn("conflict", F.count("*").over(station_day) > 1)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.functions.columns import period_year
 from airgrid.operators import air, analysis, regression
 from airgrid.plans import stages
 from airgrid.session import new_work_dir
@@ -72,13 +71,12 @@ def scan_source_manifest(spark: SparkSession, data_dir: str, last_excluded_year:
         .when(is_air & (F.col("separador") == ","), F.lit("csv"))
         .when(is_air, F.lit("fixed"))
     )
-    loads = F.when(is_air, F.coalesce(period_year("periodo") > last_excluded_year, F.lit(False))).otherwise(F.lit(True))
     lines = F.when(is_air, F.col("air_n")).when(F.col("tipo") == "trafico", F.col("traffic_n"))
     return (
         files.join(air_counts, "archivo", "left")
         .join(traffic_counts, "archivo", "left")
         .select(
-            "archivo", "tipo", "periodo", layout.alias("layout"), loads.alias("loads"),
+            "archivo", "tipo", "periodo", layout.alias("layout"), air_lines.file_loads(last_excluded_year).alias("loads"),
             F.coalesce(lines, F.lit(0)).cast("bigint").alias("lines"),
         )
     )

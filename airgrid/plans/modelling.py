@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.operators import features, regression
+from airgrid.operators import features, forecast, regression
 from airgrid.plans import stages
 from airgrid.plans.training import training_rows
 from airgrid.sources.sinks import materialize
@@ -177,3 +177,9 @@ def district_profile_clusters(spark: SparkSession, data_dir: str, k: int = 3, se
     return model.transform(vec).select(
         "distrito", F.col("cluster").cast("int").alias("cluster"), "peak_hour", "mean_no2", "hours", *shape_cols
     )
+
+
+def no2_next_day_forecast(spark: SparkSession, data_dir: str, after: str = "2013-01-07") -> DataFrame:
+    """Forecast each district's peak NO2 of the days after ``after``, each from the days before it."""
+    peaks = materialize(forecast.daily_peaks(stages.feature_rows(spark, data_dir)), "daily_peaks")
+    return forecast.next_day_peaks(peaks, after)

@@ -9,7 +9,7 @@ from airgrid.operators import weather
 from airgrid.plans import stages
 from airgrid.session import new_work_dir
 from airgrid.sources.sinks import append_json_lines, write_parquet
-from airgrid.sources.tables import read_table
+from airgrid.sources.tables import read_table, read_weather_json_lines
 
 DEFAULT_STATE = "VALMERA"
 DEFAULT_GRID_START, DEFAULT_GRID_END = "2012-12-28", "2013-01-11"
@@ -46,6 +46,11 @@ def append_weather_json_lines(spark: SparkSession, data_dir: str, store: str | N
     return rows
 
 
+def read_weather_store(spark: SparkSession, store: str) -> DataFrame:
+    """The JSON-lines store of daily weather as a typed daily table; an empty store gives an empty table."""
+    return weather.stored_days(read_weather_json_lines(spark, store))
+
+
 def weather_district_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.weather_district_days(spark, data_dir)
 

@@ -38,6 +38,13 @@ from airgrid.sources.schemas import (
 HEADER_FIELDS = ("province", "municipality", "station_code", "pollutant_code", "technique", "period", "year", "month", "day")
 
 
+def file_loads(last_excluded_year: int = AIR_LAST_EXCLUDED_YEAR) -> Column:
+    """Whether a file of the manifest loads: every traffic file, and air files of later periods."""
+    return F.when(F.col("tipo") == "aire", F.coalesce(period_year("periodo") > last_excluded_year, F.lit(False))).otherwise(
+        F.lit(True)
+    )
+
+
 def loading_air_lines(lines: DataFrame, files: DataFrame, last_excluded_year: int | None = AIR_LAST_EXCLUDED_YEAR) -> DataFrame:
     """Lines of files whose period label ends in a year after ``last_excluded_year`` (``None``: of all files).
 
@@ -80,12 +87,13 @@ def parse_air_lines(lines: DataFrame) -> DataFrame:
     - ``fields`` keeps the cut fields for ``hourly_readings``.
     """
     is_csv = F.col("is_csv")
+    # Exploding an array of one keeps the planner from repeating the cut for every field read below.
     cut = lines.select(
         "archivo",
         "num_linea",
         "linea",
         "is_csv",
-        F.when(is_csv, F.split(F.col("linea"), ",")).otherwise(_fixed_fields()).alias("fields"),
+        F.explode(F.array(F.when(is_csv, F.split(F.col("linea"), ",")).otherwise(_fixed_fields()))).alias("fields"),
     )
 
     def field(index: int) -> Column:

@@ -7,9 +7,8 @@ downstream works the same whichever form the data arrives in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import StringType, StructField, StructType
 
 from airgrid.sources.schemas import TABLES, TRAFFIC_READINGS, WEATHER_VALUE_FIELDS
@@ -42,6 +41,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.parquet(f"{parent}/{{{leaf}}}")
 
 
+def delivered_file() -> Column:
+    """Name of the delivered file a row was read from.
+
+    A delivery is a file, or a folder of part files named after it (also as
+    ``archivo=<name>``, as a partitioned write lays it out).
+    """
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:archivo=)?([^/]+?)(?:/part-[^/]*)?$", 1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def read_traffic_csv(spark: SparkSession, paths: list[str], sep: str = ";", header: bool = True) -> DataFrame:
     """Raw traffic CSV files to the ``traffic_readings`` table.
 
@@ -54,7 +63,7 @@ def read_traffic_csv(spark: SparkSession, paths: list[str], sep: str = ";", head
         .option("header", header)
         .option("mode", "PERMISSIVE")
         .csv(paths)
-        .withColumn("archivo", F.col("_metadata.file_name"))
+        .withColumn("archivo", delivered_file())
     )
 
 
@@ -69,7 +78,7 @@ def read_air_text(spark: SparkSession, paths: list[str]) -> DataFrame:
     ``num_linea`` is null here; parsing does not depend on it.
     """
     return spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("archivo"),
+        delivered_file().alias("archivo"),
         F.lit(None).cast("bigint").alias("num_linea"),
         F.col("value").alias("linea"),
     )
