@@ -130,7 +130,8 @@ def day_rows(lines: DataFrame, files: DataFrame, last_excluded_year: int | None
 
 
 def hourly_readings(
-    days: DataFrame, pollutants: tuple[int, ...] | None = tuple(POLLUTANTS), invalid: str = "zero"
+    days: DataFrame, pollutants: tuple[int, ...] | None = tuple(POLLUTANTS), invalid: str = "zero",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Day rows to one row per line and hour: ``station, pollutant, fecha, hora, value, flag``.
 
@@ -140,19 +141,20 @@ def hourly_readings(
     a short fixed-width line, included): it counts as 0, or as NULL with
     ``invalid="null"``.  A missing CSV field gives NULL value and flag.
     Repeated lines repeat rows.  ``pollutants`` keeps only those codes
-    (``None`` keeps all).
+    (``None`` keeps all); ``keep`` names further columns of the day rows to keep.
     """
     if invalid not in ("zero", "null"):
         raise ValueError(f"invalid must be 'zero' or 'null', not {invalid!r}")
     if pollutants is not None:
         days = days.where(F.col("pollutant").isin(list(pollutants)))
     hours = days.select(
-        "station", "pollutant", "fecha", "fields", F.explode(F.sequence(F.lit(1), F.lit(AIR_HOURS))).alias("hora")
+        *keep, "station", "pollutant", "fecha", "fields", F.explode(F.sequence(F.lit(1), F.lit(AIR_HOURS))).alias("hora")
     )
     flag = F.try_element_at(F.col("fields"), F.col("hora") * 2 + 9)
     value = F.trim(F.try_element_at(F.col("fields"), F.col("hora") * 2 + 8)).try_cast("double")
     masked = F.when(flag.isNotNull() & (flag != F.lit(VALID_FLAG)), F.lit(0.0 if invalid == "zero" else None)).otherwise(value)
     return hours.select(
+        *keep,
         "station",
         F.col("pollutant").cast("int").alias("pollutant"),
         "fecha",

@@ -3,9 +3,9 @@
 Each micro-batch of updated rows is written to its own partition
 ``batch_id=<n>`` with dynamic partition overwrite.  If a query stops part way
 and restarts from its checkpoint, the replayed batch overwrites its own
-partition, so no row is lost or counted twice.  The current table is the
-latest version of each key: a ``max_by`` aggregation over the batch number,
-which combines partially before the shuffle.  ``compact`` rewrites the
+partition, so no row is lost or counted twice.  The current table holds
+the latest version of each key (``max_by`` over the batch number) or, for a
+table of partial sums, their total; both combine partially before the shuffle.  ``compact`` rewrites the
 current table as a new base so the change log stays short.
 """
 
@@ -21,11 +21,18 @@ BATCH = "batch_id"
 
 
 class ChangelogTable:
-    """Keyed upsert table on shared storage, fed by ``foreachBatch``."""
+    """Keyed upsert table on shared storage, fed by ``foreachBatch``.
 
-    def __init__(self, path: str, key: list[str]):
+    ``schema`` declares its columns, so that a table without rows can be read.
+    With ``summed`` the rows of a key in different batches add up instead of
+    replacing each other.
+    """
+
+    def __init__(self, path: str, key: list[str], schema: str, summed: bool = False):
         self.path = path.rstrip("/")
         self.key = list(key)
+        self.schema = schema
+        self.summed = summed
 
     @property
     def log_path(self) -> str:
@@ -47,6 +54,15 @@ class ChangelogTable:
     def snapshot_path(self) -> str:
         return f"{self.path}/snapshot"
 
+    def _log(self, spark: SparkSession) -> DataFrame:
+        schema = f"{self.schema}, {BATCH} bigint"
+        try:
+            return spark.read.schema(schema).parquet(self.log_path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)  # no batch has run yet
+
     def _last_snapshot(self, spark: SparkSession) -> int | None:
         try:
             snapshots = spark.read.parquet(self.snapshot_path)
@@ -55,8 +71,8 @@ class ChangelogTable:
         return snapshots.agg(F.max("upto")).first()[0]
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The latest row of every key."""
-        log = spark.read.parquet(self.log_path)
+        """The current row of every key."""
+        log = self._log(spark)
         values = [c for c in log.columns if c not in self.key and c != BATCH]
         upto = self._last_snapshot(spark)
         if upto is not None:
@@ -66,12 +82,14 @@ class ChangelogTable:
                 .select(*self.key, *values, F.col("upto").cast("bigint").alias(BATCH))
             )
             log = base.unionByName(log.where(F.col(BATCH) > upto).select(*self.key, *values, BATCH))
+        if self.summed:
+            return log.groupBy(*self.key).agg(*[F.sum(c).alias(c) for c in values])
         latest = log.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
         return latest.select(*self.key, *[F.col(f"v.{c}").alias(c) for c in values])
 
     def compact(self, spark: SparkSession) -> int | None:
         """Snapshot the current table at the last written batch; returns that batch id."""
-        last = spark.read.parquet(self.log_path).agg(F.max(BATCH)).first()[0]
+        last = self._log(spark).agg(F.max(BATCH)).first()[0]
         if last is None:
             return None
         snapshot = self.current(spark).withColumn("upto", F.lit(last).cast("bigint"))

@@ -1,10 +1,11 @@
 """Incremental versions of the hourly aggregates, as Structured Streaming queries.
 
-Each stream reads the files that land in an input table's location, keeps its
-running aggregate in Spark's checkpointed state store (no watermark, so a
-reading that arrives late, in any order, still counts), and upserts the
-updated keys of every micro-batch into a ``ChangelogTable``.  Restarting a
-query from its checkpoint neither loses nor double counts rows.
+Each stream reads the files that land in an input table's location and writes
+what every micro-batch adds or updates to a ``ChangelogTable``.  There is no
+watermark, so a reading that arrives late, in any order, still counts.  Traffic
+sums are kept as partial sums per batch and need no state; the other streams
+keep their running aggregate in Spark's checkpointed state store.  Restarting
+a query from its checkpoint neither loses nor double counts rows.
 
 The jobs run with ``availableNow``: they process every file present, then
 stop, which suits scheduled runs; ``start_*`` functions return the running
@@ -13,23 +14,30 @@ query for continuous use.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airgrid.operators import traffic, weather
+from airgrid.operators.joins import broadcast_if_small
 from airgrid.session import new_work_dir
 from airgrid.sources import air_lines
 from airgrid.sources.tables import read_table, stream_table
 from airgrid.streaming.changelog import ChangelogTable
 
 TRAFFIC_KEY = ["identif", "fecha", "hora"]
-STATION_HOUR_KEY = ["station", "fecha", "hora"]
+STATION_HOUR_KEY = ["archivo", "station", "fecha", "hora"]
 WEATHER_KEY = ["indicativo", "fecha"]
 
 
-def _start(agg: DataFrame, table: ChangelogTable, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.writer())
+def _start(
+    rows: DataFrame, table: ChangelogTable, checkpoint: str, available_now: bool,
+    per_batch: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    stream = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = stream.foreachBatch(table.writer(per_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -42,7 +50,9 @@ def _run(query: StreamingQuery) -> None:
 
 
 def traffic_hourly_table(store: str) -> ChangelogTable:
-    return ChangelogTable(f"{store}/table", TRAFFIC_KEY)
+    return ChangelogTable(
+        f"{store}/table", TRAFFIC_KEY, "identif string, fecha date, hora int, intensidad double", summed=True
+    )
 
 
 def start_traffic_hourly(
@@ -50,7 +60,7 @@ def start_traffic_hourly(
 ) -> StreamingQuery:
     """Per-sensor hourly intensity sums, kept current as traffic files arrive."""
     readings = stream_table(spark, data_dir, "traffic_readings", max_files_per_trigger)
-    return _start(traffic.sensor_hours(readings), traffic_hourly_table(store), f"{store}/checkpoint", available_now)
+    return _start(readings, traffic_hourly_table(store), f"{store}/checkpoint", available_now, traffic.sensor_hours)
 
 
 def stream_traffic_hourly(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -64,33 +74,44 @@ def stream_traffic_hourly(spark: SparkSession, data_dir: str, store: str | None
 
 
 def station_no2_table(store: str) -> ChangelogTable:
-    return ChangelogTable(f"{store}/table", STATION_HOUR_KEY)
+    return ChangelogTable(f"{store}/table", STATION_HOUR_KEY, "archivo string, station string, fecha date, hora int, no2 double")
 
 
 def start_station_no2(
     spark: SparkSession, data_dir: str, store: str, available_now: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Largest NO2 per station hour, kept current as air-quality lines arrive.
+    """Largest NO2 per file and station hour, kept current as air-quality lines arrive.
 
-    The manifest and the station list are static tables joined to the stream.
+    The stream needs neither the manifest nor the station list: a comma tells
+    the layout of a line, and ``located_no2`` decides on reading which files
+    load.  Lines that arrive before their manifest row are thus never lost.
     Station hours of the other three pollutants are kept too (with a NULL NO2),
     so the district hours present match the batch alignment.
     """
     lines = stream_table(spark, data_dir, "air_lines", max_files_per_trigger)
-    days = air_lines.parse_air_lines(air_lines.loading_air_lines(lines, read_table(spark, data_dir, "source_files")))
+    days = air_lines.parse_air_lines(lines.withColumn("is_csv", F.col("linea").contains(",")))
     days = days.where(~F.col("is_header") & F.col("fecha").isNotNull())
-    readings = air_lines.hourly_readings(days)
-    stations = read_table(spark, data_dir, "air_stations").where(F.col("distrito").isNotNull()).select(
-        F.col("identif").alias("station"), "distrito"
-    )
     agg = (
-        readings.join(stations, "station", "inner")
-        .groupBy("station", "fecha", "hora", "distrito")
+        air_lines.hourly_readings(days, keep=("archivo",))
+        .groupBy(*STATION_HOUR_KEY)
         .agg(F.max(F.when(F.col("pollutant") == 8, F.col("value"))).alias("no2"))
     )
     return _start(agg, station_no2_table(store), f"{store}/checkpoint", available_now)
 
 
+def located_no2(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    """Largest NO2 per station hour over the files that load by now, with the station's district."""
+    files = read_table(spark, data_dir, "source_files").where(air_lines.file_loads()).select("archivo")
+    stations = read_table(spark, data_dir, "air_stations").where(F.col("distrito").isNotNull())
+    return (
+        station_no2_table(store).current(spark)
+        .join(broadcast_if_small(files), "archivo")
+        .groupBy("station", "fecha", "hora")
+        .agg(F.max("no2").alias("no2"))
+        .join(stations.select(F.col("identif").alias("station"), "distrito"), "station")
+    )
+
+
 def district_no2(station_hours: DataFrame) -> DataFrame:
     """District-hour peak and mean NO2 from station-hour values."""
     return station_hours.groupBy("fecha", "hora", "distrito").agg(
@@ -102,14 +123,15 @@ def stream_district_hour_pollution(spark: SparkSession, data_dir: str, store: st
     """Run the air stream over the lines present and return district-hour peak and mean NO2."""
     root = store or new_work_dir(spark, "stream_district_hour_pollution")
     _run(start_station_no2(spark, data_dir, root))
-    return district_no2(station_no2_table(root).current(spark))
+    return district_no2(located_no2(spark, data_dir, root))
 
 
 # ---------------------------------------------------------------- weather
 
 
 def weather_latest_table(store: str) -> ChangelogTable:
-    return ChangelogTable(f"{store}/table", WEATHER_KEY)
+    values = "tmax: double, tmed: double, tmin: double, velmedia: double, prec: double, altitud: int"
+    return ChangelogTable(f"{store}/table", WEATHER_KEY, f"indicativo string, fecha date, outcome string, v struct<{values}>")
 
 
 def start_weather_latest(
