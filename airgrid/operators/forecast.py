@@ -18,7 +18,7 @@ def next_day_peaks(peaks: DataFrame, after: str, weights: tuple[float, ...] = WE
     """Forecast the peak of every district day after ``after`` whose previous day has a peak too.
 
     The forecast lies between the last day's peak and the median of all earlier
-    peaks of the district.  How near to which is learned anew for every day: the
+    peaks of the district (the lower one of two).  How near to which is learned anew for every day: the
     weight with the least absolute error over all districts and earlier days is
     used, so nothing of the forecast day or later takes part.  Medians and
     absolute errors keep single faulty readings from steering the forecast.
@@ -28,7 +28,7 @@ def next_day_peaks(peaks: DataFrame, after: str, weights: tuple[float, ...] = WE
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
     days = peaks.select(
         "distrito", "fecha", "actual", F.lag("actual").over(series).alias("previous"),
-        F.lag("fecha").over(series).alias("previous_day"), F.percentile("actual", F.lit(0.5)).over(earlier).alias("usual"),
+        F.lag("fecha").over(series).alias("previous_day"), F.percentile_approx("actual", 0.5).over(earlier).alias("usual"),
     ).where(F.col("previous_day") == F.date_sub("fecha", 1))
     tried = days.withColumn("weight", F.explode(F.array(*[F.lit(w) for w in weights]))).withColumn(
         "predicted", F.col("weight") * F.col("previous") + (1 - F.col("weight")) * F.col("usual")
