@@ -125,9 +125,20 @@ def deduplicate(docs: DataFrame, incoming: Column, key: str = "doc_id", text: st
 
 
 def drop_copies(docs: DataFrame, incoming: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts; rows without a key stay."""
-    copies = materialize(deduplicate(docs, incoming, key, text).filter("not kept").select(key), "exact-copies")
-    return docs.join(broadcast_if_small(copies), key, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of equal texts; rows without a key stay.
+
+    Where several rows have the same key, each text of theirs is judged apart.
+    """
+    marked = materialize(deduplicate(docs, incoming, key, text).filter(F.col(key).isNotNull()).select(key, "kept", "text_sha256"), "exact-marks")
+    repeated = materialize(marked.groupBy(key).count().filter("count > 1").select(key), "repeated-keys")
+    copies = marked.filter("not kept").select(key).union(repeated)
+    single = docs.join(broadcast_if_small(copies), key, "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return single
+    kept = marked.filter("kept").join(broadcast_if_small(repeated), key, "left_semi").select(F.col(key).alias("__key"), F.unhex("text_sha256").alias("__kept")).distinct()
+    again = docs.join(broadcast_if_small(repeated), key, "left_semi").withColumn("__digest", digest(F.col(text)))
+    again = again.join(kept, (F.col(key) == F.col("__key")) & (F.col("__digest") == F.col("__kept"))).dropDuplicates([key, "__digest"])
+    return single.unionByName(again.select(*docs.columns))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -375,8 +375,12 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
 
 
 def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each group of linked ones, that with the smallest key; rows without a key stay."""
-    copies = materialize(link_similar(docs, key, text, **options).filter(F.col("component_id") != F.col(key)).select(key), "near-copies")
+    """``docs`` with one document of each group of linked ones, that with the smallest key; rows without a key stay.
+
+    Rows that share a key go together, and only when all of them have a smaller key in their group.
+    """
+    linked = link_similar(docs, key, text, **options).filter(F.col(key).isNotNull())
+    copies = materialize(linked.groupBy(key).agg(F.every(F.col("component_id") != F.col(key)).alias("copy")).filter("copy").select(key), "near-copies")
     return docs.join(broadcast_if_small(copies), key, "left_anti").select(*docs.columns)
 
 

@@ -247,7 +247,10 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tu
 
 def drop_rejected(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """``docs`` without the rows whose text is in none of the languages that their labels teach."""
-    return identify(docs, fit_languages(docs, text, lang), text, keep=tuple(docs.columns)).filter("not rejected").select(*docs.columns)
+    # Numbered columns, so that none shares a name with the results.
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    found = identify(docs.toDF(*names), fit_languages(docs, text, lang), names[docs.columns.index(text)], keep=tuple(names))
+    return found.filter("not rejected").select(*names).toDF(*docs.columns)
 
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:

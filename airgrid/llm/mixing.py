@@ -161,7 +161,10 @@ def draw_documents(
     margins = margins or default_margins(text)
     rows = materialize(docs.select(*_categories(margins), _n_tokens(F.col(text))), "mixing-rows")
     mix = fit_mix(rows, margins, **fit)
-    return _drawn(docs.select("*", *_keys(key, text), *_categories(margins)), mix, seed).filter("drawn").select(*docs.columns)
+    # Numbered columns, so that none shares a name with the weights.
+    own = [F.col(c).alias(f"c{i}") for i, c in enumerate(docs.columns)]
+    drawn = _drawn(docs.select(*own, *_keys(key, text), *_categories(margins)), mix, seed).filter("drawn")
+    return drawn.select(*[f"c{i}" for i in range(len(own))]).toDF(*docs.columns)
 
 
 def calibrate(cells: np.ndarray, weights: np.ndarray, budget: float | None) -> float:

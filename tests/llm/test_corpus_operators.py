@@ -192,6 +192,25 @@ def test_mixing_draws_the_marked_documents(docs):
     assert mixing.weigh_documents(docs.limit(0)).count() == 0
 
 
+def test_filters_keep_columns_named_like_their_results(spark):
+    """Extra columns have the names that the operators use, and some rows repeat their key."""
+    names = "rejected score c0 m0 weight probability drawn keep_id kept text_sha256 component_id digest key items spans n_hit".split()
+    texts = made_texts()
+    rows = [(i, t, "en", "s", *names) for i, t in enumerate(texts)] + [(0, texts[0], "en", "s", *names), (1, "alone under a used key", "en", "s", *names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    benchmark = spark.createDataFrame([(1, texts[3])], "item_id long, text string")
+    unique = exact_dedup.drop_copies(docs, F.col("doc_id") % 2 == 0)
+    left = [
+        language.drop_rejected(docs), unique, jaccard_join.drop_similar(docs), decontamination.remove_contaminated(docs, benchmark),
+        decontamination.remove_contaminated(docs, benchmark, remove="spans"), mixing.draw_documents(docs),
+    ]
+    for kept in left:
+        found = kept.collect()
+        assert kept.columns == docs.columns and found and all(r[4:] == tuple(names) for r in found)
+    plain = [re.sub("[ \t-\r]+", " ", r["text"] or "") for r in unique.collect()]
+    assert len(plain) == len({*plain}) == len({re.sub("[ \t-\r]+", " ", r[1] or "") for r in rows})
+
+
 def test_licence_notices_and_expressions(spark):
     """The notices are made up."""
     texts = ["Released under the MIT-License. mit license", "// SPDX-License-Identifier: (MIT OR GPL-2.0-only) AND Apache-2.0\nx", "SPDX-License-Identifier: MIT OR", None, ""]
