@@ -24,6 +24,8 @@ TOPICS = {
     "table": r" \| \S+ \| ",
 }
 OTHER = "other"
+# The share of all tokens that a training mix draws.
+TOKEN_BUDGET = 0.9
 
 
 def topic_of(text: Column, topics: dict[str, str] | None = None) -> Column:
@@ -92,8 +94,9 @@ def fit_mix(
     ``targets`` gives shares per margin and category; a margin without any gets
     the flattened shares of the corpus.  Only the ``categories`` largest categories
     of a margin are told apart, the rest share the category "other", so the table
-    of cells stays small.  ``budget`` is the share of all tokens to draw, by
-    default as many as keep every probability at 1 at most.
+    of cells stays small.  ``budget`` is the share of all tokens to draw;
+    cells that are too rare for it are kept whole.  Without a budget the shares
+    are met exactly, so the rarest cell decides how much is drawn.
     """
     levels, names = [], [f"m{i}" for i in range(len(margins))]
     for name in names:
@@ -142,7 +145,8 @@ def weigh_documents(
 ) -> DataFrame:
     """One row per document: key, the margins, n_tokens, weight, probability and drawn.
 
-    The tokens of the drawn documents meet the target shares on average.  Nulls
+    The tokens of the drawn documents meet the target shares on average, as far
+    as the budget leaves cells that can still grow.  Nulls
     are a category of their own, "none"; a document without words has no tokens
     but the weight of its cell.  The draw depends on key and text alone, so
     repeated rows are drawn together and a rerun draws the same documents.
@@ -183,4 +187,4 @@ def calibrate(cells: np.ndarray, weights: np.ndarray, budget: float | None) -> f
 
 def mixing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling weight and draw of every document, for flattened shares of source, language and topic."""
-    return weigh_documents(read_table(spark, data_dir, "documents"))
+    return weigh_documents(read_table(spark, data_dir, "documents"), budget=TOKEN_BUDGET)

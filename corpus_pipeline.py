@@ -35,8 +35,8 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics get their target shares of the tokens."""
-    return mixing.draw_documents(docs)
+    """Thin out sources, languages and topics that have more than their target share of the token budget."""
+    return mixing.draw_documents(docs, budget=mixing.TOKEN_BUDGET)
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from airgrid.llm import decontamination, exact_dedup, html_text, jaccard_join, language, language_model, licenses, mixing, quality, token_counts
 from airgrid.llm.components import connected_components
 from airgrid.llm.fuse_filter import FuseFilter
@@ -192,6 +193,17 @@ def test_mixing_draws_the_marked_documents(docs):
     assert mixing.weigh_documents(docs.limit(0)).count() == 0
 
 
+def test_a_rare_cell_does_not_shrink_the_mix(spark, scratch_dir):
+    rows = [(i, "word " * 50, "en" if i % 3 else "de", "s" if i % 2 else "t") for i in range(900)] + [(900, "word", "xx", "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    total, drawn, rare = mixing.mixing_weights(spark, scratch_dir).agg(
+        F.sum("n_tokens"), F.sum(F.col("n_tokens") * F.col("probability")), F.max(F.when(F.col("source") == "rare", F.col("probability")))
+    ).first()
+    assert drawn / total == pytest.approx(mixing.TOKEN_BUDGET) and rare == 1
+    assert corpus_pipeline.mix_sources(spark, docs, scratch_dir).count() > 0.85 * len(rows)
+
+
 def test_filters_keep_columns_named_like_their_results(spark):
     """Extra columns have the names that the operators use, and some rows repeat their key."""
     names = "rejected score c0 m0 weight probability drawn keep_id kept text_sha256 component_id digest key items spans n_hit".split()
