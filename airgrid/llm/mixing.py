@@ -7,13 +7,13 @@ then sampled with probabilities in proportion to their cell's weight.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.llm.texts import read_table
+from airgrid.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from airgrid.sources.sinks import materialize
 
 # What a text is about, by the first pattern that it matches.
@@ -23,7 +23,8 @@ TOPICS = {
     "code": r"\w = \"|[{};]\s*\n",
     "table": r" \| \S+ \| ",
 }
-OTHER = "other"
+# Cells that are raked in one process; more are raked as tables.
+CELLS_AT_ONCE = 1_000_000
 # The share of all tokens that a training mix draws.
 TOKEN_BUDGET = 0.9
 
@@ -35,46 +36,73 @@ def topic_of(text: Column, topics: dict[str, str] | None = None) -> Column:
     return F.coalesce(found, F.lit("general"))
 
 
-def flattened(shares: np.ndarray, power: float = 0.85) -> np.ndarray:
-    """Target shares that lift small categories: the given shares to a power below 1, scaled to sum to 1."""
-    raised = np.where(shares > 0, shares, 0) ** power
-    return raised / raised.sum() if raised.sum() else raised
-
+def rake(
+    cells: np.ndarray, targets: list[np.ndarray], places: np.ndarray | None = None, rounds: int = 200, tolerance: float = 1e-9
+) -> np.ndarray:
+    """Scale token counts until every marginal has its target share; returns the weight of each cell.
 
-def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = 200, tolerance: float = 1e-9) -> np.ndarray:
-    """Scale a table of token counts until every marginal has its target share; returns the weight of each cell.
-
-    Categories without tokens keep weight 1 and their target is spread over the others.
+    ``places`` holds, per margin, the category of each cell; without it ``cells``
+    is a full table with one axis per margin.  Categories without tokens keep
+    weight 1 and their target is spread over the others.
     """
     weights = np.ones_like(cells, dtype=np.float64)
     total = cells.sum()
     if not total:
         return weights
-    axes = range(cells.ndim)
+    places = np.indices(cells.shape) if places is None else places
     wanted = []
-    for axis, target in zip(axes, targets):
-        present = cells.sum(axis=tuple(a for a in axes if a != axis)) > 0
+    for place, target in zip(places, targets):
+        present = np.bincount(place.ravel(), cells.ravel(), len(target)) > 0
         share = np.where(present, target, 0)
         wanted.append(share / share.sum() if share.sum() else present / present.sum())
     for _ in range(rounds):
         change = 0.0
-        for axis, share in zip(axes, wanted):
-            marginal = (cells * weights).sum(axis=tuple(a for a in axes if a != axis)) / total
+        for place, share in zip(places, wanted):
+            marginal = np.bincount(place.ravel(), (cells * weights).ravel(), len(share)) / total
             factor = np.divide(share, marginal, out=np.ones_like(share), where=marginal > 0)
             change = max(change, np.abs(factor - 1).max())
-            weights *= factor.reshape([-1 if a == axis else 1 for a in axes])
+            weights *= factor[place]
         if change < tolerance:
             break
     return weights
 
 
-@dataclass
-class Mix:
-    """Weights and probabilities per cell, and the categories that each margin tells apart."""
+def _rake_tables(cells: DataFrame, shares: list[DataFrame], total: int, rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
+    """``cells`` (m0, m1, ..., n) with their weight, as ``rake`` gives it, by one grouped sum and join per margin and round."""
+    names = [c for c in cells.columns if c != "n"]
+    few = [share.count() <= DEFAULT_BROADCAST_ROWS for share in shares]
+    rated = cells.withColumn("weight", F.lit(1.0))
+    for _ in range(rounds if total else 0):
+        change = 0.0
+        for name, share, small in zip(names, shares, few):
+            marginal = rated.groupBy(name).agg((F.sum(F.col("n") * F.col("weight")) / total).alias("marginal"))
+            factor = F.when(F.col("marginal") > 0, F.col("share") / F.col("marginal")).otherwise(1.0).alias("factor")
+            factors = materialize(marginal.join(share, name).select(name, factor), "mixing-factors")
+            change = max(change, factors.agg(F.max(F.abs(F.col("factor") - 1))).first()[0])
+            rated = rated.join(F.broadcast(factors) if small else factors, name)
+            rated = rated.select(*names, "n", (F.col("weight") * F.col("factor")).alias("weight"))
+        rated = materialize(rated, "mixing-rounds")
+        if change < tolerance:
+            break
+    return rated
+
+
+def _target_shares(cells: DataFrame, name: str, given: dict[str, float] | None, power: float = 0.85) -> DataFrame:
+    """Rows (``name``, share) for every category of a margin.
 
-    margins: dict[str, Column]
-    levels: list[list[str]]
-    cells: DataFrame
+    Without given shares, those of the corpus to a power below 1, which lifts
+    small categories.  Shares sum to 1 over the categories that have tokens.
+    """
+    own = cells.groupBy(name).agg(F.sum("n").cast("double").alias("own"))
+    if given:
+        wanted = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in given.items()], f"{name} string, wanted double")
+        own = own.join(F.broadcast(wanted), name, "left").withColumn("wanted", F.when(F.col("own") > 0, F.coalesce("wanted", F.lit(0.0))).otherwise(0.0))
+    else:
+        own = own.withColumn("wanted", F.pow("own", F.lit(power)))
+    own = materialize(own, "mixing-targets")
+    whole, present = own.agg(F.sum("wanted"), F.count_if(F.col("own") > 0)).first()
+    even = F.when(F.col("own") > 0, 1.0 / max(present, 1)).otherwise(0.0)
+    return own.select(name, (F.col("wanted") / whole if whole else even).alias("share"))
 
 
 def _categories(margins: dict[str, Column]) -> list[Column]:
@@ -86,49 +114,37 @@ def _n_tokens(text: Column) -> Column:
 
 
 def fit_mix(
-    rows: DataFrame, margins: dict[str, Column], targets: dict[str, dict[str, float]] | None = None, budget: float | None = None,
-    categories: int = 100,
-) -> Mix:
-    """Rake the token counts of ``rows`` (m0, m1, ..., n_tokens) to the targets.
-
-    ``targets`` gives shares per margin and category; a margin without any gets
-    the flattened shares of the corpus.  Only the ``categories`` largest categories
-    of a margin are told apart, the rest share the category "other", so the table
-    of cells stays small.  ``budget`` is the share of all tokens to draw;
+    rows: DataFrame, margins: dict[str, Column], targets: dict[str, dict[str, float]] | None = None, budget: float | None = None
+) -> DataFrame:
+    """Rake the token counts of ``rows`` (m0, m1, ..., n_tokens) to the targets: m0, m1, ..., weight, probability per cell.
+
+    ``targets`` gives shares per margin and category, and categories that it
+    leaves out get none; a margin without any gets the flattened shares of the
+    corpus.  ``budget`` is the share of all tokens to draw;
     cells that are too rare for it are kept whole.  Without a budget the shares
     are met exactly, so the rarest cell decides how much is drawn.
     """
-    levels, names = [], [f"m{i}" for i in range(len(margins))]
-    for name in names:
-        top = rows.groupBy(name).agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), name).limit(categories).collect()
-        levels.append(sorted({r[0] for r in top} | {OTHER}))
-        rows = rows.withColumn(name, F.when(F.col(name).isin(levels[-1]), F.col(name)).otherwise(OTHER))
-    # No more rows than cells that occur, and at most (categories + 1) to the number of margins.
-    sums = rows.groupBy(*names).agg(F.sum("n_tokens").alias("n")).collect()
-    cells = np.zeros([len(x) for x in levels])
-    places = [tuple(level.index(r[name]) for level, name in zip(levels, names)) for r in sums]
-    for place, r in zip(places, sums):
-        cells[place] = r["n"]
-    wanted = []
-    for i, name in enumerate(margins):
-        given = (targets or {}).get(name)
-        own = cells.sum(axis=tuple(a for a in range(cells.ndim) if a != i))
-        wanted.append(np.array([given.get(x, 0.0) for x in levels[i]]) if given else flattened(own / max(own.sum(), 1)))
-    weights = rake(cells, wanted)
-    scale = calibrate(cells, weights, budget)
-    table = [(*(r[name] for name in names), float(weights[p]), float(min(1.0, scale * weights[p]))) for p, r in zip(places, sums)]
-    schema = ", ".join([*(f"{name} string" for name in names), "weight double", "probability double"])
-    return Mix(margins, levels, rows.sparkSession.createDataFrame(table, schema))
-
-
-def _drawn(rows: DataFrame, mix: Mix, seed: int) -> DataFrame:
+    names = [f"m{i}" for i in range(len(margins))]
+    cells = materialize(rows.groupBy(*names).agg(F.sum("n_tokens").alias("n")), "mixing-cells")
+    n_cells, total = cells.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    shares = [_target_shares(cells, name, (targets or {}).get(margin)) for name, margin in zip(names, margins)]
+    if n_cells > CELLS_AT_ONCE:
+        weighted = _rake_tables(cells, shares, total)
+    else:
+        table = cells.toArrow()
+        wanted = [share.toArrow() for share in shares]
+        places = np.array([pc.index_in(table[name], x[name].combine_chunks()).to_numpy() for name, x in zip(names, wanted)])
+        weights = rake(table["n"].to_numpy().astype(np.float64), [x["share"].to_numpy() for x in wanted], places)
+        weighted = rows.sparkSession.createDataFrame(table.append_column("weight", [weights]))
+    weighted = materialize(weighted, "mixing-weights")
+    scale = calibrate(weighted, budget)
+    return weighted.select(*names, "weight", F.least(F.lit(1.0), scale * F.col("weight")).alias("probability"))
+
+
+def _drawn(rows: DataFrame, mix: DataFrame, seed: int) -> DataFrame:
     """``rows`` (key, text_key, m0, ...) with weight, probability and whether the row is drawn."""
-    for i, level in enumerate(mix.levels):
-        # A map lookup names the category once, so Spark works it out once.
-        known = F.create_map(*[F.lit(x) for name in level for x in (name, name)])
-        rows = rows.withColumn(f"m{i}", F.coalesce(F.try_element_at(known, F.col(f"m{i}")), F.lit(OTHER)))
     draw = F.pmod(F.xxhash64("__key", "__text_key", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    joined = rows.join(F.broadcast(mix.cells), [f"m{i}" for i in range(len(mix.levels))], "left")
+    joined = rows.join(broadcast_if_small(mix), [c for c in mix.columns if c not in ("weight", "probability")], "left")
     return joined.withColumn("drawn", draw < F.col("probability"))
 
 
@@ -171,18 +187,27 @@ def draw_documents(
     return drawn.select(*[f"c{i}" for i in range(len(own))]).toDF(*docs.columns)
 
 
-def calibrate(cells: np.ndarray, weights: np.ndarray, budget: float | None) -> float:
-    """The factor from weights to probabilities that draws ``budget`` of all tokens, or the largest that keeps them at 1 at most."""
-    held = weights[cells > 0]
-    if not len(held) or not held.max():
+def calibrate(cells: DataFrame, budget: float | None) -> float:
+    """The factor from weights to probabilities that draws ``budget`` of all tokens, or the largest that keeps them at 1 at most.
+
+    Each step keeps the cells whole that the last factor lifts to 1 and spreads
+    what is left of the budget over the others, until no further cell is full.
+    """
+    held = cells.filter("n > 0 and weight > 0")
+    top = held.agg(F.max("weight")).first()[0]
+    if not top:
         return 1.0
     if budget is None:
-        return 1 / held.max()
-    low, high = 0.0, 1 / held[held > 0].min()
-    for _ in range(100):
-        middle = (low + high) / 2
-        low, high = (middle, high) if (cells * np.minimum(1, middle * weights)).sum() < budget * cells.sum() else (low, middle)
-    return high
+        return 1 / top
+    wanted, scale, full = budget * cells.agg(F.sum("n")).first()[0], 0.0, -1
+    while True:
+        whole = F.col("weight") * scale >= 1
+        n_full, kept, rest = held.agg(
+            F.count_if(whole), F.sum(F.when(whole, F.col("n")).otherwise(0)), F.sum(F.when(whole, 0.0).otherwise(F.col("n") * F.col("weight")))
+        ).first()
+        if n_full == full or not rest:
+            return scale
+        full, scale = n_full, (wanted - kept) / rest
 
 
 def mixing_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,6 +193,23 @@ def test_mixing_draws_the_marked_documents(docs):
     assert mixing.weigh_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("at_once", [1_000_000, 0])
+def test_every_category_has_its_own_target(spark, monkeypatch, at_once):
+    """Also when the cells are too many to be raked in one process."""
+    monkeypatch.setattr(mixing, "CELLS_AT_ONCE", at_once)
+    rows = [(i, "word " * (1 + i % 130), "en" if i % 3 else None, f"s{i % 130}") for i in range(780)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    margins = {"source": F.col("source"), "lang": F.col("lang")}
+    marked = mixing.weigh_documents(docs, margins).toPandas()
+    assert {*marked["source"]} == {r[3] for r in rows} and {*marked["lang"]} == {"en", "none"}
+    mixed = (marked.n_tokens * marked.weight).groupby(marked.source).sum() / marked.n_tokens.sum()
+    raised = marked.n_tokens.groupby(marked.source).sum() ** 0.85
+    assert np.allclose(mixed, raised / raised.sum(), atol=1e-5)
+    few = mixing.weigh_documents(docs, margins, targets={"source": {"s0": 0.5, "s1": 0.5}}).filter("probability > 0").toPandas()
+    assert {*few.source} == {"s0", "s1"}
+    assert np.allclose((few.n_tokens * few.probability).groupby(few.source).sum() / (few.n_tokens * few.probability).sum(), 0.5, atol=1e-5)
+
+
 def test_a_rare_cell_does_not_shrink_the_mix(spark, scratch_dir):
     rows = [(i, "word " * 50, "en" if i % 3 else "de", "s" if i % 2 else "t") for i in range(900)] + [(900, "word", "xx", "rare")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
