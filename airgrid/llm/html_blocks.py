@@ -10,18 +10,25 @@ from dataclasses import dataclass
 import numpy as np
 
 # Elements whose content is never shown as text.
-UNSEEN = ("script", "style", "noscript", "template", "svg", "head", "title", "textarea", "iframe", "object")
+UNSEEN = ("script", "style", "noscript", "template", "title", "textarea", "iframe", "object")
 # Elements that run inside a line of text; all others start a new block.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup"
     " time tt u var wbr".split()
 )
-EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Elements that hold no blocks. A head may lack its end tag; all that can stand in it is unseen anyway.
+EMPTY = frozenset("area base br col embed head hr img input link meta source track wbr".split())
+# Elements that end a drawing which lacks its end tag.
+AFTER_DRAWING = (
+    "b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing|menu|meta|nobr|ol|p|pre|ruby|s|small|span|strong"
+    "|strike|sub|sup|table|tt|u|ul|var"
+)
 # Elements that a new element of the same kind closes.
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(UNSEEN) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*>(?:(?<=/>)|(?:<(?P<html>foreignObject|desc|title)\b[^>]*(?<!/)>.*?</(?P=html)\s*>|(?!</svg\b|<(?:"
+    + AFTER_DRAWING + r")[\s/>]).)*(?:</svg\s*>)?)|<(?P<raw>" + "|".join(UNSEEN) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )

@@ -288,3 +288,14 @@ def test_page_text_without_its_surroundings(spark):
 def test_blocks_of_broken_markup():
     blocks = cut_blocks("a<p>b<b>c<p>d</div>e<!-- <p>no</p> --><td title='>'>f")
     assert [b.text for b in blocks] == ["a", "bc", "d", "e", "f"]
+
+
+@pytest.mark.parametrize("start", ["<html><head><title>no</title><meta charset=utf-8><body>", "<head><style>no</style><link href=x>", "<head><title>no</title></head>"])
+def test_a_head_ends_without_its_end_tag(start):
+    blocks = cut_blocks(start + "<p>first<p>second")
+    assert [b.text for b in blocks] == ["first", "second"] and all("head" not in b.path for b in blocks)
+
+
+def test_drawings_hide_only_themselves():
+    page = "<p>a<svg class='x'/>b<p>c<svg><text>no</text><foreignObject><p>no</p></foreignObject><path/></svg>d<svg><path/><text>no</text><p>e"
+    assert [b.text for b in cut_blocks(page)] == ["ab", "cd", "e"]
