@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.llm.texts import map_texts, read_table, split_class
+from airgrid.operators.joins import broadcast_if_small
+from airgrid.sources.sinks import materialize
 
 UNDETERMINED = "und"
+# Languages whose n-grams share one table; more are kept in several, so that no table has to hold the n-grams of all.
+LANGUAGES_AT_ONCE = 50
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -62,7 +66,6 @@ class LanguageModel:
     contexts: list[np.ndarray] = field(default_factory=list)
     log_rest: list[np.ndarray] = field(default_factory=list)
     unseen: float = 0.0
-    limits: np.ndarray | None = None
 
     def _log_p(self, hashes: list[np.ndarray], before: list[np.ndarray], n: int) -> np.ndarray:
         if n == 0:
@@ -78,14 +81,28 @@ class LanguageModel:
             out[missing] = lower + np.where(seen[:, None], self.log_rest[n][at], 0)
         return out
 
-    def cross_entropy(self, text: bytes) -> tuple[np.ndarray, int]:
-        """Nats per character under each language, and the number of characters; (empty, 0) without a letter."""
-        codes = letter_codes(text)
-        if not len(codes):
-            return np.empty(0), 0
-        hashes = gram_hashes(codes, self.order)
-        before = [np.concatenate((start, h[:-1])) for h, start in zip(hashes, _start_hashes(self.order))]
-        return -self._log_p(hashes, before, self.order).mean(axis=0, dtype=np.float64), len(codes)
+
+@dataclass
+class LanguageModels:
+    """Models of groups of languages that score a text alike, and per language the limits of rejection."""
+
+    groups: list[LanguageModel]
+    limits: np.ndarray | None = None
+
+    @property
+    def languages(self) -> list[str]:
+        return [x for group in self.groups for x in group.languages]
+
+
+def cross_entropy(groups: list[LanguageModel], text: bytes) -> tuple[np.ndarray, int]:
+    """Nats per character under each language, and the number of characters; (empty, 0) without a letter."""
+    codes = letter_codes(text)
+    if not len(codes):
+        return np.empty(0), 0
+    order = groups[0].order
+    hashes = gram_hashes(codes, order)
+    before = [np.concatenate((start, h[:-1])) for h, start in zip(hashes, _start_hashes(order))]
+    return np.concatenate([-g._log_p(hashes, before, order).mean(axis=0, dtype=np.float64) for g in groups]), len(codes)
 
 
 def _start_hashes(order: int) -> list[np.ndarray]:
@@ -93,11 +110,12 @@ def _start_hashes(order: int) -> list[np.ndarray]:
     return [h[-1:] for h in gram_hashes(np.full(1, 32, np.uint32), order)]
 
 
-def kneser_ney(table: pa.Table, languages: list[str], order: int, discount: float = 0.75) -> LanguageModel:
+def kneser_ney(table: pa.Table, languages: list[str], order: int, alphabet: int, discount: float = 0.75) -> LanguageModel:
     """Estimate the models from counts of the longest n-grams (columns lang, gram, n).
 
     ``gram`` holds the code points, last character first.  Shorter n-grams count
-    in how many longer ones they end, as Kneser-Ney smoothing asks.
+    in how many longer ones they end, as Kneser-Ney smoothing asks.  ``alphabet``
+    is the number of characters in all languages, also those of other tables.
     """
     model = LanguageModel(languages, order)
     tables: list[dict[str, np.ndarray]] = []
@@ -111,7 +129,6 @@ def kneser_ney(table: pa.Table, languages: list[str], order: int, discount: floa
         _, first, inverse = np.unique(whole, axis=0, return_index=True, return_inverse=True)
         counts = np.bincount(inverse.ravel(), minlength=len(first)).astype(np.float64)
         lang, codes = lang[first], codes[first][:, : n - 1]
-    alphabet = len(np.unique(levels[1][1]))
     model.unseen = -np.log(alphabet + 1.0)
     model.grams, model.log_p, model.contexts, model.log_rest = ([np.empty(0)] for _ in range(4))
     width = len(languages)
@@ -149,23 +166,19 @@ def _prefix_hashes(codes: np.ndarray, n: int) -> list[np.ndarray]:
 
 
 def fit_languages(
-    labelled: DataFrame, text: str = "text", lang: str = "lang", order: int = 3, texts_per_language: int = 1500,
-    max_languages: int = 200,
-) -> LanguageModel:
-    """Learn from about ``texts_per_language`` whole texts of each of the ``max_languages`` most frequent labels.
+    labelled: DataFrame, text: str = "text", lang: str = "lang", order: int = 3, texts_per_language: int = 1500
+) -> LanguageModels:
+    """Learn from about ``texts_per_language`` whole texts of every label.
 
     The sample is chosen by a hash of the text, so it doesn't depend on the
     layout of the table.  A fifth of it sets the rejection limits.  Without any
     labelled text the model knows no language and everything is undetermined.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter("lang is not null and text is not null")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    languages = sorted(r["lang"] for r in sizes)
-    if not languages:
-        return LanguageModel([], order)
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, texts_per_language / r["count"]))])
+    share = F.least(F.lit(1.0), texts_per_language / F.col("count")).alias("share")
+    sizes = materialize(rows.groupBy("lang").count().select("lang", share), "language-shares")
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
-    sample = rows.withColumn("share", share[F.col("lang")]).withColumn("draw", draw).filter("draw < share")
+    sample = rows.join(broadcast_if_small(sizes), "lang").withColumn("draw", draw).filter("draw < share")
 
     def count(batches):
         for batch in batches:
@@ -186,15 +199,21 @@ def fit_languages(
     as_bytes = F.col("text").cast("binary").alias("text")
     fitted = sample.filter("draw < 0.8 * share").select("lang", as_bytes)
     counts = fitted.mapInArrow(count, "lang string, gram array<int>, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    table = counts.toArrow()
-    if not table.num_rows:
-        return LanguageModel([], order)
-    languages = sorted(set(table["lang"].to_pylist()))
-    model = kneser_ney(table, languages, order)
-    measured = identify(sample.filter("draw >= 0.8 * share"), model, keep=("lang",)).filter("lang = lang_pred")
+    counts = materialize(counts, "language-grams")
+    languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
+    if not languages:
+        return LanguageModels([])
+    alphabet = counts.select(F.col("gram")[0]).distinct().count()
+    models = LanguageModels([])
+    for start in range(0, len(languages), LANGUAGES_AT_ONCE):
+        group = languages[start : start + LANGUAGES_AT_ONCE]
+        table = counts.filter(F.col("lang").between(group[0], group[-1])).toArrow()
+        models.groups.append(kneser_ney(table, group, order, alphabet))
+    measured = identify(sample.filter("draw >= 0.8 * share"), models, keep=("lang",)).filter("lang = lang_pred")
     seen = measured.select("lang", "nats", "n_letters").toPandas()
-    model.limits = np.array([_limits(seen[seen.lang == x], -model.unseen) for x in languages])
-    return model
+    own = dict(iter(seen.groupby("lang")))
+    models.limits = np.array([_limits(own.get(x, seen[:0]), np.log(alphabet + 1.0)) for x in languages])
+    return models
 
 
 def _limits(seen, blind: float) -> tuple[float, float]:
@@ -212,7 +231,7 @@ def _limits(seen, blind: float) -> tuple[float, float]:
     return float(a), float(2 * max(0.0, np.max((nats - a) * root)) + 2.0)
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModels, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Language of each row's whole text.
 
     ``score`` is the share of the chosen language when cross-entropies are
@@ -220,22 +239,23 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tu
     ``und`` with score 0.  ``rejected`` marks those, and texts whose
     cross-entropy no labelled text of the language comes near.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = [docs.sparkSession.sparkContext.broadcast(group) for group in model.groups]
+    languages, limits = model.languages, model.limits
 
     def function():
-        known = shared.value
+        groups = [group.value for group in shared]
 
         def compute(texts: list) -> dict:
             out = {k: [] for k in ("lang_pred", "score", "nats", "n_letters", "rejected")}
             for content in texts:
-                nats, n = known.cross_entropy(content) if content and known.languages else (None, 0)
+                nats, n = cross_entropy(groups, content) if content and groups else (None, 0)
                 if not n:
                     row = (UNDETERMINED, 0.0, None, 0, True)
                 else:
                     best = int(np.argmin(nats))
                     score = 1 / np.exp((nats[best] - nats) * min(n, 40)).sum()
-                    limit = np.inf if known.limits is None else known.limits[best] @ (1, n**-0.5)
-                    row = (known.languages[best], float(score), float(nats[best]), n, bool(nats[best] > limit))
+                    limit = np.inf if limits is None else limits[best] @ (1, n**-0.5)
+                    row = (languages[best], float(score), float(nats[best]), n, bool(nats[best] > limit))
                 for k, v in zip(out, row):
                     out[k].append(v)
             return out

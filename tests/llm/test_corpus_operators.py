@@ -167,6 +167,22 @@ def test_languages_are_told_apart_and_foreign_text_is_rejected(spark):
     assert unlabelled.languages == []
 
 
+def test_every_labelled_language_is_learned(spark, monkeypatch):
+    """The languages are made up: each has five words of its own from the same letters."""
+    draw = np.random.default_rng(6)
+    words = {f"x{i:03}": ["".join(draw.choice([*"abcdefghijklmnop"], 6)) for _ in range(5)] for i in range(230)}
+    rows = [(i, " ".join(draw.choice(words[x], 12)), x) for i, x in enumerate([*words] * 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").cache()
+    found = {}
+    for at_once in (1000, 40):
+        monkeypatch.setattr(language, "LANGUAGES_AT_ONCE", at_once)
+        model = language.fit_languages(docs)
+        assert model.languages == sorted(words)
+        found[at_once] = language.identify(docs, model).orderBy("doc_id").toPandas()
+        assert np.mean(found[at_once].lang_pred == [r[2] for r in rows]) > 0.99
+    assert np.allclose(found[1000].nats, found[40].nats) and (found[1000].lang_pred == found[40].lang_pred).all()
+
+
 def test_quality_is_learned_and_odd_texts_get_a_score(docs, spark):
     """Labels are made up: shouted texts are bad."""
     rows = [(i, t.upper() + "!!" if i % 3 == 0 else t) for i, t in enumerate(t for t in made_texts(200) if t and len(t) > 30)]
