@@ -325,6 +325,15 @@ def _similar_sets(percent: int) -> Callable:
     return find
 
 
+def _found_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose values are in ``wanted``, column by column; a null id equals a null id."""
+    wanted = broadcast_if_small(wanted)
+    same = F.lit(True)
+    for name in wanted.columns:
+        same &= rows[name].eqNullSafe(wanted[name])
+    return rows.join(wanted, same, "left_semi")
+
+
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: key, n_shingles and component_id, the smallest key it is linked with, directly or not.
 
@@ -339,7 +348,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     # Equal sets are one node, named by its digest.
     nodes = profiles.filter("n > 0").groupBy("digest").agg(F.min("id").alias("id")).withColumnRenamed("digest", "node")
     nodes = materialize(nodes, "shingle-nodes")
-    firsts = profiles.withColumnRenamed("digest", "node").join(broadcast_if_small(nodes), ["id", "node"])
+    firsts = _found_in(profiles.withColumnRenamed("digest", "node"), nodes)
     shared = materialize(_shared(firsts.select(F.explode("keys").alias("region"), "node")), "shared-shingles")
     # Rows that repeat a key and its text are one node as well.
     held = firsts.join(broadcast_if_small(shared.select("node").distinct()), "node").groupBy("node").agg(
@@ -353,7 +362,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     members = materialize(groups.join(held.select("id", "node", "n", "point"), "node"), "candidate-members")
     cells = fit_regions(members.select(F.col("component").alias("region"), "node", "n", "point"), F.col("n"), REGION_SHINGLES, percent)
     chosen = members.select("id", "node")
-    found = rows.join(broadcast_if_small(chosen.select("id").distinct()), "id")
+    found = _found_in(rows, chosen.select("id").distinct())
 
     def function():
         def compute(texts: list) -> dict:
@@ -362,7 +371,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
 
         return compute
 
-    sets = map_texts(found, ["id"], "text", function, "node long, shingles binary").join(chosen, ["id", "node"]).dropDuplicates(["node"]).drop("id")
+    sets = _found_in(map_texts(found, ["id"], "text", function, "node long, shingles binary"), chosen).dropDuplicates(["node"]).drop("id")
     links = _by_region(cells.select("region", "node").join(sets, "node").select("region", "node", "shingles"), _similar_sets(percent), "a long, b long")
     parts = connected_components(links)
     named = parts.join(nodes, "node").groupBy("component").agg(F.min("id").alias("component_id"))

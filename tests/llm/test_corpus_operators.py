@@ -94,6 +94,15 @@ def test_similar_documents_match_all_pairs(docs, monkeypatch, rows, shingles):
     assert len(set(want)) < len(want)
 
 
+def test_a_text_without_a_key_links_its_neighbours(spark):
+    """The first and last text are too different to link directly."""
+    words = [f"w{i}" for i in range(100)]
+    texts = [(1, " ".join(words)), (None, " ".join(words[8:] + [f"v{i}" for i in range(8)])), (2, " ".join(words[16:] + [f"v{i}" for i in range(16)]))]
+    docs = spark.createDataFrame([*texts, (3, "another text"), (None, "a third one")], "doc_id long, text string")
+    got = jaccard_join.link_similar(docs, size=1, percent=80).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in got) == [(0, 0), (0, 1), (1, 1), (2, 1), (3, 3)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, 100 + i) for i in range(1, 20)] + [(7, 7)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
