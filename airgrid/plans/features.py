@@ -15,6 +15,9 @@ from airgrid.sources.sinks import materialize, replace_partitions, write_partiti
 from airgrid.sources.tables import read_table
 
 FEATURE_COLUMNS = list(features.FEATURE_COLUMNS)
+# Order of the rows in each stored file.  It keeps the date and district ranges of a row group
+# narrow, so Parquet statistics can skip row groups for point and range lookups.
+FILE_ORDER = ("fecha", "distrito", "hora")
 
 
 def store_features(rows: DataFrame, path: str, replace_all: bool = False) -> str:
@@ -23,10 +26,7 @@ def store_features(rows: DataFrame, path: str, replace_all: bool = False) -> str
     Only the months present in ``rows`` are replaced unless ``replace_all``
     replaces the whole table.
     """
-    # Sorting inside each task keeps each file's date and district ranges narrow,
-    # so Parquet statistics can skip row groups for point and range lookups.
-    laid_out = rows.withColumn("month", month_start("fecha")).sortWithinPartitions("month", "fecha", "distrito", "hora")
-    return write_partitioned(laid_out, path, "month", replace_all=replace_all)
+    return write_partitioned(rows.withColumn("month", month_start("fecha")), path, "month", replace_all=replace_all, sort_by=FILE_ORDER)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -80,7 +80,7 @@ def replace_feature_period(
         store_features(stages.feature_rows(spark, data_dir), path, replace_all=True)
     months = [datetime.date.fromisoformat(month)]
     rows = _months_from_inputs(spark, data_dir, months)
-    replace_partitions(rows.withColumn("month", month_start("fecha")), path, "month", months)
+    replace_partitions(rows.withColumn("month", month_start("fecha")), path, "month", months, sort_by=FILE_ORDER)
     return _in_months(read_features(spark, path), months)
 
 

@@ -22,25 +22,38 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, *partition_cols: str, replace_all: bool = False) -> str:
+def write_partitioned(
+    df: DataFrame, path: str, *partition_cols: str, replace_all: bool = False, sort_by: tuple[str, ...] = (), balance: bool = True
+) -> str:
     """Write ``df`` partitioned by ``partition_cols``.
 
     By default only the partitions present in ``df`` are replaced and the
     others stay as stored; ``replace_all`` replaces the whole table.  The mode
     is a write option, so the session's setting is left alone.
+
+    Rows are first rebalanced on the partition columns: a small partition
+    becomes one file instead of one per task, and adaptive execution splits a
+    large one over several tasks and files.  ``balance=False`` saves that
+    shuffle where each task holds few partitions anyway.  Each file is sorted
+    by ``sort_by``.
     """
     mode = "static" if replace_all else "dynamic"
+    if balance:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_cols])
+    if sort_by:
+        df = df.sortWithinPartitions(*partition_cols, *sort_by)
     df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_cols).parquet(path)
     return path
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str, values: list) -> str:
+def replace_partitions(df: DataFrame, path: str, partition_col: str, values: list, **options) -> str:
     """Replace the stored partitions in ``values`` by the rows of ``df``; one without rows any more is emptied.
 
     Partitions outside ``values`` that ``df`` has rows for are replaced as well; all others stay.
+    ``options`` are those of ``write_partitioned``.
     """
     rows = materialize(df, "replacement")
-    write_partitioned(rows, path, partition_col)
+    write_partitioned(rows, path, partition_col, **options)
     filled = {r[0] for r in rows.select(partition_col).distinct().collect()}
     gone = [v for v in values if v not in filled]
     if gone:

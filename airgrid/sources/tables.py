@@ -7,6 +7,8 @@ downstream works the same whichever form the data arrives in.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -51,6 +53,23 @@ def delivered_file() -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below ``folder``, without reading them: ``archivo, path, bytes, modified``.
+
+    A delivery of several part files has several rows.  Files without content
+    are not listed.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return found.select(
+        delivered_file().alias("archivo"), "path", F.col("length").alias("bytes"), F.col("modificationTime").alias("modified")
+    )
+
+
+def exact_paths(paths: list[str]) -> list[str]:
+    """Paths as a reader takes them: characters of file patterns stand for themselves."""
+    return [re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for path in paths]
+
+
 def read_traffic_csv(spark: SparkSession, paths: list[str], sep: str = ";", header: bool = True) -> DataFrame:
     """Raw traffic CSV files to the ``traffic_readings`` table.
 
