@@ -63,6 +63,16 @@ def sensor_hours(readings: DataFrame) -> DataFrame:
     return _parsed_hours(_hour_text_sums(readings))
 
 
+def sensor_hours_by_file(readings: DataFrame) -> DataFrame:
+    """``sensor_hours`` of each delivered file apart: ``archivo, identif, fecha, hora, intensidad``."""
+    return _parsed_hours(_hour_text_sums(readings, "archivo"), "archivo")
+
+
+def merge_sensor_hours(parts: DataFrame) -> DataFrame:
+    """Sensor hours from sums over parts of the readings; NaN and NULL carry through as in one sum over all of them."""
+    return parts.groupBy("identif", "fecha", "hora").agg(F.sum("intensidad").alias("intensidad"))
+
+
 def readings_between(readings: DataFrame, first: str, last: str) -> DataFrame:
     """Readings whose time text starts with a day from ``first`` to ``last`` (``yyyy-MM-dd``, inclusive).
 
@@ -83,7 +93,7 @@ def sensor_hours_by_period(readings: DataFrame, files: DataFrame) -> DataFrame:
     absorbs a hot sensor or file), and only those sums meet the manifest, so
     the raw readings are never shuffled by file name.
     """
-    per_file = _parsed_hours(_hour_text_sums(readings, "archivo"), "archivo")
+    per_file = sensor_hours_by_file(readings)
     periods = broadcast_if_small(files.select("archivo", "periodo"))
     return (
         per_file.join(periods, "archivo", "inner")

@@ -25,7 +25,9 @@ from airgrid.functions.columns import (
     month_start,
     request_path,
 )
+from airgrid.operators.nearest import degrees, nearest, unit_vector
 from airgrid.sources.schemas import WEATHER_VALUE_FIELDS
+from airgrid.sources.sinks import materialize
 
 RECORDS = ArrayType(MapType(StringType(), StringType()))
 OUTCOMES = ("ok", "retry", "missing", "error")
@@ -132,6 +134,34 @@ def district_days(daily: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
+def nearest_district_days(daily: DataFrame, mapping: DataFrame, stations: DataFrame, start: str, end: str) -> DataFrame:
+    """The weather of each mapped district on each day of ``[start, end]``, from the nearest station that has any.
+
+    That is the district's own station where it has a record of the day, and
+    else the station with a record that lies nearest to it; at equal distance
+    the least ``indicativo``.  Own stations without a readable position in the
+    catalogue have no neighbours.  Output: as ``district_days``, with
+    ``distance_km`` between the two stations; all NULL where no station is found.
+    """
+    days = day_range_inclusive(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    served = mapping.select("distrito", F.col("identificador").alias("own")).distinct().select("*", F.explode(days).alias("fecha"))
+    daily = materialize(daily.where(F.col("fecha").between(F.lit(start).cast("date"), F.lit(end).cast("date"))), "daily_weather")
+    own = daily.select(F.col("indicativo").alias("own"), "fecha")
+    places = stations.select(
+        F.col("indicativo").alias("id"),
+        unit_vector(degrees(F.col("latitud"), "NS"), degrees(F.col("longitud"), "EW")).alias("position"),
+    )
+    lacking = served.select("own", "fecha").distinct().join(own, ["own", "fecha"], "left_anti").withColumnRenamed("own", "id")
+    others = nearest(lacking.join(places, "id"), own.withColumnRenamed("own", "id").join(places, "id"))
+    source = own.select("own", "fecha", F.col("own").alias("indicativo"), F.lit(0.0).alias("distance_km")).union(
+        others.select("id", "fecha", "nearest", "km")
+    )
+    return (
+        served.join(source, ["own", "fecha"], "left").join(daily, ["indicativo", "fecha"], "left")
+        .select("distrito", "fecha", "indicativo", "distance_km", *WEATHER_VALUE_FIELDS, "altitud")
+    )
+
+
 def month_summary(daily: DataFrame) -> DataFrame:
     """Monthly statistics per station of the parsed daily records."""
     return daily.groupBy("indicativo", month_start("fecha").alias("month")).agg(

@@ -7,12 +7,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.functions.columns import month_start, reading_date
+from airgrid.functions.columns import month_start
 from airgrid.operators import analysis, features
-from airgrid.plans import stages
+from airgrid.operators.joins import broadcast_if_small
+from airgrid.plans import file_sums, stages
 from airgrid.session import new_work_dir
 from airgrid.sources.sinks import materialize, replace_partitions, write_partitioned
-from airgrid.sources.tables import read_table
 
 FEATURE_COLUMNS = list(features.FEATURE_COLUMNS)
 # Order of the rows in each stored file.  It keeps the date and district ranges of a row group
@@ -41,15 +41,24 @@ def district_hour_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_feature_table(
-    spark: SparkSession, data_dir: str, store: str | None = None, align: str = "label", invalid: str = "zero"
+    spark: SparkSession, data_dir: str, store: str | None = None, align: str = "label", invalid: str = "zero",
+    weather: str = "own", sums: str | None = None,
 ) -> DataFrame:
     """Run the whole chain from the raw tables and write the feature table as Parquet, overwriting.
 
     ``invalid`` says whether air readings flagged invalid count as ``zero`` or
-    ``null``.  Returns the table as stored.
+    ``null``.  ``weather`` is that of a district's ``own`` station, or on days
+    without a record there that of the ``nearest`` station with one.  With ``sums``, a new folder, the sums of each delivered file are
+    stored there, from which ``update_features_for_new_files`` later updates the
+    table.  Returns the table as stored.
     """
     path = store or new_work_dir(spark, "features")
-    store_features(stages.feature_rows(spark, data_dir, align, invalid), path, replace_all=True)
+    if sums is None:
+        rows = stages.feature_rows(spark, data_dir, align, invalid, weather_source=weather)
+    else:
+        file_sums.store_sums(file_sums.sums_of_files(spark, data_dir, None, invalid), sums)
+        rows = file_sums.feature_rows(spark, data_dir, file_sums.read_sums(spark, sums), align, weather=weather)
+    store_features(rows, path, replace_all=True)
     return read_features(spark, path)
 
 
@@ -84,27 +93,35 @@ def replace_feature_period(
     return _in_months(read_features(spark, path), months)
 
 
-def update_features_for_new_files(spark: SparkSession, data_dir: str, store: str, new_files: list[str]) -> DataFrame:
-    """Bring the stored feature table up to date after ``new_files`` arrived in the input tables.
-
-    The months that these files hold readings of, late readings of earlier
-    months included, are recomputed from all inputs and replaced.  Nothing is
-    added to stored values, so applying the same files again changes nothing,
-    and a rerun completes an update that stopped part way.  Returns the rows
-    that differ: ``fecha, hora, distrito, change`` (``added``, ``removed`` or
-    ``changed``) with the new ``intensidad, max_no2, avg_no2``.
+def update_features_for_new_files(
+    spark: SparkSession, data_dir: str, store: str, new_files: list[str], sums: str,
+    align: str = "label", invalid: str = "zero", weather: str = "own",
+) -> DataFrame:
+    """Bring the stored feature table up to date after ``new_files`` arrived, or changed, in the input tables.
+
+    ``sums`` is the folder of file sums that ``build_feature_table`` stored along
+    with the table.  Only the new files are read from the raw feeds; the hours
+    that they touch, late ones included, are then recomputed from the sums of
+    all files.  A file's own sums replace its earlier ones, so applying the same
+    files again changes nothing, and since they are stored last, a rerun
+    completes an update that stopped part way.  The options must be those that
+    the table was built with.  Returns the rows that differ:
+    ``fecha, hora, distrito, change`` (``added``, ``removed`` or ``changed``)
+    with the new ``intensidad, max_no2, avg_no2``.
     """
-    delivered = F.col("archivo").isin(new_files)
-    readings = read_table(spark, data_dir, "traffic_readings").where(delivered)
-    days = stages.air_day_rows(spark, data_dir).where(delivered)
-    touched = readings.select(month_start(reading_date("fecha")).alias("month")).union(days.select(month_start("fecha")))
-    months = [r.month for r in touched.where("month IS NOT NULL").distinct().collect()]
-    stored = read_features(spark, store)
+    fresh = [materialize(part, "new_file_sums") for part in file_sums.sums_of_files(spark, data_dir, new_files, invalid)]
+    hours = materialize(file_sums.touched_hours(spark, fresh, sums, new_files, align), "touched_hours")
+    months = [r.month for r in hours.select(month_start("fecha").alias("month")).distinct().collect()]
+    stored = _in_months(read_features(spark, store), months)
     if not months:
-        return features.changed_rows(stored.limit(0), stored.limit(0))
-    after = materialize(_months_from_inputs(spark, data_dir, months), "updated_features")
-    changes = materialize(features.changed_rows(_in_months(stored, months), after), "feature_changes")
-    replace_partitions(after.withColumn("month", month_start("fecha")), store, "month", months)
+        return features.changed_rows(stored, stored)
+    hours = broadcast_if_small(hours)
+    parts = file_sums.other_sums(spark, fresh, sums, new_files)
+    rows = materialize(file_sums.feature_rows(spark, data_dir, parts, align, months, weather).join(hours, ["fecha", "hora"], "left_semi"), "updated_features")
+    changes = materialize(features.changed_rows(stored.join(hours, ["fecha", "hora"], "left_semi"), rows), "feature_changes")
+    after = stored.join(hours, ["fecha", "hora"], "left_anti").unionByName(rows)
+    replace_partitions(after.withColumn("month", month_start("fecha")), store, "month", months, sort_by=FILE_ORDER)
+    file_sums.store_sums(fresh, sums, new_files)
     return changes
 
 

@@ -51,12 +51,19 @@ def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.daily_weather(read_table(spark, data_dir, "weather_responses"))
 
 
-def weather_district_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.district_days(daily_weather(spark, data_dir), read_table(spark, data_dir, "district_weather_station"))
+def weather_district_days(spark: SparkSession, data_dir: str, source: str = "own") -> DataFrame:
+    """Daily weather per district, of its ``own`` station or of the ``nearest`` one with a record that day."""
+    daily, mapping = daily_weather(spark, data_dir), read_table(spark, data_dir, "district_weather_station")
+    if source == "own":
+        return weather.district_days(daily, mapping)
+    if source != "nearest":
+        raise ValueError(f"weather must be 'own' or 'nearest', not {source!r}")
+    first, last = (d and d.isoformat() for d in daily.agg(F.min("fecha"), F.max("fecha")).first())
+    return weather.nearest_district_days(daily, mapping, read_table(spark, data_dir, "weather_stations"), first, last)
 
 
 def feature_rows(
-    spark: SparkSession, data_dir: str, align: str = "label", invalid: str = "zero", days: Days = None
+    spark: SparkSession, data_dir: str, align: str = "label", invalid: str = "zero", days: Days = None, weather_source: str = "own"
 ) -> DataFrame:
     """The feature table, computed from the raw tables (not stored).
 
@@ -66,7 +73,7 @@ def feature_rows(
     rows = features.feature_table(
         traffic_district_hours(spark, data_dir, days),
         air_district_hours(spark, data_dir, invalid),
-        weather_district_days(spark, data_dir),
+        weather_district_days(spark, data_dir, weather_source),
         align=align,
     )
     return rows if days is None else rows.where(F.col("fecha").between(*[F.lit(d).cast("date") for d in days]))

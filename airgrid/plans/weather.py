@@ -55,6 +55,14 @@ def weather_district_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.weather_district_days(spark, data_dir)
 
 
+def nearest_weather_days(spark: SparkSession, data_dir: str, start: str = DEFAULT_STUDY_START, end: str = DEFAULT_STUDY_END) -> DataFrame:
+    """Weather of every district day, from the nearest station with a record where its own has none."""
+    return weather.nearest_district_days(
+        stages.daily_weather(spark, data_dir), read_table(spark, data_dir, "district_weather_station"),
+        read_table(spark, data_dir, "weather_stations"), start, end,
+    )
+
+
 def selected_weather_stations(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     return weather.select_stations(read_table(spark, data_dir, "weather_stations"), state)
 

@@ -46,20 +46,20 @@ def write_partitioned(
     return path
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str, values: list, **options) -> str:
+def replace_partitions(df: DataFrame, path: str, partition_col: str, values: list, within: tuple[str, ...] = (), **options) -> str:
     """Replace the stored partitions in ``values`` by the rows of ``df``; one without rows any more is emptied.
 
     Partitions outside ``values`` that ``df`` has rows for are replaced as well; all others stay.
-    ``options`` are those of ``write_partitioned``.
+    ``within`` names the partition columns above ``partition_col``, each of which may hold a part of its
+    rows; ``options`` are those of ``write_partitioned``.
     """
+    levels = [*within, partition_col]
     rows = materialize(df, "replacement")
-    write_partitioned(rows, path, partition_col, **options)
-    filled = {r[0] for r in rows.select(partition_col).distinct().collect()}
-    gone = [v for v in values if v not in filled]
-    if gone:
-        stored = read_stored(df, path).where(F.col(partition_col).isin(gone))
-        for folder in stored.select(F.regexp_extract(F.input_file_name(), "(.*)/", 1)).distinct().collect():
-            rows.drop(partition_col).limit(0).write.mode("overwrite").parquet(unquote(folder[0]))
+    write_partitioned(rows, path, *levels, **options)
+    stored = read_stored(df, path).where(F.col(partition_col).isin(values))
+    folders = stored.select(*levels, F.regexp_extract(F.input_file_name(), "(.*)/", 1).alias("folder")).distinct()
+    for gone in folders.join(rows.select(*levels).distinct(), levels, "left_anti").collect():
+        rows.drop(*levels).limit(0).write.mode("overwrite").parquet(unquote(gone.folder))
     return path
 
 

@@ -109,8 +109,9 @@ def test_reports_read_a_stored_table(spark, small_dir, scratch_dir):
 
 def test_new_files_update_the_stored_features(spark, scratch_dir):
     folder = build(spark, f"{scratch_dir}/old")
-    store = f"{scratch_dir}/features"
-    features.build_feature_table(spark, folder, store)
+    store, sums = f"{scratch_dir}/features", f"{scratch_dir}/sums"
+    built = rows_of(features.build_feature_table(spark, folder, store, sums=sums), "hora")
+    assert built == rows_of(features.build_feature_table(spark, folder), "hora")
     tables = {name: [tuple(r) for r in read_table(spark, folder, name).collect()] for name in (
         "traffic_readings", "traffic_sensors", "air_lines", "air_stations", "source_files", "weather_responses", "district_weather_station")}
     late = ("PM1", "2013-01-06 02:00:00", "URB", 5.0, 0.0, 0, 0.0, "N", 15, "late.csv")
@@ -118,12 +119,12 @@ def test_new_files_update_the_stored_features(spark, scratch_dir):
     tables["traffic_readings"] += [late, nan]
     tables["source_files"].append(("late.csv", "trafico", "02-2013", ";", True, None))
     new = write_tables(spark, f"{scratch_dir}/new", tables)
-    changes = features.update_features_for_new_files(spark, new, store, ["late.csv"])
+    changes = features.update_features_for_new_files(spark, new, store, ["late.csv"], sums)
     assert rows_of(changes, "hora") == [(DAY, 1, 1, "changed", 1501, 40.0, 20), (DAY, 2, 1, "added", 5, 10.0, 10)]
     want = rows_of(features.build_feature_table(spark, new), "hora")
     assert rows_of(features.read_features(spark, store), "hora") == want
-    assert features.update_features_for_new_files(spark, new, store, ["late.csv"]).count() == 0
-    assert features.update_features_for_new_files(spark, new, store, ["none.csv"]).count() == 0
+    assert features.update_features_for_new_files(spark, new, store, ["late.csv"], sums).count() == 0
+    assert features.update_features_for_new_files(spark, new, store, ["none.csv"], sums).count() == 0
 
 
 def test_delivered_files_load_by_their_own_layout(spark, tmp_path):
