@@ -8,7 +8,7 @@ chain runs inside one stage with no shuffle.
 
 Caution for modelling: the imputed pollutants are computed from NO2, and peak
 NO2 is the prediction target, so imputed rows carry the target into the
-predictors.
+predictors.  ``operators.imputation`` estimates them without NO2.
 """
 
 from __future__ import annotations
@@ -73,9 +73,12 @@ def impute(features: DataFrame, lines: tuple[ImputationLine, ...] = DEFAULT_LINE
         out = out.withColumn(line.target, F.coalesce(target.cast("double"), estimate))
         if not usable:
             out = out.where(F.col(line.target).isNotNull())
-    return out.select(
-        *[truncate_int(c).alias(c) if c in POLLUTANT_COLUMNS else F.col(c) for c in out.columns]
-    )
+    return truncate_pollutants(out)
+
+
+def truncate_pollutants(rows: DataFrame) -> DataFrame:
+    """The six pollutant columns as integers, truncated toward zero."""
+    return rows.select(*[truncate_int(c).alias(c) if c in POLLUTANT_COLUMNS else F.col(c) for c in rows.columns])
 
 
 def plausible(imputed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from airgrid.operators import features, regression, training
+from airgrid.operators import features, imputation, regression, training
 from airgrid.plans import stages
 from airgrid.session import new_work_dir
 from airgrid.sources.sinks import export_csv, materialize, read_csv_export
@@ -29,14 +29,31 @@ def training_rows(spark: SparkSession, data_dir: str, lines=training.DEFAULT_LIN
     return training.training_rows(features.complete_cases(stages.feature_rows(spark, data_dir)), lines)
 
 
-def build_training_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def training_rows_without_no2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``training_rows``, with missing pollutants estimated from everything but NO2."""
+    complete = materialize(features.complete_cases(stages.feature_rows(spark, data_dir)), "complete_cases")
+    filled = training.truncate_pollutants(imputation.fill_from_estimates(complete))
+    return training.with_classes(training.plausible(filled))
+
+
+def impute_without_no2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured and estimated ozone, PM2.5 and NOx of every complete feature row, with NO2 left out of the estimates."""
+    return imputation.estimate_pollutants(features.complete_cases(stages.feature_rows(spark, data_dir)))
+
+
+def build_training_export(spark: SparkSession, data_dir: str, target: str | None = None, impute_from: str = "no2") -> DataFrame:
     """Clean, impute, range-filter and bin the feature table, and export it as CSV with a header.
 
-    The export fails if ``target`` exists.  Returns the exported rows, read
-    back from the CSV files.
+    Missing pollutants are computed from ``no2``, or with ``impute_from="others"``
+    from everything else, which keeps the prediction target out of the
+    predictors.  The export fails if ``target`` exists.  Returns the exported
+    rows, read back from the CSV files.
     """
+    if impute_from not in ("no2", "others"):
+        raise ValueError(f"impute_from must be 'no2' or 'others', not {impute_from!r}")
+    rows = training_rows if impute_from == "no2" else training_rows_without_no2
     path = target or new_work_dir(spark, "training_export")
-    export_csv(training.training_export(training_rows(spark, data_dir)), path)
+    export_csv(training.training_export(rows(spark, data_dir)), path)
     return read_csv_export(spark, path, TRAINING_SCHEMA)
 
 
