@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.operators import features, forecast, regression
+from airgrid.operators import bootstrap, features, forecast, regression
 from airgrid.plans import stages
 from airgrid.plans.training import training_rows
 from airgrid.sources.sinks import materialize
@@ -29,6 +29,11 @@ def pair_screen_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.fit_pairs(training_rows(spark, data_dir), regression.SCREEN_PAIRS)
 
 
+def pair_screen_intervals(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """The fits of the pair screen with 95% confidence intervals of slope and correlation, drawn by district day."""
+    return bootstrap.fit_intervals(training_rows(spark, data_dir), regression.SCREEN_PAIRS, ["distrito", "fecha"], seed=seed)
+
+
 def _by_district(rows: DataFrame, by_distrito: int | None) -> DataFrame:
     return rows if by_distrito is None else rows.where(F.col("distrito") == by_distrito)
 
