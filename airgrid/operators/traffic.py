@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgrid.functions.columns import (
@@ -304,3 +304,25 @@ def intensity_anomalies(hours: DataFrame, threshold: float = 3.0) -> DataFrame:
         .select("identif", "fecha", "hora", "intensidad", z.alias("z"))
         .where(F.abs("z") > threshold)
     )
+
+
+def silent_sensors(heard: DataFrame, min_hours: int = 3) -> DataFrame:
+    """Runs of at least ``min_hours`` hours without a reading, from one row per sensor hour that has any.
+
+    A silence lies after a sensor's first hour and lasts at most to the latest
+    hour of any sensor.  Output: ``identif, start_fecha, start_hora, hours,
+    ended``; ``ended`` is false while the sensor is still silent.  Each window
+    orders one row per hour of a sensor, however many readings it sent.
+    """
+    hours = heard.select("identif", (F.unix_date("fecha").cast("bigint") * 24 + F.col("hora")).alias("t"))
+    latest = hours.agg(F.max("t")).first()[0]
+    following = F.lead("t").over(Window.partitionBy("identif").orderBy("t"))
+    gaps = hours.select("identif", (F.col("t") + 1).alias("start"), following.alias("next"))
+    length = F.coalesce("next", F.lit(latest) + 1) - F.col("start")
+    return gaps.where(length >= min_hours).select(
+        "identif",
+        F.date_from_unix_date(F.floor(F.col("start") / 24).cast("int")).alias("start_fecha"),
+        F.pmod("start", F.lit(24)).cast("int").alias("start_hora"),
+        length.cast("bigint").alias("hours"),
+        F.col("next").isNotNull().alias("ended"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgrid.operators import air, analysis, regression
+from airgrid.operators import air, analysis, level_shifts, regression
 from airgrid.plans import stages
 from airgrid.session import new_work_dir
 from airgrid.sources import air_lines
@@ -133,3 +133,8 @@ def station_hour_gaps(spark: SparkSession, data_dir: str, start: str = "2012-12-
     """Hours without any delivered line per station and pollutant, as runs; files of every year count as delivered."""
     lines, files = read_table(spark, data_dir, "air_lines"), read_table(spark, data_dir, "source_files")
     return air.delivery_gaps(air_lines.day_rows(lines, files, last_excluded_year=None), start, end)
+
+
+def station_level_shifts(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+    """When each station's level moved against the other stations of its city, per pollutant."""
+    return level_shifts.level_segments(level_shifts.relative_levels(stages.air_readings(spark, data_dir)), factor)

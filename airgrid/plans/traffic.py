@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from airgrid.operators import analysis, traffic
 from airgrid.plans import stages
 from airgrid.session import new_work_dir
-from airgrid.sources.sinks import read_stored, replace_partitions, write_partitioned
+from airgrid.sources.sinks import read_stored, replace_partitions, write_partitioned, write_tiles
 from airgrid.sources.tables import read_table
 
 
@@ -32,6 +33,20 @@ def locate_traffic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.located_hours(spark, data_dir)
 
 
+def traffic_hours_layout(spark: SparkSession, data_dir: str, files: int = 64, store: str | None = None) -> DataFrame:
+    """Store the located traffic hours for lookups by day and by district, and list the stored files.
+
+    Output: ``file, rows, first_fecha, last_fecha, first_distrito, last_distrito``.
+    Filters on either column skip the files whose range lies outside.
+    """
+    path = store or new_work_dir(spark, "located_hours")
+    write_tiles(stages.located_hours(spark, data_dir), path, "fecha", "distrito", files, ("hora", "identif", "intensidad"))
+    ranges = [f(c).alias(f"{end}_{c}") for c in ("fecha", "distrito") for end, f in (("first", F.min), ("last", F.max))]
+    found = spark.read.parquet(path).groupBy(F.col("_metadata.file_name").alias("name")).agg(F.count("*").alias("rows"), *ranges)
+    numbered = found.withColumn("file", F.row_number().over(Window.orderBy("name")))  # one row per file
+    return numbered.select("file", "rows", "first_fecha", "last_fecha", "first_distrito", "last_distrito")
+
+
 def unlocated_traffic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.unlocated(stages.sensor_hours(spark, data_dir), read_table(spark, data_dir, "traffic_sensors"))
 

@@ -46,6 +46,28 @@ def write_partitioned(
     return path
 
 
+def write_tiles(df: DataFrame, path: str, period: str, place: str, files: int, order: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as ``files`` files of about equal size, each covering a few periods and a range of places.
+
+    Periods (dates, say) are cut into about as many slices of equal size as each
+    slice is cut into files, so a lookup by period and one by place both skip
+    most files.  ``order`` names further columns that tell apart rows of one
+    period and place, which lets a very large one be split as well.
+    """
+    rows = materialize(df, "tiles")
+    counts = rows.groupBy(period).count().orderBy(period).collect()  # as many rows as there are periods
+    slices = max(1, min(round(files**0.5), len(counts)))
+    total, before, starts = sum(r["count"] for r in counts), 0, []
+    for r in counts:
+        if before * slices >= total * (len(starts) + 1):
+            starts.append(r[period])
+        before += r["count"]
+    number = sum([(F.col(period) >= F.lit(start)).cast("int") for start in starts], F.lit(0))
+    tiled = rows.withColumn("slice", number).repartitionByRange(files, "slice", place, period, *order)
+    tiled.sortWithinPartitions(period, place, *order).drop("slice").write.mode("overwrite").parquet(path)
+    return path
+
+
 def replace_partitions(df: DataFrame, path: str, partition_col: str, values: list, within: tuple[str, ...] = (), **options) -> str:
     """Replace the stored partitions in ``values`` by the rows of ``df``; one without rows any more is emptied.
 

@@ -70,6 +70,31 @@ def stream_traffic_hourly(spark: SparkSession, data_dir: str, store: str | None
     return traffic_hourly_table(root).current(spark).select("identif", "fecha", "hora", "intensidad")
 
 
+def heard_hours_table(store: str) -> ChangelogTable:
+    return ChangelogTable(f"{store}/table", TRAFFIC_KEY, "identif string, fecha date, hora int, batches int", summed=True)
+
+
+def start_heard_hours(
+    spark: SparkSession, data_dir: str, store: str, available_now: bool = True, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """The hours in which each sensor sent a valid reading, kept current as traffic files arrive.
+
+    ``silent_sensors`` over the current table tells at any time who is silent
+    now.  Late readings add their hour, which shortens or splits a silence that
+    was reported before.
+    """
+    heard = lambda batch: traffic.sensor_hours(batch).select(*TRAFFIC_KEY, F.lit(1).alias("batches"))
+    readings = stream_table(spark, data_dir, "traffic_readings", max_files_per_trigger)
+    return _start(readings, heard_hours_table(store), f"{store}/checkpoint", available_now, heard)
+
+
+def stream_silent_sensors(spark: SparkSession, data_dir: str, min_hours: int = 3, store: str | None = None) -> DataFrame:
+    """Run the traffic stream over the files present and return every silence of at least ``min_hours`` hours."""
+    root = store or new_work_dir(spark, "stream_silent_sensors")
+    _run(start_heard_hours(spark, data_dir, root))
+    return traffic.silent_sensors(heard_hours_table(root).current(spark), min_hours)
+
+
 # ---------------------------------------------------------------- air
 
 
