@@ -61,23 +61,18 @@ def align_by_full_joins(per_pollutant: dict[str, DataFrame], stations: DataFrame
     return aligned.join(located, "station", "left").select(*keys, *names, "distrito")
 
 
-def daily_max_mean(readings: DataFrame) -> DataFrame:
+def daily_max_mean(days: DataFrame) -> DataFrame:
     """Daily maximum and mean of the 24 hourly values of each station, pollutant and day.
 
-    With repeated lines each hour takes its largest value.  ``max_cont`` is the
-    greatest non-NULL value (compared as numbers); ``avg_cont`` is the sum of
-    the 24 values over 24, NULL when any of them is NULL.
+    ``days`` holds one row per line with its 24 ``values``; lines are not split
+    into hours.  With repeated lines each hour takes its largest value.
+    ``max_cont`` is the greatest non-NULL value (compared as numbers);
+    ``avg_cont`` is the sum of the 24 values over 24, NULL when any of them is NULL.
     """
-    per_hour = [F.max(F.when(F.col("hora") == h, F.col("value"))).alias(f"h{h}") for h in range(1, AIR_HOURS + 1)]
-    hours = [F.col(f"h{h}") for h in range(1, AIR_HOURS + 1)]
-    total = hours[0]
-    for h in hours[1:]:
-        total = total + h
-    return (
-        readings.groupBy("station", "pollutant", "fecha")
-        .agg(*per_hour)
-        .select("station", "pollutant", "fecha", F.greatest(*hours).alias("max_cont"), (total / AIR_HOURS).alias("avg_cont"))
-    )
+    largest = F.array(*[F.max(F.get("values", F.lit(h))) for h in range(AIR_HOURS)])
+    merged = days.groupBy("station", "pollutant", "fecha").agg(largest.alias("values"))
+    total = F.aggregate("values", F.lit(0.0), lambda total, value: total + value)
+    return merged.select("station", "pollutant", "fecha", F.array_max("values").alias("max_cont"), (total / AIR_HOURS).alias("avg_cont"))
 
 
 def invalid_lines(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def air_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def air_daily_max_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return air.daily_max_mean(stages.air_readings(spark, data_dir))
+    return air.daily_max_mean(air_lines.with_day_values(stages.air_day_rows(spark, data_dir)))
 
 
 def scan_source_manifest(spark: SparkSession, data_dir: str, last_excluded_year: int = AIR_LAST_EXCLUDED_YEAR) -> DataFrame:

@@ -129,6 +129,20 @@ def day_rows(lines: DataFrame, files: DataFrame, last_excluded_year: int | None
     return parsed.where(~F.col("is_header") & F.col("fecha").isNotNull())
 
 
+def _reading(hora: Column, invalid: str) -> tuple[Column, Column]:
+    """Masked value and flag of one hour, from the fields of its line."""
+    flag = F.try_element_at(F.col("fields"), hora * 2 + 9)
+    value = F.trim(F.try_element_at(F.col("fields"), hora * 2 + 8)).try_cast("double")
+    return F.when(flag.isNotNull() & (flag != F.lit(VALID_FLAG)), F.lit(0.0 if invalid == "zero" else None)).otherwise(value), flag
+
+
+def with_day_values(days: DataFrame, pollutants: tuple[int, ...] = tuple(POLLUTANTS)) -> DataFrame:
+    """Day rows as ``station, pollutant, fecha, values``: the 24 masked values of each line, invalid ones as 0."""
+    values = F.transform(F.sequence(F.lit(1), F.lit(AIR_HOURS)), lambda hora: _reading(hora, "zero")[0])
+    days = days.where(F.col("pollutant").isin(list(pollutants)))
+    return days.select("station", F.col("pollutant").cast("int").alias("pollutant"), "fecha", values.alias("values"))
+
+
 def hourly_readings(
     days: DataFrame, pollutants: tuple[int, ...] | None = tuple(POLLUTANTS), invalid: str = "zero",
     keep: tuple[str, ...] = (),
@@ -150,9 +164,7 @@ def hourly_readings(
     hours = days.select(
         *keep, "station", "pollutant", "fecha", "fields", F.explode(F.sequence(F.lit(1), F.lit(AIR_HOURS))).alias("hora")
     )
-    flag = F.try_element_at(F.col("fields"), F.col("hora") * 2 + 9)
-    value = F.trim(F.try_element_at(F.col("fields"), F.col("hora") * 2 + 8)).try_cast("double")
-    masked = F.when(flag.isNotNull() & (flag != F.lit(VALID_FLAG)), F.lit(0.0 if invalid == "zero" else None)).otherwise(value)
+    masked, flag = _reading(F.col("hora"), invalid)
     return hours.select(
         *keep,
         "station",

@@ -115,13 +115,13 @@ def test_iso_weekday(spark):
 
 def test_daily_max_compares_numbers(spark):
     values = [9, 10] + [1] * 22
-    out = air.daily_max_mean(readings(spark, [fixed_line(values=values)])).collect()[0]
+    out = air.daily_max_mean(air_lines.with_day_values(parse(spark, [fixed_line(values=values)]))).collect()[0]
     assert out.max_cont == 10.0
 
 
 def test_daily_mean_counts_masked_hours_as_zero(spark):
     flags = ["V"] * 23 + ["N"]
-    out = air.daily_max_mean(readings(spark, [fixed_line(values=[24] * 24, flags=flags)])).collect()[0]
+    out = air.daily_max_mean(air_lines.with_day_values(parse(spark, [fixed_line(values=[24] * 24, flags=flags)]))).collect()[0]
     assert out.avg_cont == 23.0
 
 

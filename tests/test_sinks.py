@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +78,18 @@ def test_json_lines_writer_appends(spark, scratch_dir):
     append_json_lines(df, store, "j")
     append_json_lines(df, store, "j")
     assert sorted(r.a for r in spark.read.json(store).collect()) == [1, 1, 2, 2]
+
+
+def test_feature_files_are_in_lookup_order(spark, medium_dir, scratch_dir):
+    features.build_feature_table(spark, medium_dir, store=scratch_dir)
+    files = [f"{scratch_dir}/{f}" for f in glob.glob("month=*/*.parquet", root_dir=scratch_dir)]
+    assert files
+    for file in files:
+        keys = [(r["fecha"], r["distrito"], r["hora"]) for r in pq.read_table(file, columns=["fecha", "distrito", "hora"]).to_pylist()]
+        assert keys == sorted(keys)
+
+
+def test_first_rows_come_in_chronological_order(spark, medium_dir):
+    rows = [tuple(r) for r in features.first_district_hours(spark, medium_dir, n=40).select("fecha", "hora", "distrito").collect()]
+    every = features.build_feature_table(spark, medium_dir).select("fecha", "hora", "distrito").collect()
+    assert rows == sorted(map(tuple, every))[:40]
