@@ -6,31 +6,35 @@ import functools
 import html
 import re
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 
-# Elements whose content is never shown as text.
-UNSEEN = ("script", "style", "noscript", "template", "title", "textarea", "iframe", "object")
+# Elements whose content is never shown as text; browsers read nothing but their end tag in them.
+UNSEEN = frozenset("script style noscript template title textarea iframe".split())
 # Elements that run inside a line of text; all others start a new block.
 INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup"
+    "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark object q s samp small span strike strong sub sup"
     " time tt u var wbr".split()
 )
 # Elements that hold no blocks. A head may lack its end tag; all that can stand in it is unseen anyway.
 EMPTY = frozenset("area base br col embed head hr img input link meta source track wbr".split())
 # Elements that end a drawing which lacks its end tag.
-AFTER_DRAWING = (
-    "b|big|blockquote|body|br|center|code|dd|div|dl|dt|em|embed|h[1-6]|head|hr|i|img|li|listing|menu|meta|nobr|ol|p|pre|ruby|s|small|span|strong"
-    "|strike|sub|sup|table|tt|u|ul|var"
+AFTER_DRAWING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small"
+    " span strong strike sub sup table tt u ul var".split()
 )
+# Elements of a drawing that hold text or pages of their own.
+IN_DRAWING = frozenset("foreignobject desc title".split())
 # Elements that a new element of the same kind closes.
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
 
+# Comments, declarations and tags.  A quote only counts right behind an equals sign, so a stray one ends with its tag.
+# Nothing is tried twice, which keeps the time in proportion to the page; markup that never ends takes the rest of it.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*>(?:(?<=/>)|(?:<(?P<html>foreignObject|desc|title)\b[^>]*(?<!/)>.*?</(?P=html)\s*>|(?!</svg\b|<(?:"
-    + AFTER_DRAWING + r")[\s/>]).)*(?:</svg\s*>)?)|<(?P<raw>" + "|".join(UNSEEN) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
-    re.DOTALL | re.IGNORECASE,
+    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))|(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)"
+    r"|(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z))",
+    re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -48,6 +52,11 @@ class Block:
     linked: float = 0.0
 
 
+@functools.lru_cache(maxsize=64)
+def _end_tag(name: str) -> re.Pattern:
+    return re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*+(?:>|\Z)", re.IGNORECASE)
+
+
 @functools.lru_cache(maxsize=50_000)
 def _name_parts(rest: str) -> tuple[str, ...]:
     return tuple(f".{p.lower()}" for found in _NAMES.findall(rest) for p in _PART.findall(" ".join(found)))
@@ -58,12 +67,14 @@ def cut_blocks(page: str) -> list[Block]:
 
     Unclosed and stray tags are taken as browsers do: an end tag closes up to its
     element or is ignored, and a new paragraph or list item closes the last one.
+    A ``<`` without a name behind it is text.
     """
     blocks: list[Block] = []
     open_names: list[str] = []
     open_parts: list[tuple[str, ...]] = []
     pieces: list[str] = []
     link_from, linked, at = None, 0, 0
+    drawing, endless = False, set()
 
     def flush() -> None:
         nonlocal pieces, linked
@@ -72,8 +83,18 @@ def cut_blocks(page: str) -> list[Block]:
             blocks.append(Block(text, tuple(x for parts in open_parts for x in parts), min(1.0, linked / len(text))))
         pieces, linked = [], 0
 
-    for match in _MARKUP.finditer(page):
-        if match.start() > at:
+    def skip(name: str) -> None:
+        """Go behind the end tag of an element, or stay where it has none."""
+        nonlocal at
+        if name not in endless:
+            found = _end_tag(name).search(page, at)
+            if found:
+                at = found.end()
+            else:
+                endless.add(name)
+
+    while match := _MARKUP.search(page, at):
+        if match.start() > at and not drawing:
             pieces.append(page[at : match.start()])
             if link_from is not None:
                 linked += match.start() - at
@@ -81,6 +102,23 @@ def cut_blocks(page: str) -> list[Block]:
         name = (match["name"] or "").lower()
         if not name:
             continue
+        starts, closed = not match["end"], match["rest"].endswith("/")
+        if drawing:
+            if starts and name in IN_DRAWING and not closed:
+                skip(name)
+            drawing = name != "svg" if not starts else name not in AFTER_DRAWING
+            if drawing or name == "svg":
+                continue
+        elif name == "svg":
+            drawing = starts and not closed
+            continue
+        if starts and name in UNSEEN:
+            skip(name)
+            if name in endless:
+                at = len(page)
+            continue
+        if starts and name == "object":  # what it holds stands in for it only where it can't be shown
+            skip(name)
         if name in INLINE:
             if name == "a":
                 link_from = None if match["end"] else at
@@ -98,31 +136,22 @@ def cut_blocks(page: str) -> list[Block]:
                 open_names.pop(), open_parts.pop()
             open_names.append(name)
             open_parts.append((name, *_name_parts(match["rest"])))
-    if at < len(page):
+    if at < len(page) and not drawing:
         pieces.append(page[at:])
     flush()
     return blocks
 
 
-@functools.lru_cache(maxsize=200_000)
-def _place(word: str, size: int) -> int:
-    hashed = 2166136261
-    for b in word.encode("utf-8", "replace"):
-        hashed = (hashed ^ b) * 16777619 & 0xFFFFFFFF
-    return (hashed >> 7) % size
-
-
 def vectors(blocks: list[Block]) -> np.ndarray:
-    """One input row per block: hashed tag path, hashed first and last words, length and link share."""
+    """One input row per block: hashed tag path, shares of its hashed words, length and link share."""
     out = np.zeros((len(blocks), INPUTS), np.float32)
     for row, block in zip(out, blocks):
         for part in block.path:
-            row[_place(part, PATH_SIZE)] = 1
-        n_words = block.text.count(" ") + 1
-        edge = block.text.lower().split(" ", 6)[:6] + block.text.lower().rsplit(" ", 2)[-2:]
-        for word in edge:
-            row[PATH_SIZE + _place(word, WORD_SIZE)] += 0.2
-        row[-3:] = np.log1p(n_words) / 4, block.linked, block.text[-1] in ".!?:\"'”»)"
+            row[crc32(part.encode()) % PATH_SIZE] = 1
+        words = block.text.lower().encode("utf-8", "replace").split(b" ")
+        counts = np.bincount([crc32(word) % WORD_SIZE for word in words], minlength=WORD_SIZE)
+        row[PATH_SIZE : PATH_SIZE + WORD_SIZE] = 1.6 / len(words) * counts
+        row[-3:] = np.log1p(len(words)) / 4, block.linked, block.text[-1] in ".!?:\"'”»)"
     return out
 
 

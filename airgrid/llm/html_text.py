@@ -136,7 +136,10 @@ def label_pages(model: BlockLabeller, pages: list[str], at_once: int = 64) -> li
 
 def fit_labeller(pages: DataFrame, html: str = "html", texts: int = 300) -> BlockLabeller:
     """Learn from pages composed of the blocks of ``texts`` pages, those with the smallest hashes."""
-    some = pages.select(F.col(html).alias("html")).filter("html is not null").orderBy(F.xxhash64("html")).limit(texts).collect()
+    rows = pages.select(F.col(html).alias("html"), F.xxhash64(html).alias("hash")).filter("html is not null")
+    # The hashes are chosen first, so that no other page is sent anywhere; copies count once.
+    chosen = [r["hash"] for r in rows.select("hash").distinct().orderBy("hash").limit(texts).collect()]
+    some = rows.filter(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash").collect()
     found = sorted({b.text for r in some for b in cut_blocks(r["html"]) if b.text.count(" ") >= 3})
     return train(found or ["No text was found."])
 

@@ -21,6 +21,8 @@ from airgrid.operators.joins import broadcast_if_small
 from airgrid.sources.sinks import materialize
 
 UNDETERMINED = "und"
+# Texts that a language needs for a limit of its own.
+LEAST_MEASURED = 20
 # Languages whose n-grams share one table; more are kept in several, so that no table has to hold the n-grams of all.
 LANGUAGES_AT_ONCE = 50
 _STEP = 0x9E3779B97F4A7C15
@@ -168,17 +170,22 @@ def _prefix_hashes(codes: np.ndarray, n: int) -> list[np.ndarray]:
 def fit_languages(
     labelled: DataFrame, text: str = "text", lang: str = "lang", order: int = 3, texts_per_language: int = 1500
 ) -> LanguageModels:
-    """Learn from about ``texts_per_language`` whole texts of every label.
+    """Learn from about ``texts_per_language`` different whole texts of every label.
 
     The sample is chosen by a hash of the text, so it doesn't depend on the
-    layout of the table.  A fifth of it sets the rejection limits.  Without any
-    labelled text the model knows no language and everything is undetermined.
+    layout of the table, and copies count once.  A fifth of it sets the
+    rejection limits; a language with fewer than 20 texts has no limit and is
+    learned from all of them.  Without any labelled text the model knows no
+    language and everything is undetermined.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter("lang is not null and text is not null")
-    share = F.least(F.lit(1.0), texts_per_language / F.col("count")).alias("share")
-    sizes = materialize(rows.groupBy("lang").count().select("lang", share), "language-shares")
+    kinds = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("kinds"))
+    share = F.least(F.lit(1.0), texts_per_language / F.col("kinds"))
+    fitted_share = F.when(F.col("kinds") < LEAST_MEASURED, share).otherwise(0.8 * share)
+    sizes = materialize(kinds.select("lang", share.alias("share"), fitted_share.alias("fitted_share")), "language-shares")
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
-    sample = rows.join(broadcast_if_small(sizes), "lang").withColumn("draw", draw).filter("draw < share")
+    sample = rows.join(broadcast_if_small(sizes), "lang").withColumn("draw", draw).filter("draw < share").dropDuplicates(["lang", "text"])
+    sample = materialize(sample, "language-sample")
 
     def count(batches):
         for batch in batches:
@@ -197,7 +204,7 @@ def fit_languages(
                 )
 
     as_bytes = F.col("text").cast("binary").alias("text")
-    fitted = sample.filter("draw < 0.8 * share").select("lang", as_bytes)
+    fitted = sample.filter("draw < fitted_share").select("lang", as_bytes)
     counts = fitted.mapInArrow(count, "lang string, gram array<int>, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = materialize(counts, "language-grams")
     languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
@@ -209,7 +216,7 @@ def fit_languages(
         group = languages[start : start + LANGUAGES_AT_ONCE]
         table = counts.filter(F.col("lang").between(group[0], group[-1])).toArrow()
         models.groups.append(kneser_ney(table, group, order, alphabet))
-    measured = identify(sample.filter("draw >= 0.8 * share"), models, keep=("lang",)).filter("lang = lang_pred")
+    measured = identify(sample.filter("draw >= fitted_share"), models, keep=("lang",)).filter("lang = lang_pred")
     seen = measured.select("lang", "nats", "n_letters").toPandas()
     own = dict(iter(seen.groupby("lang")))
     models.limits = np.array([_limits(own.get(x, seen[:0]), np.log(alphabet + 1.0)) for x in languages])
@@ -223,7 +230,7 @@ def _limits(seen, blind: float) -> tuple[float, float]:
     half of the way from their median to ``blind``, what a text costs without
     any knowledge of its language.
     """
-    if len(seen) < 20:
+    if len(seen) < LEAST_MEASURED:
         return float("inf"), 0.0
     nats, root = seen.nats.to_numpy(), np.sqrt(seen.n_letters.to_numpy())
     middle, spread = np.median(nats), np.quantile(nats[root >= np.median(root)], 0.99)
@@ -266,10 +273,17 @@ def identify(docs: DataFrame, model: LanguageModels, text: str = "text", keep: t
 
 
 def drop_rejected(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``docs`` without the rows whose text is in none of the languages that their labels teach."""
+    """``docs`` without the rows whose text is in none of the languages that their labels teach.
+
+    Null texts and texts without a letter are in none and go as well.  Where no
+    row has a label there is nothing to judge by, and all rows stay.
+    """
+    model = fit_languages(docs, text, lang)
+    if not model.languages:
+        return docs
     # Numbered columns, so that none shares a name with the results.
     names = [f"c{i}" for i in range(len(docs.columns))]
-    found = identify(docs.toDF(*names), fit_languages(docs, text, lang), names[docs.columns.index(text)], keep=tuple(names))
+    found = identify(docs.toDF(*names), model, names[docs.columns.index(text)], keep=tuple(names))
     return found.filter("not rejected").select(*names).toDF(*docs.columns)
 
 

@@ -44,6 +44,7 @@ UNKNOWN = 0.5
 
 _TAG_LINE = re.compile(rb"SPDX-License-Identifier[ \t]*:[ \t]*([^\r\n]*)", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
+_NEXT_TOKEN = re.compile(rf"\s*({_TOKEN.pattern})")
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 # Letters and digits stay (A-Z as a-z), every other ASCII byte becomes a space; bytes of other characters stay.
 _WORD_BYTES = bytes(
@@ -84,6 +85,29 @@ def to_postfix(expression: str) -> list[str]:
     return output + waiting[::-1]
 
 
+def leading_expression(line: str) -> str:
+    """The longest valid licence expression that ``line`` starts with; what follows it is a remark.
+
+    The whole line if it starts with none, or if an operator behind the
+    expression lacks its right side: such tags are malformed.
+    """
+    depth, operand_next, at, valid = 0, True, 0, 0
+    while token := _NEXT_TOKEN.match(line, at):
+        word = token[1].lower()
+        if word in _PRECEDENCE or word == ")":
+            if operand_next or word == ")" and not depth:
+                break
+            depth, operand_next = depth - (word == ")"), word != ")"
+        elif not operand_next:
+            break
+        else:
+            depth, operand_next = depth + (word == "("), word == "("
+        at = token.end()
+        if not depth and not operand_next:
+            valid = at
+    return line if operand_next or not valid else line[:valid].strip()
+
+
 def openness(licence: str) -> float:
     """The openness of an identifier by its longest known family name: ``gpl-2.0-only`` counts as ``gpl``."""
     family = max((k for k in OPENNESS if licence == k or licence.startswith((f"{k}-", f"{k}0"))), key=len, default=None)
@@ -148,7 +172,7 @@ def scan(text: bytes, phrases: ahocorasick.Automaton) -> Findings:
         scores.append(OPENNESS[label])
     if tagged:
         for match in _TAG_LINE.finditer(text):
-            expression = match[1].decode("utf-8", "replace").strip()
+            expression = leading_expression(match[1].decode("utf-8", "replace").strip())
             found.expressions.append(expression)
             try:
                 names, score = evaluate(expression)

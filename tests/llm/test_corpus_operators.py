@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from airgrid.llm import decontamination, exact_dedup, html_text, jaccard_join, language, language_model, licenses, mixing, quality, token_counts
+from airgrid.llm import decontamination, exact_dedup, html_blocks, html_text, jaccard_join, language, language_model, licenses, mixing, quality, token_counts
 from airgrid.llm.components import connected_components
 from airgrid.llm.fuse_filter import FuseFilter
 from airgrid.llm.html_blocks import cut_blocks
@@ -192,6 +193,19 @@ def test_every_labelled_language_is_learned(spark, monkeypatch):
     assert np.allclose(found[1000].nats, found[40].nats) and (found[1000].lang_pred == found[40].lang_pred).all()
 
 
+def test_rare_and_copied_languages_are_learned_and_unlabelled_tables_stay(spark):
+    """Made-up languages: ten with a single text, and ten that hold 300 copies of one."""
+    draw = np.random.default_rng(9)
+    texts = {f"x{i:02}": " ".join("".join(draw.choice([*"abcdefghijklmnop"], 6)) for _ in range(12)) for i in range(20)}
+    rows = [(t, x) for i, (x, t) in enumerate(texts.items()) for _ in range(300 if i % 2 else 1)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language.fit_languages(docs)
+    assert model.languages == sorted(texts)
+    found = language.identify(docs.distinct(), model, keep=("lang",)).collect()
+    assert len(found) == 20 and all(r["lang"] == r["lang_pred"] and not r["rejected"] for r in found)
+    assert language.drop_rejected(docs.withColumn("lang", F.lit(None).cast("string"))).count() == len(rows)
+
+
 def test_quality_is_learned_and_odd_texts_get_a_score(docs, spark):
     """Labels are made up: shouted texts are bad."""
     rows = [(i, t.upper() + "!!" if i % 3 == 0 else t) for i, t in enumerate(t for t in made_texts(200) if t and len(t) > 30)]
@@ -275,6 +289,14 @@ def test_licence_notices_and_expressions(spark):
     assert [r["n_words"] for r in rows[3:]] == [0, 0]
 
 
+@pytest.mark.parametrize("line,expression", [
+    ("MIT Copyright 2020 X", "MIT"), ("Apache-2.0 # see NOTICE", "Apache-2.0"), ("(MIT OR ISC) AND BSD-3-Clause */", "(MIT OR ISC) AND BSD-3-Clause"),
+    ("MIT) x", "MIT"), ("(MIT", "(MIT"), ("MIT OR", "MIT OR"), ("# MIT", "# MIT"), ("", ""),
+])
+def test_remarks_behind_a_licence_tag(line, expression):
+    assert licenses.leading_expression(line) == expression
+
+
 @pytest.mark.parametrize("text,postfix", [("a or b and c", "a b c and or"), ("(a or b) and c with d", "a b or c d with and")])
 def test_licence_expressions_in_postfix_order(text, postfix):
     assert licenses.to_postfix(text) == postfix.split()
@@ -324,3 +346,28 @@ def test_a_head_ends_without_its_end_tag(start):
 def test_drawings_hide_only_themselves():
     page = "<p>a<svg class='x'/>b<p>c<svg><text>no</text><foreignObject><p>no</p></foreignObject><path/></svg>d<svg><path/><text>no</text><p>e"
     assert [b.text for b in cut_blocks(page)] == ["ab", "cd", "e"]
+
+
+@pytest.mark.parametrize("page,texts", [
+    ("""<p>one <a href="x"">two</a> three""", ["one two three"]),
+    ("""<p title='it's'>two</p><p>three isn't lost</p>""", ["two", "three isn't lost"]),
+    ("<p>one<object data=x>", ["one"]), ("<p>one<object data=x><p>two", ["one", "two"]), ("<p>one<object>no</object> two", ["one two"]),
+    ("<p>1 < 2 <3 & x<y>z", ["1 < 2 <3 & x", "z"]), ("<p>one</><p>two<!-->three<!-- no --!>four", ["one", "twothreefour"]),
+    ("<p>one<script>if (a</b) '<p>no'</script >two", ["onetwo"]), ("one<br/>two<p class=>three<a href='x>four", ["one two", "threefour"]),
+    ("<p>one<!doctype html>two<?php no ?>three", ["onetwothree"]), ("<p>one<b title=\"a>b\">two</b", ["onetwo"]),
+])
+def test_stray_quotes_and_unclosed_tags(page, texts):
+    assert [b.text for b in cut_blocks(page)] == texts
+
+
+@pytest.mark.parametrize("piece", ["<b ", "<", "<!--", "<a b='", "<p>x</p>", "<object>", "<svg><title>", "</", "<a =\"x", "= '"])
+def test_long_broken_pages_take_time_in_proportion(piece):
+    start = time.process_time()
+    cut_blocks(piece * (5_000_000 // len(piece)))
+    assert time.process_time() - start < 30
+
+
+def test_all_words_of_a_block_count():
+    """Only the middle of the long blocks differs."""
+    one, other = (html_blocks.vectors([html_blocks.Block("a b c d e f g " + middle + " t u v w x y z.", ("p",))]) for middle in ("subscribe now", "river bank"))
+    assert not np.allclose(one, other)
