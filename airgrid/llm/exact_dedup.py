@@ -2,8 +2,9 @@
 
 A snapshot holds one row per distinct text digest and, per shard of digests, a
 static binary fuse filter.  The distinct digests of a new batch are grouped first
-and screened by the filters; most new texts stop there.  The rest meet the
-snapshot's exact rows, and every match is confirmed on the texts' bytes.
+and screened by the filters; a group that no filter may hold is new and keeps
+to itself.  The rest meet the snapshot's exact rows, and every match is
+confirmed on the texts' bytes.
 """
 
 from __future__ import annotations
@@ -60,8 +61,11 @@ def take_snapshot(digests: DataFrame, digests_per_shard: int = DIGESTS_PER_SHARD
     return Snapshot(groups, materialize(filters, "snapshot-filters"), shards)
 
 
-def screen(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The groups of a batch whose digest may be in the snapshot."""
+def screen(groups: DataFrame, snapshot: Snapshot, groups_per_task: int = DIGESTS_PER_SHARD) -> DataFrame:
+    """The groups of a batch whose digest may be in the snapshot.
+
+    A batch larger than its snapshot is dealt to several tasks per filter.
+    """
 
     def probe(new: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
         if not len(new) or not len(filters):
@@ -70,8 +74,13 @@ def screen(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
         held = FuseFilter(int(row["seed"]), int(row["segment"]), np.frombuffer(row["slots"], np.uint8))
         return new[held.may_contain(new["hash"].to_numpy().view(np.uint64))]
 
-    new = groups.select("digest", "keep_id", "copies", "hash", F.pmod("hash", F.lit(snapshot.shards)).cast("int").alias("shard"))
-    return new.groupBy("shard").cogroup(snapshot.filters.groupBy("shard")).applyInPandas(probe, new.schema)
+    parts = max(1, -(-groups.count() // (snapshot.shards * groups_per_task)))
+    new = groups.select(
+        "digest", "keep_id", "copies", "hash", F.pmod("hash", F.lit(snapshot.shards)).cast("int").alias("shard"),
+        F.pmod(F.xxhash64("hash"), F.lit(parts)).cast("int").alias("part"),
+    )
+    filters = snapshot.filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return new.groupBy("shard", "part").cogroup(filters.groupBy("shard", "part")).applyInPandas(probe, new.schema)
 
 
 def _different_bytes(matches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -89,12 +98,16 @@ def group_batch(batch: DataFrame, snapshot: Snapshot, texts: DataFrame) -> DataF
     stays apart from the snapshot's group.
     """
     groups = materialize(_groups(batch), "batch-groups")
-    old = snapshot.groups.select("digest", F.col("keep_id").alias("old_id"))
-    matches = materialize(screen(groups, snapshot).join(old, "digest").select("digest", "keep_id", "old_id"), "batch-matches")
-    apart = materialize(_different_bytes(matches, texts), "batch-collisions").withColumn("new", F.lit(True))
-    added = groups.join(apart, "digest", "left").select("digest", F.coalesce("new", F.lit(False)).alias("new"), "keep_id", "copies")
-    both = snapshot.groups.select("digest", F.lit(False).alias("new"), "keep_id", "copies").union(added)
-    return both.groupBy("digest", "new").agg(F.min("keep_id").alias("keep_id"), F.sum("copies").alias("copies"))
+    old = snapshot.groups.select("digest", F.col("keep_id").alias("old_id"), F.col("copies").alias("old_copies"))
+    matches = materialize(screen(groups, snapshot).join(old, "digest").select("digest", "keep_id", "copies", "old_id", "old_copies"), "batch-matches")
+    apart = broadcast_if_small(materialize(_different_bytes(matches, texts), "batch-collisions"))
+    met = materialize(matches.join(apart, "digest", "left_anti"), "batch-met")
+    merged = met.select("digest", F.lit(False).alias("new"), F.least("keep_id", "old_id").alias("keep_id"), (F.col("copies") + F.col("old_copies")).alias("copies"))
+    # What the filters let pass, and what the batch doesn't hold, keeps its own group.
+    found = broadcast_if_small(met.select("digest"))
+    kept = snapshot.groups.join(found, "digest", "left_anti").select("digest", F.lit(False).alias("new"), "keep_id", "copies")
+    added = groups.join(found, "digest", "left_anti").join(apart.withColumn("new", F.lit(True)), "digest", "left")
+    return merged.unionByName(kept).unionByName(added.select("digest", F.coalesce("new", F.lit(False)).alias("new"), "keep_id", "copies"))
 
 
 def deduplicate(docs: DataFrame, incoming: Column, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -13,6 +13,7 @@ block.  Documents that pass are finally compared on their whole shingle sets.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,6 +28,7 @@ from airgrid.sources.sinks import materialize
 
 POINT = 64
 SKETCH_BITS = 18
+PIVOT_LEVELS = 20
 PIVOTS = 12
 REGION_ROWS = 4096
 REGION_SHINGLES = 4_000_000
@@ -189,16 +191,20 @@ def fit_regions(rows: DataFrame, weight: Column, most: int, percent: int) -> Dat
 
     ``rows`` has region, node, n and point.  Around pivots, partners of a
     document with n shingles lie within r = n * (100 - percent) / percent of it, so
-    it joins each pivot at most 2 r farther than its nearest one.
+    it joins each pivot at most 2 r farther than its nearest one.  Regions that
+    pivots don't cut well, or not within PIVOT_LEVELS levels, are cut into blocks.
     """
     done: list[DataFrame] = []
-    for level in range(20):
+    for level in itertools.count():
         sizes = rows.groupBy("region").agg(F.sum(weight).alias("size"), F.count("*").alias("rows")).filter(F.col("size") > most)
         large = materialize(sizes, "large-regions")
         if large.isEmpty():
             return _union(rows, done)
         done.append(rows.join(broadcast_if_small(large), "region", "left_anti"))
         rows = rows.join(broadcast_if_small(large), "region")
+        if level == PIVOT_LEVELS:
+            small = done.pop()
+            return _union(small, [*done, _in_blocks(rows.drop("rows"), most)])
         chosen = F.pmod(F.xxhash64("node", "region", F.lit(level)), F.col("rows")) < PIVOTS
         pivots = rows.filter(chosen).groupBy("region").agg(F.slice(F.array_sort(F.collect_set("point")), 1, 2 * PIVOTS).alias("pivots"))
         parted = materialize(_to_pivots(rows.join(broadcast_if_small(pivots), "region", "left"), percent), "pivot-regions")
@@ -207,7 +213,6 @@ def fit_regions(rows: DataFrame, weight: Column, most: int, percent: int) -> Dat
         dense = materialize(large.join(largest, large["region"] == largest["parent"]).filter("largest > 0.7 * size").select("region", "size"), "dense-regions")
         done.append(_in_blocks(rows.drop("size", "rows").join(broadcast_if_small(dense), "region"), most))
         rows = parted.join(broadcast_if_small(dense.select(F.col("region").alias("parent"))), "parent", "left_anti").drop("parent")
-    raise RuntimeError("regions still shrink after 20 levels of pivots")
 
 
 def _union(rows: DataFrame, done: list[DataFrame]) -> DataFrame:

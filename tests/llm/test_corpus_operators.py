@@ -60,6 +60,16 @@ def test_exact_copies_of_one_sided_tables(docs):
     assert exact_dedup.deduplicate(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_filters_decide_what_meets_the_snapshot(docs, monkeypatch):
+    """A batch dealt to many tasks, and a filter that wrongly rejects: copies of snapshot texts then stay apart."""
+    right = {r["doc_id"]: r["keep_id"] for r in exact_dedup.deduplicate(docs, F.col("doc_id") >= 5).collect()}
+    monkeypatch.setattr(exact_dedup.screen, "__defaults__", (7,))
+    assert {r["doc_id"]: r["keep_id"] for r in exact_dedup.deduplicate(docs, F.col("doc_id") >= 5).collect()} == right
+    monkeypatch.setattr(exact_dedup, "screen", lambda groups, snapshot: groups.limit(0))
+    wrong = {r["doc_id"]: r["keep_id"] for r in exact_dedup.deduplicate(docs, F.col("doc_id") >= 5).collect()}
+    assert right[60] == 0 and wrong[60] == 60 and wrong[0] == 0
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 10, 1000, 50_000])
 def test_fuse_filter_holds_all_keys_and_few_others(n):
     keys = np.random.default_rng(n).integers(0, 2**63, 2 * n).astype(np.uint64)
@@ -95,6 +105,14 @@ def test_similar_documents_match_all_pairs(docs, monkeypatch, rows, shingles):
     assert len(set(want)) < len(want)
 
 
+@pytest.mark.parametrize("levels", [0, 1])
+def test_regions_left_after_the_last_pivots_are_compared_in_blocks(docs, monkeypatch, levels):
+    monkeypatch.setattr(jaccard_join, "REGION_ROWS", 4)
+    monkeypatch.setattr(jaccard_join, "PIVOT_LEVELS", levels)
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.link_similar(docs, size=3, percent=80).collect()}
+    assert got == dict(enumerate(linked_groups(made_texts(), 3, 80)))
+
+
 def test_a_text_without_a_key_links_its_neighbours(spark):
     """The first and last text are too different to link directly."""
     words = [f"w{i}" for i in range(100)]
