@@ -4,15 +4,19 @@ Two texts with a high Jaccard similarity share one of the rarest shingles of
 either, so documents meet in regions, one per shared rare shingle.  Every document
 also has a point: how many of its shingles fall in each of 64 or more hash ranges.  The
 city-block distance of two points never exceeds the number of shingles that only one of
-the documents has, which the similarity bounds.  A region that is too large for
-one task is cut around pivots: a document goes to its nearest pivot and, by the
-triangle inequality, to every other pivot whose cell may hold a partner.  This
-repeats until regions fit, and whatever no pivot can part is compared block by
-block.  Documents that pass are finally compared on their whole shingle sets.
+the documents has, which the similarity bounds.  In a region that is too large for
+one task, every document that resembles a chosen centre is linked to it, and
+leaves the region unless the triangle inequality allows it a partner among the
+others; a family of near copies thus costs one link a member.  What is left is cut
+around pivots: a document goes to its nearest pivot and to every other pivot whose
+cell may hold a partner.  This repeats until regions fit, and whatever no pivot can
+part is compared block by block.  Documents that pass are finally compared on their
+whole shingle sets, where a large group meets its centre first as well.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Callable, Iterator
 
@@ -22,8 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.llm.components import connected_components
-from airgrid.llm.texts import map_texts, mix, read_table, word_hashes
-from airgrid.operators.joins import broadcast_if_small
+from airgrid.llm.texts import broadcast_within, map_texts, mix, read_table, word_hashes
 from airgrid.sources.sinks import materialize
 
 POINT = 64
@@ -46,9 +49,10 @@ def shingles(text: bytes, size: int) -> np.ndarray:
     return np.unique(out)
 
 
-def set_digest(found: np.ndarray) -> int:
-    """A 64-bit digest of a shingle set; equal sets have equal digests."""
-    return int((mix(found * np.uint64(0xD6E8FEB86659FD93)).sum(dtype=np.uint64) ^ np.uint64(len(found))).view(np.int64))
+def set_digest(found: np.ndarray) -> tuple[int, int]:
+    """A digest of a shingle set, as two 64-bit halves; equal sets have equal digests."""
+    first = mix(found * np.uint64(0xD6E8FEB86659FD93)).sum(dtype=np.uint64) ^ np.uint64(len(found))
+    return int(first.view(np.int64)), int(found.sum(dtype=np.uint64).view(np.int64))
 
 
 def point_of(found: np.ndarray) -> bytes:
@@ -121,7 +125,7 @@ def shingle_sketch(docs: DataFrame, text: str, size: int) -> np.ndarray:
 
 
 def profile(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    """Per row: id, n (set size), digest of the set, point, and the rare shingles that any partner must share one of.
+    """Per row: id, n (set size), digest and check (of the set), point, and the rare shingles that any partner must share one of.
 
     Shingles are ordered by how full their sketch cell is where that is far above
     the average, then by hash, the same for all documents.  Of n shingles, the
@@ -138,14 +142,15 @@ def profile(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
             found = shingles(content, size) if content else np.empty(0, np.uint64)
             n = len(found)
             if not n:
-                return 0, 0, None, []
+                return 0, None, None, None, []
             full = cells[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
             keys = found[np.argsort(full, kind="stable")[: n - (percent * n + 99) // 100 + 1]]
-            return n, set_digest(found), point_of(found), keys.view(np.int64)
+            return n, *set_digest(found), point_of(found), keys.view(np.int64)
 
-        return lambda texts: dict(zip(("n", "digest", "point", "keys"), zip(*map(one, texts)))) if texts else {k: [] for k in ("n", "digest", "point", "keys")}
+        names = ("n", "digest", "check", "point", "keys")
+        return lambda texts: dict(zip(names, zip(*map(one, texts)))) if texts else {k: [] for k in names}
 
-    return map_texts(docs, ["id"], text, function, "n long, digest long, point binary, keys array<long>")
+    return map_texts(docs, ["id"], text, function, "n long, digest long, check long, point binary, keys array<long>")
 
 
 def _by_region(rows: DataFrame, function: Callable[[dict[str, np.ndarray], np.ndarray], pa.RecordBatch | None], schema: str) -> DataFrame:
@@ -186,33 +191,104 @@ def _shared(postings: DataFrame) -> DataFrame:
     return _by_region(postings, keep, "region long, node long")
 
 
-def fit_regions(rows: DataFrame, weight: Column, most: int, percent: int) -> DataFrame:
-    """Cut regions whose summed ``weight`` exceeds ``most``; partners still share a region afterwards.
+def fit_regions(rows: DataFrame, weight: Column, most: int, percent: int, measure: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[DataFrame]]:
+    """Cut regions whose summed ``weight`` exceeds ``most``: the new regions, and links (a, b) found on the way.
 
-    ``rows`` has region, node, n and point.  Around pivots, partners of a
-    document with n shingles lie within r = n * (100 - percent) / percent of it, so
-    it joins each pivot at most 2 r farther than its nearest one.  Regions that
-    pivots don't cut well, or not within PIVOT_LEVELS levels, are cut into blocks.
+    ``rows`` has region, node, n and point.  Partners still share a region
+    afterwards, or are linked to one centre.  Levels alternate between two steps:
+
+    - ``measure`` adds to each row its distance ``far`` from a centre of its region,
+      the distance ``reach`` within which its partners lie, and whether it is ``linked`` to
+      the centre.  A linked row stays only if a row that isn't linked may be its partner.
+    - Around pivots, partners of a document with n shingles lie within
+      r = n * (100 - percent) / percent of it, so it joins each pivot at most 2 r farther
+      than its nearest one.
+
+    Regions that pivots don't cut well, or not within PIVOT_LEVELS levels, are cut into blocks.
     """
     done: list[DataFrame] = []
+    links: list[DataFrame] = []
+    columns = ["region", "node", "n", "point"]
     for level in itertools.count():
-        sizes = rows.groupBy("region").agg(F.sum(weight).alias("size"), F.count("*").alias("rows")).filter(F.col("size") > most)
+        centre = F.min_by(F.struct("node", "n", "point"), F.xxhash64("node", F.lit(level))).alias("centre")
+        sizes = rows.groupBy("region").agg(F.sum(weight).alias("size"), F.count("*").alias("rows"), centre).filter(F.col("size") > most)
         large = materialize(sizes, "large-regions")
         if large.isEmpty():
-            return _union(rows, done)
-        done.append(rows.join(broadcast_if_small(large), "region", "left_anti"))
-        rows = rows.join(broadcast_if_small(large), "region")
+            return _union(rows, done), links
+        done.append(rows.join(broadcast_within(large.select("region")), "region", "left_anti"))
         if level == PIVOT_LEVELS:
             small = done.pop()
-            return _union(small, [*done, _in_blocks(rows.drop("rows"), most)])
+            return _union(small, [*done, _in_blocks(rows.join(broadcast_within(large.select("region", "size")), "region"), most)]), links
+        if level % 2 == 0:
+            centres = broadcast_within(large.select("region", "centre"), F.octet_length("centre.point") + 64)
+            measured = materialize(measure(rows.join(centres, "region")), "centre-distances")
+            links.append(measured.filter("linked and node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")))
+            edge = measured.filter("not linked").groupBy("region").agg(F.min("far").alias("edge"))
+            rows = measured.join(broadcast_within(edge), "region", "left").filter("not linked or far + reach >= edge").select(*columns)
+            continue
+        rows = rows.join(broadcast_within(large.select("region", "size", "rows"), 24), "region")
         chosen = F.pmod(F.xxhash64("node", "region", F.lit(level)), F.col("rows")) < PIVOTS
         pivots = rows.filter(chosen).groupBy("region").agg(F.slice(F.array_sort(F.collect_set("point")), 1, 2 * PIVOTS).alias("pivots"))
-        parted = materialize(_to_pivots(rows.join(broadcast_if_small(pivots), "region", "left"), percent), "pivot-regions")
+        pivots = materialize(pivots, "pivots")
+        width = F.aggregate("pivots", F.lit(16), lambda total, point: total + F.octet_length(point))
+        parted = materialize(_to_pivots(rows.join(broadcast_within(pivots, width), "region", "left"), percent), "pivot-regions")
         largest = parted.groupBy("region").agg(F.sum(weight).alias("size"), F.first("parent").alias("parent")).groupBy("parent").agg(F.max("size").alias("largest"))
         # Regions that hardly shrink are too dense for pivots.
+        large = large.select("region", "size")
         dense = materialize(large.join(largest, large["region"] == largest["parent"]).filter("largest > 0.7 * size").select("region", "size"), "dense-regions")
-        done.append(_in_blocks(rows.drop("size", "rows").join(broadcast_if_small(dense), "region"), most))
-        rows = parted.join(broadcast_if_small(dense.select(F.col("region").alias("parent"))), "parent", "left_anti").drop("parent")
+        done.append(_in_blocks(rows.drop("size", "rows").join(broadcast_within(dense), "region"), most))
+        rows = parted.join(broadcast_within(dense.select(F.col("region").alias("parent"))), "parent", "left_anti").drop("parent")
+
+
+MEASURED = "region long, node long, n long, point binary, centre long, far double, reach double, linked boolean"
+
+
+def _measured(batch: pa.RecordBatch, centre: np.ndarray, far: np.ndarray, reach: np.ndarray, linked: np.ndarray) -> pa.RecordBatch:
+    columns = [*(batch.column(c) for c in ("region", "node", "n", "point")), pa.array(centre), pa.array(far, pa.float64()), pa.array(reach, pa.float64()), pa.array(linked)]
+    return pa.RecordBatch.from_arrays(columns, names=["region", "node", "n", "point", "centre", "far", "reach", "linked"])
+
+
+def _measure_points(rows: DataFrame, percent: int) -> DataFrame:
+    """Distances of points from the centre of their region; linked are those whose points allow the similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, (node, n, point) = batch.num_rows, batch.column("centre").flatten()
+            if not size:
+                continue
+            points = Points(pa.chunked_array([batch.column("point"), point]))
+            both = np.concatenate((batch.column("n").to_numpy(), n.to_numpy()))
+            own = np.arange(size)
+            far = np.abs(points.coarse[:size] - points.coarse[size:]).sum(axis=1, dtype=np.int64)
+            reach = both[:size] * (100 - percent) / percent + 1e-6
+            yield _measured(batch, node.to_numpy(), far, reach, points.linked(both, own, own + size, percent))
+
+    return rows.select("region", "node", "n", "point", "centre").mapInArrow(run, MEASURED)
+
+
+def _measure_sets(rows: DataFrame, percent: int, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Jaccard distances of whole shingle sets from the centre of their region."""
+    sets = materialize(sets_of(rows.select("node").distinct()), "large-group-sets")
+    centres = rows.select("region", F.col("centre.node").alias("centre")).distinct()
+    centres = materialize(centres.join(sets.withColumnRenamed("node", "centre"), "centre").withColumnRenamed("shingles", "middle"), "centre-sets")
+    joined = rows.drop("centre").join(sets, "node").join(broadcast_within(centres, F.octet_length("middle") + 32), "region")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            centre, common = batch.column("centre").to_numpy(), []
+            sizes = np.array([len(m.as_buffer()) // 8 for m in batch.column("middle")], np.int64)
+            last, middle = None, None
+            for at, own in zip(centre, batch.column("shingles")):
+                if at != last:
+                    last, middle = at, np.frombuffer(batch.column("middle")[len(common)].as_buffer(), np.uint64)
+                found = np.frombuffer(own.as_buffer(), np.uint64)
+                place = np.minimum(np.searchsorted(middle, found), len(middle) - 1)
+                common.append(int((middle[place] == found).sum()))
+            common = np.array(common, np.int64)
+            union = batch.column("n").to_numpy() + sizes - common
+            yield _measured(batch, centre, 1 - common / union, np.full(len(common), 1 - percent / 100 + 1e-9), 100 * common >= percent * union)
+
+    return joined.select("region", "node", "n", "point", "centre", "middle", "shingles").mapInArrow(run, MEASURED)
 
 
 def _union(rows: DataFrame, done: list[DataFrame]) -> DataFrame:
@@ -331,12 +407,9 @@ def _similar_sets(percent: int) -> Callable:
 
 
 def _found_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose values are in ``wanted``, column by column; a null id equals a null id."""
-    wanted = broadcast_if_small(wanted)
-    same = F.lit(True)
-    for name in wanted.columns:
-        same &= rows[name].eqNullSafe(wanted[name])
-    return rows.join(wanted, same, "left_semi")
+    """The rows whose id is in ``wanted``; a null id equals a null id."""
+    wanted = broadcast_within(wanted)
+    return rows.join(wanted, rows["id"].eqNullSafe(wanted["id"]), "left_semi")
 
 
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -349,42 +422,50 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     key gets component_id null unless a linked document has one.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    profiles = materialize(profile(rows, "text", size, percent), "shingle-profiles")
-    # Equal sets are one node, named by its digest.
-    nodes = profiles.filter("n > 0").groupBy("digest").agg(F.min("id").alias("id")).withColumnRenamed("digest", "node")
+    profiles = materialize(profile(rows, "text", size, percent).withColumn("row", F.monotonically_increasing_id()), "shingle-profiles")
+    # Equal sets are one node, named by its first row.
+    nodes = profiles.filter("n > 0").groupBy("digest", "check").agg(F.min("row").alias("node"), F.min("id").alias("own_id"))
     nodes = materialize(nodes, "shingle-nodes")
-    firsts = _found_in(profiles.withColumnRenamed("digest", "node"), nodes)
+    firsts = profiles.withColumnRenamed("row", "node").join(broadcast_within(nodes.select("node")), "node", "left_semi")
     shared = materialize(_shared(firsts.select(F.explode("keys").alias("region"), "node")), "shared-shingles")
-    # Rows that repeat a key and its text are one node as well.
-    held = firsts.join(broadcast_if_small(shared.select("node").distinct()), "node").groupBy("node").agg(
-        F.first("id").alias("id"), F.first("n").alias("n"), F.first("point").alias("point")
-    )
-    held = materialize(held, "node-points")
-    regions = shared.join(broadcast_if_small(held.drop("id")), "node").select("region", "node", "n", "point")
-    near = _by_region(fit_regions(regions, F.lit(1), REGION_ROWS, percent), _near_points(percent), "a long, b long")
+    held = materialize(firsts.drop("keys").join(broadcast_within(shared.select("node").distinct()), "node", "left_semi"), "node-points")
+    points = broadcast_within(held.select("node", "n", "point"), F.octet_length("point") + 32)
+    regions = shared.join(points, "node").select("region", "node", "n", "point")
+    regions, links = fit_regions(regions, F.lit(1), REGION_ROWS, percent, functools.partial(_measure_points, percent=percent))
+    near = _union(_by_region(regions, _near_points(percent), "a long, b long"), links)
     groups = materialize(connected_components(near), "candidate-groups")
 
-    members = materialize(groups.join(held.select("id", "node", "n", "point"), "node"), "candidate-members")
-    cells = fit_regions(members.select(F.col("component").alias("region"), "node", "n", "point"), F.col("n"), REGION_SHINGLES, percent)
-    chosen = members.select("id", "node")
-    found = _found_in(rows, chosen.select("id").distinct())
-
-    def function():
-        def compute(texts: list) -> dict:
-            sets = [shingles(t or b"", size) for t in texts]
-            return {"node": [set_digest(s) for s in sets], "shingles": [s.tobytes() for s in sets]}
-
-        return compute
-
-    sets = _found_in(map_texts(found, ["id"], "text", function, "node long, shingles binary"), chosen).dropDuplicates(["node"]).drop("id")
-    links = _by_region(cells.select("region", "node").join(sets, "node").select("region", "node", "shingles"), _similar_sets(percent), "a long, b long")
-    parts = connected_components(links)
-    named = parts.join(nodes, "node").groupBy("component").agg(F.min("id").alias("component_id"))
-    named = materialize(parts.join(named, "component").select(F.col("node").alias("digest"), "component_id"), "similar-nodes")
-    own = nodes.select(F.col("node").alias("digest"), F.col("id").alias("own_id"))
-    return (
-        profiles.select("id", "n", "digest").join(own, "digest", "left").join(named, "digest", "left")
-        .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", F.when(F.col("n") > 0, F.col("own_id")), "id").alias("component_id"))
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        """Rows (node, shingles) of the wanted nodes, from their texts."""
+        chosen = materialize(held.join(broadcast_within(wanted), "node", "left_semi").select("id", "digest", "check", "node"), "wanted-sets")
+
+        def function():
+            def compute(texts: list) -> dict:
+                sets = [shingles(t or b"", size) for t in texts]
+                digests = [set_digest(s) for s in sets]
+                return {"digest": [d for d, _ in digests], "check": [c for _, c in digests], "shingles": [s.tobytes() for s in sets]}
+
+            return compute
+
+        made = map_texts(_found_in(rows, chosen.select("id").distinct()), ["id"], "text", function, "digest long, check long, shingles binary")
+        chosen = broadcast_within(chosen.withColumnRenamed("id", "own"), 32)
+        # Rows that repeat a key and its text give their set once.
+        return made.join(chosen, ["digest", "check"]).filter(F.col("id").eqNullSafe(F.col("own"))).select("node", "shingles").dropDuplicates(["node"])
+
+    members = materialize(groups.join(held.select("node", "n", "point"), "node"), "candidate-members")
+    members = members.select(F.col("component").alias("region"), "node", "n", "point")
+    cells, links = fit_regions(members, F.col("n"), REGION_SHINGLES, percent, functools.partial(_measure_sets, percent=percent, sets_of=sets_of))
+    cells = cells.select("region", "node")
+    if links:
+        cells = materialize(cells, "set-regions")
+    sets = sets_of(cells.select("node").distinct())
+    similar = _by_region(cells.join(sets, "node").select("region", "node", "shingles"), _similar_sets(percent), "a long, b long")
+    parts = connected_components(_union(similar, links))
+    named = parts.join(nodes, "node").groupBy("component").agg(F.min("own_id").alias("component_id"))
+    named = parts.join(named, "component").select("node", "component_id")
+    named = materialize(nodes.join(named, "node", "left").select("digest", "check", F.coalesce("component_id", "own_id").alias("component_id")), "similar-nodes")
+    return profiles.select("id", "n", "digest", "check").join(named, ["digest", "check"], "left").select(
+        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
 
 
@@ -395,7 +476,7 @@ def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", **opt
     """
     linked = link_similar(docs, key, text, **options).filter(F.col(key).isNotNull())
     copies = materialize(linked.groupBy(key).agg(F.every(F.col("component_id") != F.col(key)).alias("copy")).filter("copy").select(key), "near-copies")
-    return docs.join(broadcast_if_small(copies), key, "left_anti").select(*docs.columns)
+    return docs.join(broadcast_within(copies), key, "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

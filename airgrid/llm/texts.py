@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Bytes of a lookup that may be copied to every executor.
+BROADCAST_BYTES = 64 << 20
 # The bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _BASE = 0x9E3779B97F4A7C15
@@ -26,6 +28,12 @@ def split_class(doc_id: Column, parts: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts, F.lit(-1))
 
 
+def broadcast_within(lookup: DataFrame, width: Column | int = 16, most: int = BROADCAST_BYTES) -> DataFrame:
+    """``lookup`` with a broadcast hint when its rows of ``width`` bytes hold at most ``most`` in all, else unchanged."""
+    total = lookup.agg(F.sum(F.lit(width))).first()[0] or 0
+    return F.broadcast(lookup) if total <= most else lookup
+
+
 def map_texts(
     docs: DataFrame, keep: list[str], text: str, function: Callable[[], Callable[[list], dict]], schema: str
 ) -> DataFrame:

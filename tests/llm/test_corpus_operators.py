@@ -113,6 +113,19 @@ def test_regions_left_after_the_last_pivots_are_compared_in_blocks(docs, monkeyp
     assert got == dict(enumerate(linked_groups(made_texts(), 3, 80)))
 
 
+@pytest.mark.parametrize("shingles", [4_000_000, 20_000])
+def test_a_large_family_is_linked_to_its_centre(spark, monkeypatch, shingles):
+    """5,000 made-up near copies and 30 other texts that share a passage with them; a pair costs no comparison."""
+    monkeypatch.setattr(jaccard_join, "REGION_SHINGLES", shingles)
+    monkeypatch.setattr(jaccard_join, "_in_blocks", lambda rows, most: rows.drop("size").filter(F.raise_error(F.lit("compared in blocks")).isNull()))
+    passage = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*passage, f"copy{i}"]) for i in range(5000)]
+    texts += [" ".join([*passage[:20], *(f"v{i}-{j}" for j in range(40))]) for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.link_similar(docs).collect()}
+    assert got == {i: 0 if i < 5000 else i for i in range(5030)}
+
+
 def test_a_text_without_a_key_links_its_neighbours(spark):
     """The first and last text are too different to link directly."""
     words = [f"w{i}" for i in range(100)]
