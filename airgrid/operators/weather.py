@@ -94,6 +94,17 @@ def daily_weather(responses: DataFrame) -> DataFrame:
     return latest_ok_records(responses).select("indicativo", "fecha", *record_values("record"))
 
 
+# A stored daily record with the time of its request, so that the latest of several is their maximum.
+STORED_DAY = (
+    "struct<solicitado: timestamp_ntz, tmax: double, tmed: double, tmin: double, velmedia: double, prec: double, altitud: int>"
+)
+
+
+def requested_days(responses: DataFrame) -> DataFrame:
+    """``indicativo, fecha, day``: the daily record of ``daily_weather`` as a ``STORED_DAY``."""
+    return latest_ok_records(responses).select("indicativo", "fecha", F.struct("solicitado", *record_values("record")).alias("day"))
+
+
 def ok_records(responses: DataFrame) -> DataFrame:
     """Every ``ok`` response, repeats and retries included, with its first record as compact JSON.
 
@@ -212,12 +223,6 @@ def request_backlog(grid: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def merge_daily(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert: station days present in ``updates`` take its values, the rest keep ``current``'s."""
-    keys = ["indicativo", "fecha"]
-    return current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-
-
 def latest_outcomes(responses: DataFrame) -> DataFrame:
     """Outcome of the latest response per station and day: ``indicativo, fecha, outcome``."""
     return triage(responses).groupBy("indicativo", "fecha").agg(F.max_by("outcome", "solicitado").alias("outcome"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.functions.columns import reading_date, reading_hour
-from airgrid.operators import features, traffic, training
+from airgrid.operators import air, features, traffic, training
 from airgrid.plans import stages
 from airgrid.sources.sinks import materialize
 from airgrid.sources.tables import read_table
@@ -25,7 +25,8 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = materialize(traffic.measured(stages.sensor_hours(spark, data_dir)), "counted_hours")
     located = materialize(traffic.locate(hours, read_table(spark, data_dir, "traffic_sensors")), "counted_located")
     district_hours = traffic.district_hour(located)
-    air_hours = materialize(stages.station_hours(spark, data_dir), "counted_air_hours")
+    air_readings = materialize(stages.air_readings(spark, data_dir), "counted_air_readings")
+    air_hours = materialize(air.station_hours(air_readings, read_table(spark, data_dir, "air_stations")), "counted_air_hours")
     rows = materialize(
         features.feature_table(
             district_hours, features.district_hour_air(air_hours), stages.weather_district_days(spark, data_dir)
@@ -40,7 +41,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         ("traffic_located", located),
         ("traffic_district_hours", district_hours),
         ("air_lines", read_table(spark, data_dir, "air_lines")),
-        ("air_readings", stages.air_readings(spark, data_dir)),
+        ("air_readings", air_readings),
         ("air_hours", air_hours),
         ("air_located", air_hours.where(F.col("distrito").isNotNull())),
         ("features", rows),

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgrid.functions.columns import month_start
-from airgrid.operators import analysis, features
+from airgrid.operators import air, analysis, features
 from airgrid.operators.joins import broadcast_if_small
 from airgrid.plans import file_sums, stages
 from airgrid.session import new_work_dir
+from airgrid.sources import air_lines
 from airgrid.sources.sinks import materialize, replace_partitions, write_partitioned
+from airgrid.sources.tables import read_table
 
 FEATURE_COLUMNS = list(features.FEATURE_COLUMNS)
 # Order of the rows in each stored file.  It keeps the date and district ranges of a row group
@@ -195,11 +197,17 @@ def district_exposure_hours(spark: SparkSession, data_dir: str, limit: float = 2
 
 
 def invalid_masking_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far invalid readings counted as zero pull down each district's pollutant means."""
-    traffic_hours = stages.traffic_district_hours(spark, data_dir)
-    weather_days = stages.weather_district_days(spark, data_dir)
-    zero, null = (
-        features.feature_table(traffic_hours, stages.air_district_hours(spark, data_dir, invalid), weather_days)
-        for invalid in ("zero", "null")
-    )
+    """How far invalid readings counted as zero pull down each district's pollutant means.
+
+    Both tables start from the same stored traffic hours and parsed air lines.
+    """
+    traffic_hours = materialize(stages.traffic_district_hours(spark, data_dir), "district_traffic")
+    days = materialize(stages.air_day_rows(spark, data_dir).select("station", "pollutant", "fecha", "fields"), "air_days")
+    stations, weather_days = read_table(spark, data_dir, "air_stations"), stages.weather_district_days(spark, data_dir)
+
+    def table(invalid: str) -> DataFrame:
+        hours = air.station_hours(air_lines.hourly_readings(days, invalid=invalid), stations)
+        return features.feature_table(traffic_hours, features.district_hour_air(hours), weather_days)
+
+    zero, null = table("zero"), table("null")
     return analysis.masking_effect(zero, null)

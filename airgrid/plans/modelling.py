@@ -66,7 +66,7 @@ def lagged_traffic_no2_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     The earlier hour is found by an equi-join on the shifted hour, so hour 1
     pairs with hour 0 of the same day and hour 0 with hour 23 of the day before.
     """
-    traffic = stages.traffic_district_hours(spark, data_dir)
+    traffic = materialize(stages.traffic_district_hours(spark, data_dir), "district_traffic")
     feature_rows = features.feature_table(traffic, stages.air_district_hours(spark, data_dir), stages.weather_district_days(spark, data_dir))
     earlier = traffic.select(
         "distrito",

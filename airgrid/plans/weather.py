@@ -10,6 +10,7 @@ from airgrid.plans import stages
 from airgrid.session import new_work_dir
 from airgrid.sources.sinks import append_json_lines, write_parquet
 from airgrid.sources.tables import read_table, read_weather_json_lines
+from airgrid.streaming.changelog import ChangelogTable
 
 DEFAULT_STATE = "VALMERA"
 DEFAULT_GRID_START, DEFAULT_GRID_END = "2012-12-28", "2013-01-11"
@@ -86,21 +87,22 @@ def weather_request_backlog(
 def merge_weather_days(
     spark: SparkSession, data_dir: str, cutoff: str = "2019-02-02 12:00:00", store: str | None = None
 ) -> DataFrame:
-    """Build the daily table from responses before ``cutoff``, then upsert those at or after it.
+    """Upsert the responses requested at or after ``cutoff`` into the stored daily table, and return the table.
 
-    The stored table is versioned: the initial load and each merge write a new
-    folder, so a failed merge leaves the previous version intact.  Returns the
-    final version.
+    An empty store first gets the earlier responses.  Later runs read and write
+    new responses only: pass the time of the last run as ``cutoff``.  A merge adds
+    to the store and changes nothing in it, so one that fails leaves the table as it
+    was, and one that is repeated has no effect.
     """
     root = store or new_work_dir(spark, "weather_merge")
+    schema = f"indicativo string, fecha date, day {weather.STORED_DAY}"
+    table = ChangelogTable(root, ["indicativo", "fecha"], schema, F.max)
     responses = read_table(spark, data_dir, "weather_responses")
     at = F.lit(cutoff).cast("timestamp_ntz")
-    initial = weather.daily_weather(responses.where(F.col("solicitado") < at))
-    write_parquet(initial, f"{root}/v0")
-    updates = weather.daily_weather(responses.where(F.col("solicitado") >= at))
-    merged = weather.merge_daily(spark.read.parquet(f"{root}/v0"), updates)
-    write_parquet(merged, f"{root}/v1")
-    return spark.read.parquet(f"{root}/v1")
+    if table.is_empty(spark):
+        table.append(weather.requested_days(responses.where(F.col("solicitado") < at)))
+    table.append(weather.requested_days(responses.where(F.col("solicitado") >= at)))
+    return table.current(spark).select("indicativo", "fecha", "day.*").drop("solicitado")
 
 
 def weather_value_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ Each micro-batch of updated rows is written to its own partition
 and restarts from its checkpoint, the replayed batch overwrites its own
 partition, so no row is lost or counted twice.  The current table holds
 the latest version of each key (``max_by`` over the batch number) or, for a
-table of partial sums, their total; both combine partially before the shuffle.  ``compact`` rewrites the
-current table as a new base so the change log stays short.
+table of partial results such as sums or maxima, their combination; both combine
+partially before the shuffle.  ``compact`` rewrites the current table as a new
+base so the change log stays short.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
@@ -24,15 +25,16 @@ class ChangelogTable:
     """Keyed upsert table on shared storage, fed by ``foreachBatch``.
 
     ``schema`` declares its columns, so that a table without rows can be read.
-    With ``summed`` the rows of a key in different batches add up instead of
-    replacing each other.
+    ``combine`` is the aggregate, such as ``F.sum`` or ``F.max``, that merges the
+    values of a key from different batches; without it the latest batch replaces
+    the others.
     """
 
-    def __init__(self, path: str, key: list[str], schema: str, summed: bool = False):
+    def __init__(self, path: str, key: list[str], schema: str, combine: Callable[[str], Column] | None = None):
         self.path = path.rstrip("/")
         self.key = list(key)
         self.schema = schema
-        self.summed = summed
+        self.combine = combine
 
     @property
     def log_path(self) -> str:
@@ -63,6 +65,14 @@ class ChangelogTable:
                 raise
             return spark.createDataFrame([], schema)  # no batch has run yet
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as the next batch, for jobs outside a stream; stored batches stay as they are."""
+        last = self._log(rows.sparkSession).agg(F.max(BATCH)).first()[0]
+        self.writer()(rows, 0 if last is None else last + 1)
+
+    def is_empty(self, spark: SparkSession) -> bool:
+        return self._log(spark).isEmpty()
+
     def _last_snapshot(self, spark: SparkSession) -> int | None:
         try:
             snapshots = spark.read.parquet(self.snapshot_path)
@@ -82,8 +92,8 @@ class ChangelogTable:
                 .select(*self.key, *values, F.col("upto").cast("bigint").alias(BATCH))
             )
             log = base.unionByName(log.where(F.col(BATCH) > upto).select(*self.key, *values, BATCH))
-        if self.summed:
-            return log.groupBy(*self.key).agg(*[F.sum(c).alias(c) for c in values])
+        if self.combine:
+            return log.groupBy(*self.key).agg(*[self.combine(c).alias(c) for c in values])
         latest = log.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
         return latest.select(*self.key, *[F.col(f"v.{c}").alias(c) for c in values])
 

@@ -1,10 +1,10 @@
 """Incremental versions of the hourly aggregates, as Structured Streaming queries.
 
 Each stream reads the files that land in an input table's location and writes
-what every micro-batch adds or updates to a ``ChangelogTable``.  There is no
-watermark, so a reading that arrives late, in any order, still counts.  Traffic
-sums are kept as partial sums per batch and need no state; the other streams
-keep their running aggregate in Spark's checkpointed state store.  Restarting
+what every micro-batch adds to a ``ChangelogTable``.  Each batch is aggregated on
+its own, and the partial sums, maxima and latest values of all batches are
+combined on reading.  No stream keeps state, however long it runs, and there is no
+watermark, so a reading that arrives late, in any order, still counts.  Restarting
 a query from its checkpoint neither loses nor double counts rows.
 
 The jobs run with ``availableNow``: they process every file present, then
@@ -28,13 +28,13 @@ from airgrid.sources.tables import read_table, stream_table
 from airgrid.streaming.changelog import ChangelogTable
 
 TRAFFIC_KEY = ["identif", "fecha", "hora"]
-STATION_HOUR_KEY = ["archivo", "station", "fecha", "hora"]
+STATION_HOUR_KEY = ["archivo", "is_csv", "station", "fecha", "hora"]
 WEATHER_KEY = ["indicativo", "fecha"]
 
 
 def _start(
     rows: DataFrame, table: ChangelogTable, checkpoint: str, available_now: bool,
-    per_batch: Callable[[DataFrame], DataFrame] | None = None,
+    per_batch: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
     stream = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = stream.foreachBatch(table.writer(per_batch))
@@ -51,7 +51,7 @@ def _run(query: StreamingQuery) -> None:
 
 def traffic_hourly_table(store: str) -> ChangelogTable:
     return ChangelogTable(
-        f"{store}/table", TRAFFIC_KEY, "identif string, fecha date, hora int, intensidad double", summed=True
+        f"{store}/table", TRAFFIC_KEY, "identif string, fecha date, hora int, intensidad double", F.sum
     )
 
 
@@ -71,7 +71,7 @@ def stream_traffic_hourly(spark: SparkSession, data_dir: str, store: str | None
 
 
 def heard_hours_table(store: str) -> ChangelogTable:
-    return ChangelogTable(f"{store}/table", TRAFFIC_KEY, "identif string, fecha date, hora int, batches int", summed=True)
+    return ChangelogTable(f"{store}/table", TRAFFIC_KEY, "identif string, fecha date, hora int, batches int", F.sum)
 
 
 def start_heard_hours(
@@ -99,7 +99,20 @@ def stream_silent_sensors(spark: SparkSession, data_dir: str, min_hours: int = 3
 
 
 def station_no2_table(store: str) -> ChangelogTable:
-    return ChangelogTable(f"{store}/table", STATION_HOUR_KEY, "archivo string, station string, fecha date, hora int, no2 double")
+    schema = "archivo string, is_csv boolean, station string, fecha date, hora int, no2 double"
+    return ChangelogTable(f"{store}/table", STATION_HOUR_KEY, schema, F.max)
+
+
+def station_no2(lines: DataFrame) -> DataFrame:
+    """Largest NO2 per file, layout and station hour; a line with a comma is read in both layouts."""
+    layouts = F.when(F.col("linea").contains(","), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    days = air_lines.parse_air_lines(lines.withColumn("is_csv", F.explode(layouts)))
+    days = days.where(~F.col("is_header") & F.col("fecha").isNotNull())
+    return (
+        air_lines.hourly_readings(days, keep=("archivo", "is_csv"))
+        .groupBy(*STATION_HOUR_KEY)
+        .agg(F.max(F.when(F.col("pollutant") == 8, F.col("value"))).alias("no2"))
+    )
 
 
 def start_station_no2(
@@ -107,30 +120,24 @@ def start_station_no2(
 ) -> StreamingQuery:
     """Largest NO2 per file and station hour, kept current as air-quality lines arrive.
 
-    The stream needs neither the manifest nor the station list: a comma tells
-    the layout of a line, and ``located_no2`` decides on reading which files
-    load.  Lines that arrive before their manifest row are thus never lost.
+    The stream needs neither the manifest nor the station list: ``located_no2``
+    decides on reading which files load, and in which layout.  Lines that arrive
+    before their manifest row are thus never lost.
     Station hours of the other three pollutants are kept too (with a NULL NO2),
     so the district hours present match the batch alignment.
     """
     lines = stream_table(spark, data_dir, "air_lines", max_files_per_trigger)
-    days = air_lines.parse_air_lines(lines.withColumn("is_csv", F.col("linea").contains(",")))
-    days = days.where(~F.col("is_header") & F.col("fecha").isNotNull())
-    agg = (
-        air_lines.hourly_readings(days, keep=("archivo",))
-        .groupBy(*STATION_HOUR_KEY)
-        .agg(F.max(F.when(F.col("pollutant") == 8, F.col("value"))).alias("no2"))
-    )
-    return _start(agg, station_no2_table(store), f"{store}/checkpoint", available_now)
+    return _start(lines, station_no2_table(store), f"{store}/checkpoint", available_now, station_no2)
 
 
 def located_no2(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
     """Largest NO2 per station hour over the files that load by now, with the station's district."""
-    files = read_table(spark, data_dir, "source_files").where(air_lines.file_loads()).select("archivo")
+    is_csv = F.coalesce(F.col("separador") == ",", F.lit(False)).alias("is_csv")
+    files = read_table(spark, data_dir, "source_files").where(air_lines.file_loads()).select("archivo", is_csv)
     stations = read_table(spark, data_dir, "air_stations").where(F.col("distrito").isNotNull())
     return (
         station_no2_table(store).current(spark)
-        .join(broadcast_if_small(files), "archivo")
+        .join(broadcast_if_small(files), ["archivo", "is_csv"])
         .groupBy("station", "fecha", "hora")
         .agg(F.max("no2").alias("no2"))
         .join(stations.select(F.col("identif").alias("station"), "distrito"), "station")
@@ -155,29 +162,36 @@ def stream_district_hour_pollution(spark: SparkSession, data_dir: str, store: st
 
 
 def weather_latest_table(store: str) -> ChangelogTable:
-    values = "tmax: double, tmed: double, tmin: double, velmedia: double, prec: double, altitud: int"
-    return ChangelogTable(f"{store}/table", WEATHER_KEY, f"indicativo string, fecha date, outcome string, v struct<{values}>")
+    schema = f"indicativo string, fecha date, latest struct<solicitado: timestamp_ntz, outcome: string>, day {weather.STORED_DAY}"
+    return ChangelogTable(f"{store}/table", WEATHER_KEY, schema, F.max)
+
+
+def weather_outcomes(responses: DataFrame) -> DataFrame:
+    """The latest outcome and the latest ``ok`` record per station and day, each with the time of its request."""
+    asked = F.col("solicitado")
+    ok = (F.col("outcome") == "ok") & asked.isNotNull()
+    return weather.triage(responses).groupBy("indicativo", "fecha").agg(
+        F.max(F.when(asked.isNotNull(), F.struct("solicitado", "outcome"))).alias("latest"),
+        F.max(F.when(ok, F.struct("solicitado", *weather.record_values("record")))).alias("day"),
+    )
 
 
 def start_weather_latest(
     spark: SparkSession, data_dir: str, store: str, available_now: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Latest outcome and latest ``ok`` record per station and day, kept current as responses arrive."""
-    responses = weather.triage(stream_table(spark, data_dir, "weather_responses", max_files_per_trigger))
-    ok = F.col("outcome") == "ok"
-    values = F.struct(*weather.record_values("record"))
-    agg = responses.groupBy("indicativo", "fecha").agg(
-        F.max_by("outcome", "solicitado").alias("outcome"),
-        F.max_by(F.when(ok, values), F.when(ok, F.col("solicitado"))).alias("v"),
-    )
-    return _start(agg, weather_latest_table(store), f"{store}/checkpoint", available_now)
+    responses = stream_table(spark, data_dir, "weather_responses", max_files_per_trigger)
+    return _start(responses, weather_latest_table(store), f"{store}/checkpoint", available_now, weather_outcomes)
+
+
+def latest_weather(spark: SparkSession, store: str) -> DataFrame:
+    """The stream's current table: ``indicativo, fecha, outcome`` and the values of the latest ``ok`` record."""
+    values = [F.col(f"day.{c}").alias(c) for c in ("tmax", "tmed", "tmin", "velmedia", "prec")]
+    return weather_latest_table(store).current(spark).select("indicativo", "fecha", F.col("latest.outcome").alias("outcome"), *values)
 
 
 def stream_weather_latest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Run the weather stream over the responses present and return the upserted table."""
     root = store or new_work_dir(spark, "stream_weather_latest")
     _run(start_weather_latest(spark, data_dir, root))
-    current = weather_latest_table(root).current(spark)
-    return current.select(
-        "indicativo", "fecha", "outcome", *[F.col(f"v.{c}").alias(c) for c in ("tmax", "tmed", "tmin", "velmedia", "prec")]
-    )
+    return latest_weather(spark, root)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airgrid.plans import air, features, traffic, training, weather
 from airgrid.sources.sinks import append_json_lines, export_csv, write_partitioned
+from airgrid.sources.tables import read_table
 
 
 def test_traffic_rerun_replaces_only_its_periods(spark, small_dir, scratch_dir):
@@ -65,6 +66,20 @@ def test_merge_equals_full_ingest_for_any_cutoff(spark, odd_dir):
         assert merged.count() == merged.select("indicativo", "fecha").distinct().count()
 
 
+def test_merge_reads_new_responses_only(spark, odd_dir, scratch_dir):
+    """The second delivery lacks the old responses; merging it twice changes nothing."""
+    responses = read_table(spark, odd_dir, "weather_responses")
+    at = "2019-02-02 12:00:00"
+    for name, part in (("old", F.col("solicitado") < at), ("new", F.col("solicitado") >= at)):
+        responses.where(part).write.parquet(f"{scratch_dir}/{name}/weather_responses.parquet")
+    store = f"{scratch_dir}/store"
+    weather.merge_weather_days(spark, f"{scratch_dir}/old", cutoff=at, store=store)
+    want = {tuple(r) for r in weather.ingest_weather_responses(spark, odd_dir).collect()}
+    for _ in range(2):
+        merged = weather.merge_weather_days(spark, f"{scratch_dir}/new", cutoff=at, store=store).collect()
+        assert {tuple(r) for r in merged} == want and len(merged) == len(want)
+
+
 def test_training_export_has_header_in_column_order(spark, small_dir, scratch_dir):
     target = f"{scratch_dir}/export"
     training.build_training_export(spark, small_dir, target=target)

@@ -8,7 +8,7 @@ from airgrid.operators import traffic, weather
 from airgrid.sources.tables import read_table
 from airgrid.streaming import jobs
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, write_tables
 
 
 def _land(df, landing: str, name: str) -> None:
@@ -43,9 +43,24 @@ def test_weather_stream_keeps_latest_per_station_day(spark, odd_dir, scratch_dir
     jobs.start_weather_latest(spark, landing, store).awaitTermination()
     _land(responses.where(F.col("solicitado") < "2019-02-02 12:00:00"), landing, "weather_responses")
     jobs.start_weather_latest(spark, landing, store).awaitTermination()
-    got = jobs.weather_latest_table(store).current(spark)
-    got = got.select("indicativo", "fecha", "outcome", *[F.col(f"v.{c}").alias(c) for c in ("tmax", "tmed", "tmin", "velmedia", "prec")])
+    got = jobs.latest_weather(spark, store)
     latest = weather.latest_outcomes(responses)
     daily = weather.daily_weather(responses).drop("altitud")
     want = latest.join(daily, ["indicativo", "fecha"], "left")
     assert_same_rows(got, want.columns, [tuple(r) for r in want.collect()])
+
+
+def test_air_stream_takes_the_layout_from_the_manifest(spark, scratch_dir):
+    """A made-up fixed-width line with a decimal comma, delivered before its manifest row, and a CSV line."""
+    fixed = "28079004" + "08" + "0802" + "130105" + "012,4V" + "00020V" * 23
+    csv = ",".join(["28", "079", "004", "8", "8", "2", "2013", "1", "6", *["7", "V"] * 24])
+    lines = [("fixed.txt", 1, fixed), ("comma.csv", 1, csv), ("unlisted.txt", 1, fixed)]
+    write_tables(spark, scratch_dir, {
+        "air_lines": lines,
+        "air_stations": [],
+        "source_files": [],
+    })
+    jobs.start_station_no2(spark, scratch_dir, f"{scratch_dir}/store").awaitTermination()
+    hours = jobs.station_no2_table(f"{scratch_dir}/store").current(spark)
+    read = {(r["archivo"], r["is_csv"]): r["n"] for r in hours.groupBy("archivo", "is_csv").agg(F.count("no2").alias("n")).collect()}
+    assert read["fixed.txt", False] == 23 and read["comma.csv", True] == 24
