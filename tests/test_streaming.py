@@ -55,12 +55,14 @@ def test_air_stream_takes_the_layout_from_the_manifest(spark, scratch_dir):
     fixed = "28079004" + "08" + "0802" + "130105" + "012,4V" + "00020V" * 23
     csv = ",".join(["28", "079", "004", "8", "8", "2", "2013", "1", "6", *["7", "V"] * 24])
     lines = [("fixed.txt", 1, fixed), ("comma.csv", 1, csv), ("unlisted.txt", 1, fixed)]
-    write_tables(spark, scratch_dir, {
-        "air_lines": lines,
-        "air_stations": [],
-        "source_files": [],
-    })
-    jobs.start_station_no2(spark, scratch_dir, f"{scratch_dir}/store").awaitTermination()
-    hours = jobs.station_no2_table(f"{scratch_dir}/store").current(spark)
+    station = ("28079004", "made-up station", 1, None, None, None, None)
+    store = f"{scratch_dir}/store"
+    write_tables(spark, scratch_dir, {"air_lines": lines})
+    jobs.start_station_no2(spark, scratch_dir, store).awaitTermination()
+    hours = jobs.station_no2_table(store).current(spark)
     read = {(r["archivo"], r["is_csv"]): r["n"] for r in hours.groupBy("archivo", "is_csv").agg(F.count("no2").alias("n")).collect()}
     assert read["fixed.txt", False] == 23 and read["comma.csv", True] == 24
+    files = [("fixed.txt", "aire", "ene_2013", "", False, None), ("comma.csv", "aire", "ene_2013", ",", False, None)]
+    later = write_tables(spark, f"{scratch_dir}/later", {"air_stations": [station], "source_files": files})
+    located = jobs.located_no2(spark, later, store).groupBy(F.dayofmonth("fecha").alias("day")).agg(F.count("*"), F.count("no2"), F.max("no2"))
+    assert sorted(tuple(r) for r in located.collect()) == [(5, 24, 23, 20.0), (6, 24, 24, 7.0)]
