@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from airgrid.plans import deliveries
 from airgrid.sources.schemas import SOURCE_FILES
-from airgrid.sources.sinks import write_partitioned
-from airgrid.sources.tables import read_table
+from airgrid.sources.sinks import materialize, open_partitions, write_partitioned
+from airgrid.sources.tables import delivered_files, read_table
 from test_golden_example import air_line
 
 READING = "PM1;2013-01-06 {}:00:00;URB;12.0;0.0;1;0.0;N;15\n"
@@ -99,3 +99,21 @@ def test_small_partitions_get_one_file_and_large_ones_several(spark, tmp_path):
     one = glob.glob(f"{tmp_path}/t/part=4/*.parquet")[0]
     texts = [r.text for r in spark.read.parquet(one).collect()]
     assert texts == sorted(texts)
+
+
+def test_file_names_are_looked_up_once_per_file(spark, landing, tmp_path):
+    """Cutting the name out of the path for every row took longer than reading the row."""
+    found = delivered_files(spark, str(landing)).withColumns({"tipo": F.lit("trafico"), "separador": F.lit(";"), "cabecera": F.lit(False)})
+    rows = deliveries._read_traffic(spark, materialize(found.where("archivo LIKE '%.csv'"), "found"))
+    assert "regexp_extract" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert {(r.archivo, r["count"]) for r in rows.groupBy("archivo").count().collect()} == {("a.csv", 3), ("b [1] {x}.csv", 1)}
+
+
+def test_partitioned_writes_leave_the_session_as_it_was(spark, tmp_path):
+    key, rows = "spark.sql.maxConcurrentOutputFileWriters", spark.range(100).withColumn("part", F.col("id") % 40)
+    before = spark.conf.get(key, None)
+    write_partitioned(rows, str(tmp_path / "t"), "part", balance=False)
+    assert spark.conf.get(key, None) == before
+    with open_partitions(spark, 4):
+        assert spark.conf.get(key) == "4"
+    assert spark.read.parquet(str(tmp_path / "t")).groupBy("part").count().count() == 40
