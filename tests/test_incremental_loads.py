@@ -117,3 +117,8 @@ def test_partitioned_writes_leave_the_session_as_it_was(spark, tmp_path):
     with open_partitions(spark, 4):
         assert spark.conf.get(key) == "4"
     assert spark.read.parquet(str(tmp_path / "t")).groupBy("part").count().count() == 40
+
+
+def test_yields_parse_each_time_text_once(spark, small_dir):
+    tables = [read_table(spark, small_dir, t) for t in ("traffic_readings", "air_lines", "source_files")]
+    assert "partial_sum(n" in deliveries._yields(*tables)._jdf.queryExecution().executedPlan().toString()
