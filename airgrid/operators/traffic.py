@@ -47,9 +47,11 @@ def _hour_text_sums(readings: DataFrame, *keys: str) -> DataFrame:
 
 
 def _parsed_hours(sums: DataFrame, *keys: str) -> DataFrame:
-    return sums.select(
-        *keys, "identif", date_of_text("day_text").alias("fecha"), hour_of_text("hour_text").alias("hora"), "intensidad"
-    ).where(F.col("fecha").isNotNull() & F.col("hora").isNotNull())
+    """Sums with the date and hour of their texts; those without a real one are dropped."""
+    time = F.struct(date_of_text("day_text").alias("fecha"), hour_of_text("hour_text").alias("hora"))
+    # Expanding an array of one keeps the planner from moving the check, and so the parsing, to every single reading.
+    parsed = sums.select(*keys, "identif", "intensidad", F.inline(F.array(time)))
+    return parsed.where(F.col("fecha").isNotNull() & F.col("hora").isNotNull()).select(*keys, "identif", "fecha", "hora", "intensidad")
 
 
 def sensor_hours(readings: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from airgrid.plans import stages
+from airgrid.operators import traffic as operators
+from airgrid.plans import features, stages, traffic, training
 
 
 def _plan(df) -> str:
@@ -40,3 +41,11 @@ def test_lookup_broadcast_only_within_its_size_bound(spark):
         assert facts.join(broadcast_if_small(lookup, max_rows=9), "k").count() == 10
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _parses_every_reading(df) -> bool:
+    return re.search(r"Filter .*error#.*RLIKE", _plan(df)) is not None
+
+
+def test_times_are_parsed_once_per_sensor_hour(spark, small_dir):
+    assert not _parses_every_reading(stages.sensor_hours(spark, small_dir))
