@@ -160,10 +160,11 @@ def resolve_districts(hours: DataFrame, sensors: DataFrame) -> DataFrame:
 
     Most sensors report by code, so the numeric reading of their identifier is
     NULL.  The second join also hashes a number made from the identifier, which
-    keeps those rows spread over all tasks.
+    keeps those rows spread over all tasks.  An identifier with a letter is never
+    tried as a number: a failed try costs more than all other work on its row.
     """
     by_code, by_id = lookup_keys(sensors)
-    number = F.col("identif").try_cast("bigint")
+    number = F.when(~F.col("identif").rlike("[A-Za-z]"), F.col("identif").try_cast("bigint"))
     spread = F.coalesce(number, F.xxhash64("identif"))
     step = measured(hours).join(by_code, F.col("identif") == F.col("code_key"), "left")
     step = step.join(

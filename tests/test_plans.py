@@ -49,3 +49,11 @@ def _parses_every_reading(df) -> bool:
 
 def test_times_are_parsed_once_per_sensor_hour(spark, small_dir):
     assert not _parses_every_reading(stages.sensor_hours(spark, small_dir))
+
+
+def test_only_identifiers_without_letters_are_tried_as_numbers(spark):
+    hours = spark.createDataFrame([(i, None, 1, 5.0) for i in ("TC1", "12", " 12", "+12", "1e1", "12.5", "")], "identif string, fecha date, hora int, intensidad double")
+    sensors = spark.createDataFrame([(12, "TC9", 3), (10, "TC8", 4), (1, "TC7", 5)], "id bigint, cod_cent string, distrito bigint")
+    located = operators.locate(hours, sensors)
+    assert re.search(r"RLIKE\(identif#\d+, \[A-Za-z\]\)", _plan(located))
+    assert {(r.identif, r.distrito) for r in located.collect()} == {("12", 3), (" 12", 3), ("+12", 3)}
