@@ -55,6 +55,10 @@ def test_times_of_one_month_are_parsed_once_per_sensor_hour(spark, small_dir):
     assert not _parses_every_reading(stages.feature_rows(spark, small_dir, days=("2013-01-01", "2013-01-31")))
 
 
+def test_class_counts_parse_times_once_per_sensor_hour(spark, small_dir):
+    assert not _parses_every_reading(training.class_counts(spark, small_dir))
+
+
 def test_only_identifiers_without_letters_are_tried_as_numbers(spark):
     hours = spark.createDataFrame([(i, None, 1, 5.0) for i in ("TC1", "12", " 12", "+12", "1e1", "12.5", "")], "identif string, fecha date, hora int, intensidad double")
     sensors = spark.createDataFrame([(12, "TC9", 3), (10, "TC8", 4), (1, "TC7", 5)], "id bigint, cod_cent string, distrito bigint")
