@@ -152,11 +152,10 @@ def complete_cases(spark: SparkSession, data_dir: str, table: str | None = None)
 def feature_coverage_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district, hours with traffic, with air readings, with both, and with weather.
 
-    The traffic and air stages are built once and shared with the feature
-    table, so their shuffles are computed once and reused.
+    The traffic and air stages are stored once for the counts and the feature table.
     """
-    traffic_hours = stages.traffic_district_hours(spark, data_dir)
-    station_hours = stages.station_hours(spark, data_dir)
+    traffic_hours = materialize(stages.traffic_district_hours(spark, data_dir), "district_traffic")
+    station_hours = materialize(stages.station_hours(spark, data_dir), "station_hours")
     rows = features.feature_table(
         traffic_hours, features.district_hour_air(station_hours), stages.weather_district_days(spark, data_dir)
     )

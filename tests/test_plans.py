@@ -59,6 +59,12 @@ def test_class_counts_parse_times_once_per_sensor_hour(spark, small_dir):
     assert not _parses_every_reading(training.class_counts(spark, small_dir))
 
 
+def test_coverage_reads_stored_stages(spark, small_dir):
+    """The counts and the feature table share them, so the raw feeds aren't aggregated again for each use."""
+    plan = _plan(features.feature_coverage_by_district(spark, small_dir))
+    assert "district_traffic" in plan and "traffic_readings" not in plan and "air_lines" not in plan
+
+
 def test_only_identifiers_without_letters_are_tried_as_numbers(spark):
     hours = spark.createDataFrame([(i, None, 1, 5.0) for i in ("TC1", "12", " 12", "+12", "1e1", "12.5", "")], "identif string, fecha date, hora int, intensidad double")
     sensors = spark.createDataFrame([(12, "TC9", 3), (10, "TC8", 4), (1, "TC7", 5)], "id bigint, cod_cent string, distrito bigint")
