@@ -299,7 +299,7 @@ def intensity_anomalies(hours: DataFrame, threshold: float = 3.0) -> DataFrame:
     m = measured(hours)
     usual = m.groupBy("identif", "hora").agg(
         F.avg("intensidad").alias("mean"), F.stddev_pop("intensidad").alias("sd")
-    )
+    ).hint("shuffle_hash")
     z = (F.col("intensidad") - F.col("mean")) / F.col("sd")
     return (
         m.join(usual, ["identif", "hora"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airgrid.operators import analysis, traffic
 from airgrid.plans import stages
 from airgrid.session import new_work_dir
-from airgrid.sources.sinks import read_stored, replace_partitions, write_partitioned, write_tiles
+from airgrid.sources.sinks import materialize, read_stored, replace_partitions, write_partitioned, write_tiles
 from airgrid.sources.tables import read_table
 
 
@@ -84,7 +84,8 @@ def district_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_intensity_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
-    return traffic.intensity_anomalies(stages.sensor_hours(spark, data_dir), threshold)
+    """Sensor hours far from the sensor's usual level for that hour of day; the hours are stored once for both uses."""
+    return traffic.intensity_anomalies(materialize(stages.sensor_hours(spark, data_dir), "sensor_hours"), threshold)
 
 
 def approx_distinct_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,16 @@ def test_coverage_reads_stored_stages(spark, small_dir):
     assert "district_traffic" in plan and "traffic_readings" not in plan and "air_lines" not in plan
 
 
+def test_anomalies_sort_no_sensor_hours(spark, small_dir):
+    """Only the usual levels, one row per sensor and hour of day, are held in memory."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(traffic.sensor_intensity_anomalies(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_only_identifiers_without_letters_are_tried_as_numbers(spark):
     hours = spark.createDataFrame([(i, None, 1, 5.0) for i in ("TC1", "12", " 12", "+12", "1e1", "12.5", "")], "identif string, fecha date, hora int, intensidad double")
     sensors = spark.createDataFrame([(12, "TC9", 3), (10, "TC8", 4), (1, "TC7", 5)], "id bigint, cod_cent string, distrito bigint")
