@@ -30,6 +30,8 @@ from airgrid.functions.columns import (
 from airgrid.operators.joins import broadcast_if_small
 
 VALID_ERROR = "N"
+# The clock hours of a day and the columns that hold them in ``sensor_days``.
+HOUR_COLUMNS = {hour: f"h{hour:02d}" for hour in range(24)}
 
 
 def _hour_text_sums(readings: DataFrame, *keys: str) -> DataFrame:
@@ -70,6 +72,20 @@ def sensor_hours_by_file(readings: DataFrame) -> DataFrame:
     return _parsed_hours(_hour_text_sums(readings, "archivo"), "archivo")
 
 
+def sensor_days(readings: DataFrame) -> DataFrame:
+    """``sensor_hours`` with the hours of a day side by side: ``identif, day_text, h00 .. h23``.
+
+    An hour without a sum is NULL.  The day is still the text of the readings,
+    real date or not.  A sensor has one row per day instead of 24, which is what
+    grouping, shuffling and joining cost for every further step.
+    """
+    valid = readings.where(F.col("error") == VALID_ERROR)
+    times = valid.select("identif", day_text("fecha").alias("day_text"), hour_text("fecha").alias("hour_text"), "intensidad")
+    return times.groupBy("identif", "day_text").agg(
+        *[F.sum(F.when(F.col("hour_text") == f"{hour:02d}", F.col("intensidad"))).alias(name) for hour, name in HOUR_COLUMNS.items()]
+    )
+
+
 def merge_sensor_hours(parts: DataFrame) -> DataFrame:
     """Sensor hours from sums over parts of the readings; NaN and NULL carry through as in one sum over all of them."""
     return parts.groupBy("identif", "fecha", "hora").agg(F.sum("intensidad").alias("intensidad"))
@@ -150,13 +166,13 @@ def district_conflicts(sensors: DataFrame) -> DataFrame:
     )
 
 
-def resolve_districts(hours: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Attach every matching district to each measured sensor hour, code first, numeric id second.
+def with_districts(rows: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Attach every matching district, ``distrito``, to each row of a sensor, code first, numeric id second.
 
-    A sensor hour matches every distinct district listed for its code; only
+    A row matches every distinct district listed for its code; only
     when there is none does it match the districts listed for its numeric id
     (the identifier read as an integer).  Rows that match neither keep a NULL
-    ``distrito``.  Both lookups are joined in one pass over the hours.
+    ``distrito``.  Both lookups are joined in one pass over the rows.
 
     Most sensors report by code, so the numeric reading of their identifier is
     NULL.  The second join also hashes a number made from the identifier, which
@@ -166,15 +182,18 @@ def resolve_districts(hours: DataFrame, sensors: DataFrame) -> DataFrame:
     by_code, by_id = lookup_keys(sensors)
     number = F.when(~F.col("identif").rlike("[A-Za-z]"), F.col("identif").try_cast("bigint"))
     spread = F.coalesce(number, F.xxhash64("identif"))
-    step = measured(hours).join(by_code, F.col("identif") == F.col("code_key"), "left")
+    step = rows.join(by_code, F.col("identif") == F.col("code_key"), "left")
     step = step.join(
         by_id,
         F.col("code_distrito").isNull() & (spread == F.col("id_key")) & number.isNotNull(),
         "left",
     )
-    return step.select(
-        "identif", "fecha", "hora", F.coalesce("code_distrito", "id_distrito").alias("distrito"), "intensidad"
-    )
+    return step.select(*rows.columns, F.coalesce("code_distrito", "id_distrito").alias("distrito"))
+
+
+def resolve_districts(hours: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Measured sensor hours with their districts as in ``with_districts``: ``identif, fecha, hora, distrito, intensidad``."""
+    return with_districts(measured(hours), sensors).select("identif", "fecha", "hora", "distrito", "intensidad")
 
 
 def locate(hours: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -213,6 +232,33 @@ def district_hour(located: DataFrame) -> DataFrame:
     )
 
 
+def district_hour_of_days(days: DataFrame, sensors: DataFrame) -> DataFrame:
+    """``district_hour`` of the located hours of ``sensor_days``, with the same columns and rows.
+
+    Dates are parsed once per district day.
+    """
+    located = with_districts(days, sensors).where(F.col("distrito").isNotNull())
+    values = {name: F.nanvl(name, F.lit(None).cast("double")) for name in HOUR_COLUMNS.values()}
+    sums = located.groupBy("day_text", "distrito").agg(
+        *[F.sum(value).alias(name) for name, value in values.items()],
+        *[F.count(value).alias(f"n_{name}") for name, value in values.items()],
+    )
+    # Expanding an array of one keeps the planner from moving the check, and so the parsing, to every single reading.
+    dated = sums.select("*", F.inline(F.array(F.struct(date_of_text("day_text").alias("fecha"))))).where(F.col("fecha").isNotNull())
+    hours = [
+        F.struct(
+            F.lit(hour).alias("hora"),
+            (F.col(name) / F.col(f"n_{name}")).alias("intensidad_mean"),
+            F.col(f"n_{name}").alias("n_sensor_hours"),
+        )
+        for hour, name in HOUR_COLUMNS.items()
+    ]
+    rows = dated.select("fecha", "distrito", F.inline(F.array(*hours))).where(F.col("n_sensor_hours") > 0)
+    return rows.select(
+        "fecha", "hora", "distrito", "intensidad_mean", round_int("intensidad_mean").alias("intensidad"), "n_sensor_hours"
+    )
+
+
 def district_day(located: DataFrame) -> DataFrame:
     """Mean hourly intensity per district and day, truncated to an integer: ``fecha, distrito, intensidad, n_hours``."""
     return located.groupBy("fecha", "distrito").agg(

@@ -59,6 +59,18 @@ def test_class_counts_parse_times_once_per_sensor_hour(spark, small_dir):
     assert not _parses_every_reading(training.class_counts(spark, small_dir))
 
 
+def _sensor_grouping(df) -> set[str]:
+    """The columns by which rows of single sensors are grouped or sent to other tasks."""
+    found = re.findall(r"(?:HashAggregate\(keys=\[|hashpartitioning\()(identif#[^\])]*)", _plan(df))
+    return {name for keys in found for name in re.findall(r"([a-z_]+)#", keys)}
+
+
+def test_a_replaced_month_groups_sensors_by_day(spark, small_dir):
+    """A row per sensor hour would take 24 times as many groups in memory and rows in the shuffle."""
+    month = stages.feature_rows(spark, small_dir, days=("2013-01-01", "2013-01-31"))
+    assert _sensor_grouping(month) == {"identif", "day_text"}
+
+
 def test_coverage_reads_stored_stages(spark, small_dir):
     """The counts and the feature table share them, so the raw feeds aren't aggregated again for each use."""
     plan = _plan(features.feature_coverage_by_district(spark, small_dir))

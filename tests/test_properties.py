@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from airgrid.operators import air, features
+from airgrid.operators import air, features, traffic
 from airgrid.plans import stages
 from airgrid.sources.tables import read_table
 
@@ -41,6 +41,27 @@ def test_aggregating_before_the_join_equals_joining_first(spark, small_dir):
     assert_same_rows(ours.select(*keys, "intensidad", "max_no2", "avg_no2"), direct.columns, [tuple(r) for r in direct.collect()])
 
 
+def test_district_hours_of_sensor_days_equal_those_of_sensor_hours(spark):
+    """The readings are made up, many of them faulty on purpose."""
+    nan = float("nan")
+    times = ["2013-01-05 00:00:00", "2013-01-05T00:15:00", "2013-01-05 09:00:00", "2013-01-05 23:45:00", "2013-01-06 23:00:00"]
+    bad = ["2013-01-32 09:00:00", "2013-01-05 24:00:00", "2013-01-05 9:00:00", "2013-01-05", "05/01/2013 09:00", "2013-01-05 +9:00", "", None]
+    rows = [(s, t, float(10 * i + j), "N") for i, s in enumerate(["TC1", "TC1", "TC2", "7", " 7", "TC9"]) for j, t in enumerate(times + bad)]
+    rows += [("TC1", times[2], nan, "N"), ("TC2", times[3], None, "N"), ("TC3", times[4], None, "N"), ("TC3", times[0], nan, "N")]
+    rows += [("TC2", times[0], 99.0, e) for e in ("E", "n", None)]
+    readings = spark.createDataFrame(rows, "identif string, fecha string, intensidad double, error string")
+    sensors = spark.createDataFrame(
+        [(1, "TC1", 1), (1, "TC1", 1), (2, "TC2", 1), (2, "TC2", 2), (3, "TC3", 3), (7, "TC7", 2), (9, "TC9", None)],
+        "id bigint, cod_cent string, distrito bigint",
+    )
+    hourly = traffic.district_hour(traffic.locate(traffic.sensor_hours(readings), sensors))
+    daily = traffic.district_hour_of_days(traffic.sensor_days(readings), sensors)
+    want = [tuple(r) for r in hourly.collect()]
+    assert len(want) == 8  # four hours in each of two districts
+    assert daily.dtypes == hourly.dtypes
+    assert_same_rows(daily, hourly.columns, want)
+
+
 def test_feature_table_does_not_depend_on_partition_count(spark, small_dir):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
