@@ -81,8 +81,9 @@ def sensor_days(readings: DataFrame) -> DataFrame:
     """
     valid = readings.where(F.col("error") == VALID_ERROR)
     times = valid.select("identif", day_text("fecha").alias("day_text"), hour_text("fecha").alias("hour_text"), "intensidad")
+    # With a filter a reading changes only the sum of its own hour; a conditional value would go through all 24.
     return times.groupBy("identif", "day_text").agg(
-        *[F.sum(F.when(F.col("hour_text") == f"{hour:02d}", F.col("intensidad"))).alias(name) for hour, name in HOUR_COLUMNS.items()]
+        *[F.expr(f"sum(intensidad) FILTER (WHERE hour_text = '{hour:02d}')").alias(name) for hour, name in HOUR_COLUMNS.items()]
     )
 
 

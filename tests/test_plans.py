@@ -71,6 +71,11 @@ def test_a_replaced_month_groups_sensors_by_day(spark, small_dir):
     assert _sensor_grouping(month) == {"identif", "day_text"}
 
 
+def test_class_counts_add_each_reading_to_one_hour_only(spark, small_dir):
+    plan = _plan(training.class_counts(spark, small_dir))
+    assert len(set(re.findall(r"partial_sum\(intensidad#\d+\) FILTER \(WHERE \(hour_text#\d+ = (\d\d)\)\)", plan))) == 24
+
+
 def test_coverage_reads_stored_stages(spark, small_dir):
     """The counts and the feature table share them, so the raw feeds aren't aggregated again for each use."""
     plan = _plan(features.feature_coverage_by_district(spark, small_dir))
