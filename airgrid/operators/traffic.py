ingest_traffic_files: shuffle one row per sensor day instead of 24

Symptom: the ingest shuffled 356 MB for 0.1 GB of input.
Evidence: three exchanges of 107, 108 and 142 MB, for the sums per file, the sums per period and the partitioned write, each moved 6.3 million rows, one per sensor hour.
Fix: keep the hourly sums of a sensor day side by side in one row until the last exchange, and take the hours apart just before they are written. Dates are parsed once per sensor day. The hourly sums of all other traffic jobs are made the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 902 -> 659 s, shuffle 4.43 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.82 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 1007 -> 285 MB; at 6 GB of input CPU 4317 -> 2941 s, shuffle 27.22 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 4.95 GB, longest task 14 -> 28 s, peak JVM execution memory of a task 671 -> 621 MB; with hot keys, at 1 GB of input CPU 944 -> 728 s, shuffle 4.43 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.82 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 1007 -> 285 MB.

@@ -34,26 +34,46 @@ VALID_ERROR = "N"
 HOUR_COLUMNS = {hour: f"h{hour:02d}" for hour in range(24)}
 
 
+def _hours_side_by_side(rows: DataFrame, is_hour: str, *keys: str) -> DataFrame:
+    """Sums of ``intensidad`` per ``keys`` with the 24 hours of a day in columns: ``h00, has_h00 .. h23, has_h23``.
+
+    ``is_hour`` is the SQL condition for a row of one hour, with ``{}`` for its
+    number.  ``has_h00`` is NULL when the hour has no row; one whose rows are all
+    NULL has a NULL sum.  A sensor has one row per day instead of 24, which is
+    what grouping and shuffling cost.
+    """
+    hours = [(name, is_hour.format(hour)) for hour, name in HOUR_COLUMNS.items()]
+    sums = [F.expr(f"sum(intensidad) FILTER (WHERE {condition})").alias(name) for name, condition in hours]
+    found = [F.expr(f"any(true) FILTER (WHERE {condition})").alias(f"has_{name}") for name, condition in hours]
+    return rows.groupBy(*keys).agg(*sums, *found)
+
+
+def _hours_apart(days: DataFrame, *keys: str) -> DataFrame:
+    """The rows of ``_hours_side_by_side`` as one row per hour: ``keys, hora, intensidad``."""
+    hours = [
+        F.struct(hour_of_text(F.lit(f"{hour:02d}")).alias("hora"), F.col(name).alias("intensidad"), F.col(f"has_{name}").alias("found"))
+        for hour, name in HOUR_COLUMNS.items()
+    ]
+    return days.select(*keys, F.inline(F.array(*hours))).where("found").select(*keys, "hora", "intensidad")
+
+
 def _hour_text_sums(readings: DataFrame, *keys: str) -> DataFrame:
-    """Sums of rows with error ``N`` per ``keys``, sensor and the raw date and hour texts.
+    """Hourly sums of rows with error ``N`` per ``keys``, sensor and the raw date text, as ``_hours_side_by_side``.
 
-    Grouping by the raw texts (which map one to one to valid dates and hours)
-    lets the date and hour be parsed once per sensor hour after the
-    aggregation instead of once per reading.
+    Grouping by the raw text (which maps one to one to a valid date) lets the
+    date be parsed once per sensor day after the aggregation instead of once per
+    reading.
     """
-    return (
-        readings.where(F.col("error") == VALID_ERROR)
-        .groupBy(*keys, "identif", day_text("fecha").alias("day_text"), hour_text("fecha").alias("hour_text"))
-        .agg(F.sum("intensidad").alias("intensidad"))
-    )
+    valid = readings.where(F.col("error") == VALID_ERROR)
+    times = valid.select(*keys, "identif", day_text("fecha").alias("day_text"), hour_text("fecha").alias("hour_text"), "intensidad")
+    return _hours_side_by_side(times, "hour_text = '{:02d}'", *keys, "identif", "day_text")
 
 
 def _parsed_hours(sums: DataFrame, *keys: str) -> DataFrame:
-    """Sums with the date and hour of their texts; those without a real one are dropped."""
-    time = F.struct(date_of_text("day_text").alias("fecha"), hour_of_text("hour_text").alias("hora"))
+    """One row per sensor hour with the date of its text; days without a real date are dropped."""
     # Expanding an array of one keeps the planner from moving the check, and so the parsing, to every single reading.
-    parsed = sums.select(*keys, "identif", "intensidad", F.inline(F.array(time)))
-    return parsed.where(F.col("fecha").isNotNull() & F.col("hora").isNotNull()).select(*keys, "identif", "fecha", "hora", "intensidad")
+    dated = sums.select("*", F.inline(F.array(F.struct(date_of_text("day_text").alias("fecha"))))).where(F.col("fecha").isNotNull())
+    return _hours_apart(dated, *keys, "identif", "fecha")
 
 
 def sensor_hours(readings: DataFrame) -> DataFrame:
@@ -111,15 +131,16 @@ def sensor_hours_by_period(readings: DataFrame, files: DataFrame) -> DataFrame:
     Readings are first summed per file, sensor and hour (partial aggregation
     absorbs a hot sensor or file), and only those sums meet the manifest, so
     the raw readings are never shuffled by file name.
+
+    The rows are balanced by period, ready for a partitioned write: that is done
+    while a sensor day is still one row, before its hours are taken apart.
     """
     per_file = sensor_hours_by_file(readings)
     periods = broadcast_if_small(files.select("archivo", "periodo"))
-    return (
-        per_file.join(periods, "archivo", "inner")
-        .groupBy("periodo", "identif", "fecha", "hora")
-        .agg(F.sum("intensidad").alias("intensidad"))
-        .select("periodo", "identif", "fecha", "hora", hour_label("hora").alias("hora_label"), "intensidad")
-    )
+    keys = ("periodo", "identif", "fecha")
+    days = _hours_side_by_side(per_file.join(periods, "archivo", "inner"), "hora = {}", *keys)
+    hours = _hours_apart(days.hint("rebalance", F.col("periodo")), *keys)
+    return hours.select(*keys, "hora", hour_label("hora").alias("hora_label"), "intensidad")
 
 
 def measured(hours: DataFrame) -> DataFrame:

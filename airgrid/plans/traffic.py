@@ -23,9 +23,9 @@ def ingest_traffic_files(spark: SparkSession, data_dir: str, store: str | None =
     files = read_table(spark, data_dir, "source_files")
     hours = traffic.sensor_hours_by_period(read_table(spark, data_dir, "traffic_readings"), files)
     if store is None:
-        write_partitioned(hours, path, "periodo")
+        write_partitioned(hours, path, "periodo", balance=False)
     else:
-        replace_partitions(hours, path, "periodo", [r[0] for r in files.select("periodo").distinct().collect()])
+        replace_partitions(hours, path, "periodo", [r[0] for r in files.select("periodo").distinct().collect()], balance=False)
     return read_stored(hours, path).select("periodo", "identif", "fecha", "hora", "hora_label", "intensidad")
 
 

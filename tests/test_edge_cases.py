@@ -168,6 +168,26 @@ def test_nan_reading_makes_the_sensor_hour_nan(spark):
     assert got["TC1"] != got["TC1"] and got["TC2"] is None
 
 
+def test_hours_by_period_of_faulty_readings(spark):
+    """The readings are made up, many of them faulty on purpose."""
+    nan = float("nan")
+    rows = [
+        ("TC1", "2013-01-05 09:00:00", 1.0, "N", "a"), ("TC1", "2013-01-05T09:15:00", 2.0, "N", "b"), ("TC1", "2013-01-05T09:15:00", 2.0, "N", "b"),
+        ("TC1", "2013-01-05 09:30:00", 4.0, "N", "late"), ("TC1", "2013-01-05 09:45:00", 8.0, "N", "unlisted"),
+        ("TC1", "2013-01-05 10:00:00", None, "N", "a"), ("TC1", "2013-01-05 11:00:00", nan, "N", "a"), ("TC1", "2013-01-05 11:00:00", 1.0, "N", "b"),
+        ("TC1", "2013-01-05 12:00:00", None, "N", "a"), ("TC1", "2013-01-05 12:00:00", 3.0, "N", "b"), ("TC1", "2013-01-05 24:00:00", 1.0, "N", "a"),
+        ("TC1", "2013-01-05 +9:00:00", 1.0, "N", "a"), ("TC1", "2013-02-30 09:00:00", 1.0, "N", "a"), ("TC1", None, 1.0, "N", "a"), ("TC1", "2013-01-05 13:00:00", 1.0, None, "a"),
+    ]
+    readings = spark.createDataFrame(rows, "identif string, fecha string, intensidad double, error string, archivo string")
+    files = spark.createDataFrame([("a", "01-2013"), ("b", "01-2013"), ("late", "02-2013")], "archivo string, periodo string")
+    day = dt.date(2013, 1, 5)
+    got = sorted((r.periodo, r.identif, r.fecha, r.hora, r.hora_label, str(r.intensidad)) for r in traffic.sensor_hours_by_period(readings, files).collect())
+    assert got == [
+        ("01-2013", "TC1", day, 9, "09:00", "5.0"), ("01-2013", "TC1", day, 10, "10:00", "None"),
+        ("01-2013", "TC1", day, 11, "11:00", "nan"), ("01-2013", "TC1", day, 12, "12:00", "3.0"), ("02-2013", "TC1", day, 9, "09:00", "4.0"),
+    ]
+
+
 def test_label_and_interval_alignment(spark):
     day = dt.date(2013, 1, 6)
     traffic_hours = spark.createDataFrame([(day, h, 1, 100.0) for h in range(24)], "fecha date, hora int, distrito bigint, intensidad_mean double")

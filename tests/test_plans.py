@@ -6,6 +6,7 @@ import re
 
 from airgrid.operators import traffic as operators
 from airgrid.plans import features, stages, traffic, training
+from airgrid.sources.tables import read_tables
 
 
 def _plan(df) -> str:
@@ -71,6 +72,16 @@ def test_a_replaced_month_groups_sensors_by_day(spark, small_dir):
     assert _sensor_grouping(month) == {"identif", "day_text"}
 
 
+def _shuffled_by(df) -> list[set[str]]:
+    return [set(re.findall(r"([a-z_]+)#", keys)) for keys in re.findall(r"hashpartitioning\(([^)]*)\)", _plan(df))]
+
+
+def test_ingest_shuffles_one_row_per_sensor_day(spark, small_dir):
+    """A row per sensor hour would be 24 times as many, in the sums per file, those per period and the write alike."""
+    hours = operators.sensor_hours_by_period(*read_tables(spark, small_dir, "traffic_readings", "source_files"))
+    assert _shuffled_by(hours) == [{"periodo"}, {"periodo", "identif", "fecha"}, {"archivo", "identif", "day_text"}]
+
+
 def test_class_counts_add_each_reading_to_one_hour_only(spark, small_dir):
     plan = _plan(training.class_counts(spark, small_dir))
     assert len(set(re.findall(r"partial_sum\(intensidad#\d+\) FILTER \(WHERE \(hour_text#\d+ = (\d\d)\)\)", plan))) == 24
