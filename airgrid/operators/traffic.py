traffic_sensor_peak_hour: shuffle the 24 hours of a sensor in one row

Symptom: the job shuffled 75 MB for 0.1 GB of input, 46 MB of that after the hourly sums were made.
Evidence: means were grouped by sensor and hour of day and then by sensor; the first of these exchanges moved 3 million rows, since each task held only a day or so of every pair, and the second sorted its rows.
Fix: keep the means of all 24 hours of a sensor side by side, so that one aggregation by sensor does the work of two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 600 -> 498 s, shuffle 2.08 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 805 -> 180 MB; at 6 GB of input CPU 2758 -> 1812 s, shuffle 14.50 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.81 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 503 -> 554 MB; with hot keys, at 1 GB of input CPU 663 -> 473 s, shuffle 2.08 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 805 -> 180 MB.

@@ -342,17 +342,27 @@ def late_readings(readings: DataFrame, files: DataFrame) -> DataFrame:
 def peak_hour(hours: DataFrame) -> DataFrame:
     """Per sensor, the hour of day with the greatest mean hourly sum; ties go to the earliest hour.
 
-    Output: ``identif, peak_hour, mean_intensity, days``.
+    The means of all 24 hours lie side by side, so the days of a sensor are
+    combined in one aggregation that shuffles at most one row per sensor and
+    task.  Output: ``identif, peak_hour, mean_intensity, days``.
     """
-    per_hour = measured(hours).groupBy("identif", "hora").agg(
-        F.avg("intensidad").alias("mean_intensity"), F.count("*").alias("days")
-    )
-    best = per_hour.groupBy("identif").agg(
-        F.max(F.struct("mean_intensity", (-F.col("hora")).alias("neg_hour"), "days")).alias("best")
+    sums = measured(hours).groupBy("identif").agg(
+        *[F.expr(f"sum(intensidad) FILTER (WHERE hora = {hour})").alias(name) for hour, name in HOUR_COLUMNS.items()],
+        *[F.expr(f"count(*) FILTER (WHERE hora = {hour})").alias(f"n_{name}") for hour, name in HOUR_COLUMNS.items()],
     )
+    means = [
+        F.when(
+            F.col(f"n_{name}") > 0,
+            F.struct(
+                (F.col(name) / F.col(f"n_{name}")).alias("mean_intensity"), F.lit(-hour).alias("neg_hour"), F.col(f"n_{name}").alias("days")
+            ),
+        )
+        for hour, name in HOUR_COLUMNS.items()
+    ]
+    best = sums.select("identif", F.greatest(*means).alias("best"))
     return best.select(
         "identif",
-        (-F.col("best.neg_hour")).cast("int").alias("peak_hour"),
+        (-F.col("best.neg_hour")).alias("peak_hour"),
         F.col("best.mean_intensity").alias("mean_intensity"),
         F.col("best.days").alias("days"),
     )

@@ -168,6 +168,19 @@ def test_nan_reading_makes_the_sensor_hour_nan(spark):
     assert got["TC1"] != got["TC1"] and got["TC2"] is None
 
 
+def test_peak_hour_ties_and_unmeasured_hours(spark):
+    first, second = dt.date(2013, 1, 5), dt.date(2013, 1, 6)
+    rows = [
+        ("tie", first, 9, 6.0), ("tie", second, 9, 2.0), ("tie", first, 7, 4.0), ("tie", first, 23, 3.0),
+        ("gaps", first, 0, 1.0), ("gaps", second, 0, None), ("gaps", first, 5, float("nan")), ("gaps", second, 6, None),
+        ("zero", first, 3, 0.0), ("zero", second, 3, 0.0), ("negative", first, 8, -2.0), ("negative", first, 9, -1.0),
+        ("silent", first, 1, None), (None, first, 2, 5.0),
+    ]
+    peaks = traffic.peak_hour(spark.createDataFrame(rows, "identif string, fecha date, hora int, intensidad double"))
+    assert peaks.dtypes == [("identif", "string"), ("peak_hour", "int"), ("mean_intensity", "double"), ("days", "bigint")]
+    assert {tuple(r) for r in peaks.collect()} == {("tie", 7, 4.0, 1), ("gaps", 0, 1.0, 1), ("zero", 3, 0.0, 2), ("negative", 9, -1.0, 1), (None, 2, 5.0, 1)}
+
+
 def test_hours_by_period_of_faulty_readings(spark):
     """The readings are made up, many of them faulty on purpose."""
     nan = float("nan")

@@ -82,6 +82,10 @@ def test_ingest_shuffles_one_row_per_sensor_day(spark, small_dir):
     assert _shuffled_by(hours) == [{"periodo"}, {"periodo", "identif", "fecha"}, {"archivo", "identif", "day_text"}]
 
 
+def test_peak_hour_shuffles_the_hours_of_a_sensor_together(spark, small_dir):
+    assert _shuffled_by(traffic.traffic_sensor_peak_hour(spark, small_dir)) == [{"identif"}, {"identif", "day_text"}]
+
+
 def test_class_counts_add_each_reading_to_one_hour_only(spark, small_dir):
     plan = _plan(training.class_counts(spark, small_dir))
     assert len(set(re.findall(r"partial_sum\(intensidad#\d+\) FILTER \(WHERE \(hour_text#\d+ = (\d\d)\)\)", plan))) == 24
